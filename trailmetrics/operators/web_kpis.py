@@ -66,9 +66,9 @@ def _distinct_count(rows: DataFrame, id_col: str, out: str, by_browser: bool) ->
         rows = with_browser_keys(rows).select("day", "platform", "browser", "browser_version", id_col)
         grouped = rows.groupingSets(_browser_sets([]), "day", "platform", "browser", "browser_version")
         return grouped.agg(
-            _label("platform").alias("platform"), _label("browser_version").alias("_v"),
+            _label("platform").alias("_p"), _label("browser_version").alias("_v"),
             F.count_distinct(id_col).alias(out),
-        ).select("day", "platform", "browser", F.col("_v").alias("browser_version"), out)
+        ).select("day", F.col("_p").alias("platform"), "browser", F.col("_v").alias("browser_version"), out)
     rows = rows.select("day", "platform", id_col)
     grouped = rows.groupingSets(_platform_sets([]), "day", "platform")
     return grouped.agg(_label("platform").alias("_p"), F.count_distinct(id_col).alias(out)).select(
@@ -302,3 +302,25 @@ def inbound_bounces(store: DataFrame, rules: DataFrame) -> DataFrame:
         F.count_if(external & F.col("next_source_id").isNull()).alias("bounces")
     ).withColumn("source_id", F.lit(ALL_SOURCES).cast("bigint"))
     return per_source.unionByName(all_sources).select("day", "platform", "source_id", "bounces")
+
+
+def approx_active_users(store: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+    """Estimated distinct visitors per day and platform (and all), exact for small groups.
+
+    ``approx_count_distinct`` keeps a fixed-size sketch per group, so the visitor
+    ids are never shuffled.  Groups whose estimate is under ``exact_below`` are
+    recounted exactly over their own rows, which by construction are few.
+    """
+    rows = kpi_rows(store, "visitor_id").select("day", "platform", "visitor_id")
+    grouped = rows.groupingSets(_platform_sets([]), "day", "platform")
+    est = grouped.agg(_label("platform").alias("_p"), F.approx_count_distinct("visitor_id", rsd).alias("_est")).select(
+        "day", F.col("_p").alias("platform"), "_est"
+    )
+    small = est.where(F.col("_est") < exact_below).select("day", "platform")
+    expanded = rows.select("day", "visitor_id", F.explode(F.array(F.col("platform"), F.lit(ALL))).alias("platform"))
+    exact = expanded.join(small, ["day", "platform"], "left_semi").groupBy("day", "platform").agg(
+        F.count_distinct("visitor_id").alias("_exact")
+    )
+    return est.join(exact, ["day", "platform"], "left").select(
+        "day", "platform", F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias("est_active_users")
+    )

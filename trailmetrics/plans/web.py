@@ -252,3 +252,47 @@ def upsert_kpi_stats(spark, tables_dir):
     base = fresh_work_path(spark, "stats")
     write_snapshot(stats, base)
     return read_snapshot(spark, base).select(*warehouse.STATS_KEYS, *warehouse.STATS_METRICS, "created")
+
+
+def approx_daily_active_users(spark, tables_dir, rsd: float = 0.01, exact_below: int = 1000):
+    """Estimated distinct daily visitors by platform and all, exact for small groups.
+
+    Sketches (HyperLogLog++) give the counts in one pass without shuffling visitor
+    ids; groups whose estimate is below ``exact_below`` are recounted exactly
+    from their own rows only.
+    """
+    return web_kpis.approx_active_users(event_store(spark, tables_dir), rsd, exact_below)
+
+
+def web_kpi_daily_refresh(spark, tables_dir, day=None):
+    """Nightly job for one day folder: add its beacons to the event store, recompute that day's
+    KPIs and totals, and upsert them into the wide stats table.
+
+    The store is first built from the earlier day folders, as previous nights
+    would have left it; the day's lines (late lines of earlier days included)
+    are merged in without duplicates.
+    """
+    from trailmetrics.streaming.jobs import tracking_ingest_batch
+
+    raw = _raw(spark, tables_dir)
+    if day is None:
+        day = raw.select(F.max("log_date").alias("d")).first()["d"]
+    day_lit = F.lit(day).cast("date")
+    ip_ranges = read_table(spark, tables_dir, "ip_ranges")
+    base = fresh_work_path(spark, "daily_refresh")
+    store_path = f"{base}/events"
+    tracking.run_tracking_etl(raw.where(F.col("log_date") < day_lit), ip_ranges, store_path, f"{base}/quarantine")
+    tracking_ingest_batch(ip_ranges, store_path, f"{base}/quarantine-day")(raw.where(F.col("log_date") == day_lit), 0)
+    store = open_event_store(spark, store_path)
+    registry = _registry(spark, tables_dir)
+    last = last_store_day(store)
+    nu = web_kpis.new_users(store)
+    nm = web_kpis.new_members(store, registry)
+    updates = [
+        nu, web_kpis.active_users(store), web_kpis.active_members(store), nm, web_kpis.session_stats(store),
+        web_calendar.running_totals(nu, "new_users", "total_users", last).select("day", "platform", "total_users"),
+        web_calendar.running_totals(nm, "new_members", "total_members", last).select("day", "platform", "total_members"),
+    ]
+    stats = reduce(warehouse.upsert_stats, updates, warehouse.empty_stats(spark))
+    write_snapshot(stats, f"{base}/stats")
+    return read_snapshot(spark, f"{base}/stats").select(*warehouse.STATS_KEYS, *warehouse.STATS_METRICS, "created")
