@@ -123,12 +123,12 @@ def upsert_ratings(ratings: DataFrame, stream: DataFrame) -> DataFrame:
 
 def delete_by_keys(table: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     """Rows of ``table`` whose key is not in ``keys``."""
-    return table.join(keys.select(*on).distinct(), on, "left_anti")
+    return table.join(keys.select(*on).distinct(), on, "left_anti").select(*table.columns)
 
 
 def keep_by_keys(table: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     """Rows of ``table`` whose key is in ``keys`` (repeats of ``table`` kept)."""
-    return table.join(keys.select(*on).distinct(), on, "left_semi")
+    return table.join(keys.select(*on).distinct(), on, "left_semi").select(*table.columns)
 
 
 def user_rated_items(ratings: DataFrame, products: DataFrame) -> DataFrame:

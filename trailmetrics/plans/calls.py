@@ -77,3 +77,42 @@ def monthly_call_report(spark, tables_dir, phone: str | None = None, year: int =
     totals = calls.call_totals(calls.mirror_calls(calls.load_calls(_messages(spark, tables_dir))))
     phone = phone or calls.busiest_phone(totals) or ""
     return calls.monthly_report(totals, phone, year).select("phone", "month", "calls", "duration_s")
+
+
+# ---- reference SQL (DuckDB, over views named as the input tables) ---------------
+
+LOADED_CALLS_SQL = r"""
+WITH f AS (SELECT string_split(regexp_replace(value, '\t+$', ''), chr(9)) AS f FROM call_stream WHERE value <> ''),
+v AS (
+  SELECT f[1] AS caller, f[2] AS callee,
+         CASE WHEN regexp_full_match(f[3], '[0-9]{14}') THEN try_strptime(f[3], '%Y%m%d%H%M%S') END AS call_ts,
+         CASE WHEN regexp_full_match(f[4], '[0-9]+') THEN TRY_CAST(f[4] AS INTEGER) END AS duration_s
+  FROM f WHERE len(f) = 4
+)
+SELECT DISTINCT caller, callee, call_ts, duration_s FROM v WHERE call_ts IS NOT NULL AND duration_s IS NOT NULL
+"""
+
+MIRRORED_CALLS_SQL = f"""
+WITH c AS ({LOADED_CALLS_SQL})
+SELECT caller AS phone, callee AS peer, call_ts, duration_s, 1 AS is_caller FROM c
+UNION ALL
+SELECT callee, caller, call_ts, duration_s, 0 FROM c
+"""
+
+CALL_TOTALS_SQL = f"""
+WITH m AS ({MIRRORED_CALLS_SQL}),
+p AS (
+  SELECT phone, 'year' AS grain, strftime(call_ts, '%Y') AS period, duration_s FROM m
+  UNION ALL SELECT phone, 'month', strftime(call_ts, '%Y%m'), duration_s FROM m
+  UNION ALL SELECT phone, 'day', strftime(call_ts, '%Y%m%d'), duration_s FROM m
+)
+SELECT phone, grain, period, count(*)::BIGINT AS calls, sum(duration_s)::BIGINT AS duration_s FROM p
+GROUP BY phone, grain, period
+"""
+
+MONTHLY_CALL_REPORT_SQL = f"""
+WITH t AS ({CALL_TOTALS_SQL}),
+top AS (SELECT phone FROM t WHERE grain = 'year' GROUP BY phone ORDER BY sum(calls) DESC, phone LIMIT 1)
+SELECT phone, CAST(substr(period, 5, 2) AS INTEGER) AS month, calls, duration_s FROM t
+WHERE grain = 'month' AND phone = (SELECT phone FROM top) AND starts_with(period, '2024')
+"""

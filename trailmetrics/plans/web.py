@@ -296,3 +296,39 @@ def web_kpi_daily_refresh(spark, tables_dir, day=None):
     stats = reduce(warehouse.upsert_stats, updates, warehouse.empty_stats(spark))
     write_snapshot(stats, f"{base}/stats")
     return read_snapshot(spark, f"{base}/stats").select(*warehouse.STATS_KEYS, *warehouse.STATS_METRICS, "created")
+
+
+# ---- reference SQL (DuckDB, over views named as the input tables) ---------------
+
+REGION_SPLIT_SQL = """
+WITH r AS (SELECT start_ip, end_ip, location, strpos(location, '省') AS pp, substr(location, 1, 2) AS two FROM ip_ranges),
+c AS (
+  SELECT *,
+    CASE WHEN strpos(location, '局域网') > 0 THEN 1 WHEN pp > 1 THEN 2 WHEN starts_with(location, '内蒙') THEN 3
+         WHEN two IN ('广西', '西藏', '宁夏', '新疆') THEN 4 WHEN two IN ('上海', '北京', '天津', '重庆') THEN 5
+         WHEN two IN ('香港', '澳门') THEN 6 ELSE 0 END AS rule
+  FROM r
+),
+p AS (
+  SELECT *,
+    CASE rule WHEN 1 THEN '上海市' WHEN 2 THEN substr(location, 1, pp) WHEN 3 THEN '内蒙古自治区' WHEN 4 THEN two
+              WHEN 5 THEN two || '市' WHEN 6 THEN two || '特别行政区' END AS province,
+    CASE rule WHEN 2 THEN regexp_extract(substr(location, pp + 1), '^(.*?市)', 1)
+              WHEN 3 THEN regexp_extract(substr(location, 4), '^(.*?市)', 1)
+              WHEN 4 THEN regexp_extract(substr(location, 3), '^(.*?市)', 1)
+              WHEN 5 THEN coalesce(nullif(regexp_extract(substr(location, 4), '^(.*?区)', 1), ''),
+                                   regexp_extract(substr(location, 4), '^(.*?县)', 1)) END AS city
+  FROM c
+)
+SELECT start_ip, end_ip, location, CASE WHEN rule > 0 THEN '中国' ELSE 'unknown' END AS country,
+       coalesce(province, 'unknown') AS province, coalesce(nullif(city, ''), 'unknown') AS city
+FROM p
+"""
+
+BEIJING_RANGES_SQL = """
+SELECT start_ip, end_ip,
+       concat_ws('.', (start_ip >> 24) & 255, (start_ip >> 16) & 255, (start_ip >> 8) & 255, start_ip & 255) AS start_text,
+       concat_ws('.', (end_ip >> 24) & 255, (end_ip >> 16) & 255, (end_ip >> 8) & 255, end_ip & 255) AS end_text,
+       location, area
+FROM ip_ranges WHERE strpos(location, '北京') > 0 OR strpos(area, '北京') > 0
+"""
