@@ -16,6 +16,7 @@ from trailmetrics.functions.timeparts import utc_day_from_ms
 from trailmetrics.functions.useragent import user_agent_columns
 from trailmetrics.operators.geo import attach_location, normalize_regions
 from trailmetrics.schemas import EVENT_STORE_COLUMNS
+from trailmetrics.sources.tables import spread
 from trailmetrics.sources.tracking import REASON_ACCEPTED, param, parse_lines
 
 DEDUPE_KEY = ["server_ms", "visitor_id", "member_id", "event"]
@@ -34,7 +35,7 @@ PARAM_COLUMNS = {
 
 def parsed_lines(tracking_log: DataFrame) -> DataFrame:
     """log_date, line, ip, server_ms, host, params and reason for every raw line."""
-    return parse_lines(tracking_log.select("log_date", "line"))
+    return parse_lines(spread(tracking_log.select("log_date", "line")))
 
 
 def parse_tracking_log(tracking_log: DataFrame) -> DataFrame:

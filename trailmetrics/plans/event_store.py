@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trailmetrics import schemas
 from trailmetrics.operators.tracking import run_tracking_etl
 from trailmetrics.session import inputs_fingerprint, path_exists, work_path
+from trailmetrics.sources.sinks import write_marker
 from trailmetrics.sources.tables import read_table, table_path
 
 
@@ -24,13 +25,16 @@ def ensure_event_store(spark: SparkSession, tables_dir: str, rebuild: bool = Fal
     """
     root = store_root(spark, tables_dir)
     events = f"{root}/events"
-    if rebuild or not path_exists(spark, f"{events}/_SUCCESS"):
+    marker = f"{root}/_READY"
+    if rebuild or not path_exists(spark, marker):
         counts = run_tracking_etl(
             read_table(spark, tables_dir, "tracking_log"), read_table(spark, tables_dir, "ip_ranges"),
             events, f"{root}/quarantine",
         )
         spark.createDataFrame([(int(counts["input"]), int(counts["accepted"]), int(counts["rejected"]))],
                               "input long, accepted long, rejected long").coalesce(1).write.mode("overwrite").parquet(f"{root}/report")
+        # Dynamic partition overwrite leaves no _SUCCESS file; mark completion explicitly, last.
+        write_marker(spark, marker, "ready")
     return events
 
 

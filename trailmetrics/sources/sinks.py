@@ -33,6 +33,11 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
     fs.rename(tmp, hpath)
 
 
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small marker file (atomically replaced), e.g. to flag a finished table."""
+    _write_text(spark, path, text)
+
+
 def _read_text(spark: SparkSession, path: str) -> str | None:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):

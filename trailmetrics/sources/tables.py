@@ -55,3 +55,16 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(f"{parent}/{{{leaf}}}")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster when the scan yields fewer splits than cores.
+
+    A raw log stored as one large row group is read by one task; parsing it is
+    the expensive step, so it is worth one shuffle of the raw lines to use every
+    core.  Inputs already split at least that finely are left alone.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
