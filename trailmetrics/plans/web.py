@@ -42,6 +42,7 @@ def tracking_log_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tracking_etl_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """input, accepted and rejected line counts of the ETL run that built the event store."""
     ensure_event_store(spark, tables_dir)
     return spark.read.parquet(f"{store_root(spark, tables_dir)}/report")
 

@@ -82,3 +82,27 @@ def read_snapshot(spark: SparkSession, base: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(folder)
+
+
+JDBC_BATCH_ROWS = 500
+
+
+def jdbc_export(df: DataFrame, url: str, table: str, properties: dict | None = None, mode: str = "append",
+                batch_rows: int = JDBC_BATCH_ROWS, partitions: int | None = None) -> None:
+    """Write a result table to a relational reporting database in batched transactions.
+
+    Each task opens one connection and inserts ``batch_rows`` rows per round
+    trip inside a transaction; ``partitions`` caps the number of concurrent
+    connections the database sees.
+    """
+    out = df.coalesce(partitions) if partitions else df
+    (out.write.format("jdbc").mode(mode)
+        .option("url", url).option("dbtable", table)
+        .option("batchsize", batch_rows).option("isolationLevel", "READ_COMMITTED")
+        .options(**(properties or {}))
+        .save())
+
+
+def jdbc_read(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
+    """Read a table (for example a dimension table) back from the reporting database."""
+    return spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**(properties or {})).load()
