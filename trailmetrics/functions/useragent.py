@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trailmetrics.functions.text import blank_to_null
-
 # Browser rules: (family, detection pattern, version pattern).  Order matters:
 # crawlers and in-app agents first, then engines whose tokens other agents copy
 # (Edge and Opera carry "Chrome/", Chrome carries "Safari/").
@@ -49,7 +47,6 @@ def _app_name(agent: Column) -> Column:
 
 
 def browser_family(agent: Column) -> Column:
-    agent = blank_to_null(agent)
     expr = None
     for family, detect, _ in BROWSER_RULES:
         value = _app_name(agent) if family == "App" else F.lit(family)
@@ -59,7 +56,6 @@ def browser_family(agent: Column) -> Column:
 
 
 def browser_version(agent: Column) -> Column:
-    agent = blank_to_null(agent)
     expr = None
     for _family, detect, version in BROWSER_RULES:
         cond = agent.rlike(detect)
@@ -69,7 +65,6 @@ def browser_version(agent: Column) -> Column:
 
 
 def os_family(agent: Column) -> Column:
-    agent = blank_to_null(agent)
     expr = None
     for family, detect, _version_re, _prefix in OS_RULES:
         cond = agent.rlike(detect)
@@ -78,7 +73,6 @@ def os_family(agent: Column) -> Column:
 
 
 def os_version(agent: Column) -> Column:
-    agent = blank_to_null(agent)
     expr = None
     for _family, detect, version_re, prefix in OS_RULES:
         found = _version(agent, version_re)
@@ -89,7 +83,11 @@ def os_version(agent: Column) -> Column:
 
 
 def user_agent_columns(agent: Column) -> dict[str, Column]:
-    """browser, browser_version, os, os_version for an agent column."""
+    """browser, browser_version, os, os_version for an agent column.
+
+    The column must already be NULL for absent or blank agents (as the event
+    fields are); the rules then read it directly, once per rule.
+    """
     return {
         "browser": browser_family(agent),
         "browser_version": browser_version(agent),

@@ -93,13 +93,14 @@ def _block_pair_keys(blocks: int) -> Column:
 
 
 def cosine_pairs(vectors: DataFrame, id_col: str = "id", vec_col: str = "vec", min_sim: float = 0.4,
-                 blocks: int | None = None) -> DataFrame:
+                 blocks: int | None = None, unit: DataFrame | None = None) -> DataFrame:
     """Ordered pairs (product_id, other_id, sim) of distinct items with cosine strictly above ``min_sim``.
 
     Zero vectors are left out.  Every item is replicated to the ``blocks`` block
     pairs it belongs to; each block pair is one group computed with NumPy.
+    ``unit`` may supply already normalised (id, unit) rows.
     """
-    unit = _unit_vectors(vectors, id_col, vec_col)
+    unit = unit if unit is not None else _unit_vectors(vectors, id_col, vec_col)
     if blocks is None:
         blocks = max(1, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")) // 2)
     staged = unit.withColumn("_block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
@@ -212,7 +213,34 @@ def sparse_cosine_pairs(weights: DataFrame, id_col: str, min_sim: float | None =
     return sims
 
 
+MAX_DENSE_TERMS = 4096
+
+
+def dense_unit_vectors(weights: DataFrame, id_col: str, max_terms: int = MAX_DENSE_TERMS) -> DataFrame | None:
+    """(id, unit) dense unit vectors over the term vocabulary, or None when it exceeds ``max_terms``.
+
+    Tag vocabularies are small; then a dense blocked product is far cheaper than
+    a postings self-join, where a tag held by many items pairs all of them.
+    """
+    vocab = weights.select("term").distinct()
+    size = vocab.limit(max_terms + 1).count()
+    if size > max_terms:
+        return None
+    # The vocabulary is bounded by the check above, so numbering it in one window is cheap.
+    indexed = F.broadcast(vocab.withColumn("idx", (F.row_number().over(Window.orderBy("term")) - 1).cast("int")))
+    entries = weights.join(indexed, "term").groupBy(F.col(id_col).alias("id")).agg(
+        F.map_from_entries(F.collect_list(F.struct("idx", F.col("weight").cast("double")))).alias("_m")
+    )
+    dense = entries.select("id", F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
+                                             lambda i: F.coalesce(F.element_at("_m", i), F.lit(0.0))).alias("vec"))
+    return _unit_vectors(dense, "id", "vec")
+
+
 def content_item_similarity(tfidf: DataFrame, min_sim: float = 0.4) -> DataFrame:
+    """Cosine pairs over tag TF-IDF vectors: dense blocks for a small vocabulary, postings join otherwise."""
+    unit = dense_unit_vectors(tfidf, "product_id")
+    if unit is not None:
+        return cosine_pairs(tfidf, min_sim=min_sim, unit=unit)
     pairs = sparse_cosine_pairs(tfidf, "product_id", min_sim)
     return pairs.select(F.col("left").alias("product_id"), F.col("right").alias("other_id"), "sim")
 
@@ -270,7 +298,8 @@ def latest_stream_ratings(stream_history: DataFrame) -> DataFrame:
 
 def unrated_candidates(triggers: DataFrame, sims: DataFrame, history: DataFrame, k: int = 20) -> DataFrame:
     """Neighbours of each user's trigger product that the user never rated, top k by sim."""
-    neigh = triggers.select("user_id", F.col("product_id").alias("_trigger")).join(
+    trig = triggers.select("user_id", F.col("product_id").alias("_trigger"))
+    neigh = trig.join(
         sims.select(F.col("product_id").alias("_trigger"), F.col("other_id").alias("product_id"), "sim"), "_trigger"
     )
     rated = history.select("user_id", "product_id").distinct()

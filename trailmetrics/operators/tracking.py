@@ -85,12 +85,12 @@ def dedupe_events(accepted: DataFrame) -> DataFrame:
     """One row per (server_ms, visitor, member, event) with the number of copies.
 
     Replays of a beacon share the key; ``params`` is that of one copy (the one
-    with the smallest raw line, so reruns pick the same one).
+    whose raw line hashes lowest, so reruns pick the same one).
     """
     lines = with_event_fields(accepted)
     return lines.groupBy(*DEDUPE_KEY).agg(
         F.count(F.lit(1)).alias("copies"),
-        F.min_by("params", "line").alias("params"),
+        F.min_by("params", F.xxhash64("line")).alias("params"),
     )
 
 
@@ -107,7 +107,7 @@ def build_event_rows(accepted: DataFrame, ip_ranges: DataFrame) -> DataFrame:
     keep = ["ip", "session_id", "platform", "url", "referrer", "title", "user_agent"]
     events = lines.groupBy(*DEDUPE_KEY).agg(
         *[F.max(c).alias(c) for c in keep],
-        F.min_by("params", "line").alias("params"),
+        F.min_by("params", F.xxhash64("line")).alias("params"),
     )
     events = events.withColumns({
         "day": utc_day_from_ms(F.col("server_ms")),
@@ -131,7 +131,9 @@ def run_tracking_etl(tracking_log: DataFrame, ip_ranges: DataFrame, store_path:
     """Parse, validate, deduplicate, enrich and store one batch of raw lines.
 
     Returns the input, accepted and rejected line counts, gathered while the
-    store is written (no extra pass over the input).
+    store is written.  Rejected lines are quarantined in a second, cheap pass
+    over the raw input: re-parsing costs less than staging the decoded
+    parameter maps, and the raw files are a short lineage to recompute from.
     """
     parsed = parsed_lines(tracking_log)
     observation = Observation("tracking_etl")
