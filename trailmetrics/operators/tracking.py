@@ -119,8 +119,13 @@ def build_event_rows(accepted: DataFrame, ip_ranges: DataFrame) -> DataFrame:
 
 
 def write_event_store(events: DataFrame, path: str) -> None:
-    """Write events partitioned by day; a rerun replaces only the days it holds."""
-    (events.sortWithinPartitions("day")
+    """Write events partitioned by day; a rerun replaces only the days it holds.
+
+    Rows are range-partitioned on (day, ts) first, so each writer holds a
+    contiguous time span: the store gets about one file per writer instead of
+    one per writer and day, and a busy day is still split over many writers.
+    """
+    (events.repartitionByRange("day", "ts").sortWithinPartitions("day", "ts")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")

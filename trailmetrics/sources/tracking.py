@@ -48,13 +48,16 @@ def request_pairs(request: Column) -> Column:
     return F.filter(decoded, lambda p: p["v"].isNotNull())
 
 
-def last_wins_map(pairs: Column) -> Column:
-    """Map of (k, v) pairs where a repeated key keeps its last value."""
-    empty = F.create_map().cast("map<string,string>")
-    return F.aggregate(
-        pairs, empty,
-        lambda acc, p: F.map_concat(F.map_filter(acc, lambda k, _v: k != p["k"]), F.create_map(p["k"], p["v"])),
-    )
+def last_wins_map(pairs: Column, reversed_keys: Column) -> Column:
+    """Map of (k, v) pairs where a repeated key keeps its last value.
+
+    ``reversed_keys`` is the column of the pairs' keys in reverse order; a pair
+    is kept when its key's first position in that array is its own, which is
+    the last occurrence in the original order.  Only comparisons, no map copies.
+    """
+    n = F.size(pairs)
+    kept = F.filter(pairs, lambda p, i: F.array_position(reversed_keys, p["k"]) == n - i)
+    return F.map_from_entries(kept)
 
 
 def server_ms(text: Column) -> Column:
@@ -84,7 +87,10 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     # The map comes out of a one-row generator: filters on ``reason`` or ``params``
     # cannot be pushed below it, so a line's parameters are decoded once even when
     # later steps filter on them.
-    parsed = parsed.select("*", F.inline(F.array(F.struct(last_wins_map(F.col("_pairs")).alias("params"))))).drop("_pairs")
+    parsed = parsed.withColumn("_rkeys", F.reverse(F.transform("_pairs", lambda p: p["k"])))
+    parsed = parsed.select(
+        "*", F.inline(F.array(F.struct(last_wins_map(F.col("_pairs"), F.col("_rkeys")).alias("params"))))
+    ).drop("_pairs", "_rkeys")
     event = F.element_at(F.col("params"), F.lit("en"))
     reason = (
         F.when(~F.col("_ok"), F.lit(REASON_MALFORMED))
