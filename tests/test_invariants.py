@@ -127,3 +127,19 @@ def test_pair_jobs_have_no_cartesian_product(spark, tables_dir, job):
 def test_geolocation_is_an_equi_join(spark, tables_dir):
     plan = _plan(web.geolocate_events(spark, tables_dir))
     assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan
+
+
+def test_scoring_from_factors_equals_scoring_from_pair_table(spark, tables_dir):
+    from trailmetrics.operators.ratings import rating_history, recent_ratings
+    from trailmetrics.plans.catalog import rating_events, rating_rows
+    history = rating_history(rating_rows(spark, tables_dir), rating_events(spark, tables_dir))
+    sims = rec_jobs.item_similarity(spark, tables_dir)
+    triggers = recommend.latest_stream_ratings(history.where("from_stream"))
+    cands = recommend.unrated_candidates(triggers, sims, history)
+    recent = recent_ratings(history, 20)
+    from_table = recommend.score_candidates(cands, recent, sims)
+    from_factors = recommend.score_candidates(cands, recent, unit=rec_jobs.product_unit_factors(spark, tables_dir))
+    a = {(r["user_id"], r["product_id"]): (r["rank"], r["score"]) for r in from_table.collect()}
+    b = {(r["user_id"], r["product_id"]): (r["rank"], r["score"]) for r in from_factors.collect()}
+    assert a.keys() == b.keys()
+    assert all(a[k][0] == b[k][0] and abs(a[k][1] - b[k][1]) < 1e-9 for k in a)

@@ -310,13 +310,32 @@ def unrated_candidates(triggers: DataFrame, sims: DataFrame, history: DataFrame,
     )
 
 
-def score_candidates(candidates: DataFrame, recent: DataFrame, sims: DataFrame, min_sim: float = 0.4) -> DataFrame:
-    """avg(sim * score) + log10(max(pos, 1)) - log10(max(neg, 1)) over recent ratings similar to the candidate."""
+def unit_factors(factors: DataFrame) -> DataFrame:
+    """(id, unit): product factor vectors scaled to length 1; zero vectors are left out."""
+    products = factors.where(F.col("kind") == "product").select("id", F.col("factors").alias("vec"))
+    return _unit_vectors(products, "id", "vec")
+
+
+def score_candidates(candidates: DataFrame, recent: DataFrame, sims: DataFrame | None = None, min_sim: float = 0.4,
+                     unit: DataFrame | None = None) -> DataFrame:
+    """avg(sim * score) + log10(max(pos, 1)) - log10(max(neg, 1)) over recent ratings similar to the candidate.
+
+    Similarities come from the ``sims`` pair table, or, when ``unit`` factor
+    vectors are given, are computed for just the (candidate, rated) pairs at
+    hand (the same cosine the pair table stores), which avoids joining the
+    quadratic pair table.
+    """
     pairs = candidates.select("user_id", F.col("product_id").alias("cand")).join(
         recent.select("user_id", F.col("product_id").alias("rated"), "score"), "user_id"
     )
-    s = sims.select(F.col("product_id").alias("cand"), F.col("other_id").alias("rated"), "sim").where(F.col("sim") > min_sim)
-    matched = pairs.join(s, ["cand", "rated"])
+    if unit is not None:
+        uc = unit.select(F.col("id").alias("cand"), F.col("unit").alias("_uc"))
+        ur = unit.select(F.col("id").alias("rated"), F.col("unit").alias("_ur"))
+        matched = pairs.where(F.col("cand") != F.col("rated")).join(uc, "cand").join(ur, "rated") \
+            .withColumn("sim", _dot(F.col("_uc"), F.col("_ur"))).where(F.col("sim") > min_sim)
+    else:
+        s = sims.select(F.col("product_id").alias("cand"), F.col("other_id").alias("rated"), "sim").where(F.col("sim") > min_sim)
+        matched = pairs.join(s, ["cand", "rated"])
     scored = matched.groupBy("user_id", "cand").agg(
         F.avg(F.col("sim") * F.col("score")).alias("_base"),
         F.count_if(F.col("score") > 3).alias("_pos"),

@@ -105,9 +105,13 @@ def unrated_candidates(spark, tables_dir, k: int = 20):
     return recommend.unrated_candidates(triggers, item_similarity(spark, tables_dir), history, k)
 
 
+def product_unit_factors(spark, tables_dir) -> DataFrame:
+    return recommend.unit_factors(recommend.als_factors(factor_model(spark, tables_dir)))
+
+
 def score_candidates(spark, tables_dir, min_sim: float = 0.4):
     history = _history(spark, tables_dir)
-    sims = item_similarity(spark, tables_dir)
     triggers = recommend.latest_stream_ratings(history.where("from_stream"))
-    candidates = recommend.unrated_candidates(triggers, sims, history)
-    return recommend.score_candidates(candidates, recent_ratings(history, 20), sims, min_sim)
+    candidates = recommend.unrated_candidates(triggers, item_similarity(spark, tables_dir), history)
+    return recommend.score_candidates(candidates, recent_ratings(history, 20), min_sim=min_sim,
+                                      unit=product_unit_factors(spark, tables_dir))
