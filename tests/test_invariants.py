@@ -143,3 +143,14 @@ def test_scoring_from_factors_equals_scoring_from_pair_table(spark, tables_dir):
     b = {(r["user_id"], r["product_id"]): (r["rank"], r["score"]) for r in from_factors.collect()}
     assert a.keys() == b.keys()
     assert all(a[k][0] == b[k][0] and abs(a[k][1] - b[k][1]) < 1e-9 for k in a)
+
+
+def test_rank_in_group_matches_plain_window(spark):
+    rng = random.Random(3)
+    rows = [(f"g{rng.choice([0, 0, 0, 0, 1])}", rng.randrange(0, 40), f"p{i:05d}") for i in range(4000)]
+    df = spark.createDataFrame(rows, "g string, v long, p string")
+    got = ordering.with_rank_in_group(df, ["g"], "v", "p", "pos", buckets=7)
+    w = Window.partitionBy("g").orderBy(F.desc("v"), F.asc("p"))
+    want = df.withColumn("pos", F.row_number().over(w).cast("bigint"))
+    assert Counter(map(tuple, got.select("g", "v", "p", "pos").collect())) == \
+        Counter(map(tuple, want.select("g", "v", "p", "pos").collect()))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from trailmetrics.functions.text import strip_ws
+from trailmetrics.operators.ordering import with_rank_in_group
 
 # ---- mobile traffic ----------------------------------------------------------
 
@@ -70,10 +71,13 @@ def traffic_route(phone: Column) -> Column:
 
 
 def sort_traffic_by_prefix(totals: DataFrame) -> DataFrame:
-    """Totals with route and position in the route (1 = largest total, ties by phone)."""
+    """Totals with route and position in the route (1 = largest total, ties by phone).
+
+    The catch-all route holds most phones, so positions are computed over value
+    ranges rather than in one window per route.
+    """
     routed = totals.withColumn("route", traffic_route(F.col("phone")))
-    w = Window.partitionBy("route").orderBy(F.desc("total_bytes"), F.asc("phone"))
-    return routed.withColumn("position", F.row_number().over(w).cast("bigint")).select(
+    return with_rank_in_group(routed, ["route"], "total_bytes", "phone", "position").select(
         "route", "position", "phone", "up_bytes", "down_bytes", "total_bytes"
     )
 

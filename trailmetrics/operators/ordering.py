@@ -69,3 +69,30 @@ def with_running_count(df: DataFrame, keys: list[str], order_ms: str, flag: str,
     offsets = totals.withColumn("_rc_offset", F.coalesce(F.sum("_rc_total").over(w2), F.lit(0))).drop("_rc_total")
     joined = staged.join(offsets, [*keys, b], "inner")
     return joined.withColumn(out, F.col("_rc_offset") + F.col("_rc_inner")).drop(b, "_rc_inner", "_rc_offset")
+
+
+def with_rank_in_group(df: DataFrame, group: list[str], value: str, tiebreak: str, out: str,
+                       buckets: int | None = None) -> DataFrame:
+    """Add ``out``: 1-based position inside each group by ``value`` descending, then ``tiebreak`` ascending.
+
+    One group may hold most rows (one catch-all route), so rows are split into
+    value ranges from approximate quantiles: row numbers are taken inside each
+    (group, range) and shifted by the number of rows in the higher ranges of the
+    same group, taken from a small table with one row per (group, range).
+    """
+    spark = df.sparkSession
+    buckets = buckets or max(2, 2 * spark.sparkContext.defaultParallelism)
+    cuts = sorted(set(df.approxQuantile(value, [i / buckets for i in range(1, buckets)], 0.001)))
+    bucket = F.lit(0)
+    for c in cuts:
+        bucket = bucket + (F.col(value) > F.lit(c)).cast("int")
+    staged = df.withColumn("_rk_bucket", bucket)
+    w = Window.partitionBy(*group, "_rk_bucket").orderBy(F.desc(value), F.asc(tiebreak))
+    staged = staged.withColumn("_rk_local", F.row_number().over(w))
+    sizes = staged.groupBy(*group, "_rk_bucket").agg(F.count(F.lit(1)).alias("_rk_n"))
+    w2 = Window.partitionBy(*group).orderBy(F.desc("_rk_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_rk_off", F.coalesce(F.sum("_rk_n").over(w2), F.lit(0))).drop("_rk_n")
+    joined = staged.join(offsets, [*group, "_rk_bucket"])
+    return joined.withColumn(out, (F.col("_rk_off") + F.col("_rk_local")).cast("bigint")).drop(
+        "_rk_bucket", "_rk_local", "_rk_off"
+    )
