@@ -154,3 +154,29 @@ def test_rank_in_group_matches_plain_window(spark):
     want = df.withColumn("pos", F.row_number().over(w).cast("bigint"))
     assert Counter(map(tuple, got.select("g", "v", "p", "pos").collect())) == \
         Counter(map(tuple, want.select("g", "v", "p", "pos").collect()))
+
+
+def test_neighbours_from_factors_equal_stored_pairs(spark, tables_dir):
+    sims = rec_jobs.item_similarity(spark, tables_dir)
+    some = sims.select("product_id").distinct().orderBy("product_id").limit(25)
+    got = recommend.neighbours_of(some, rec_jobs.product_unit_factors(spark, tables_dir), 0.4, blocks=3)
+    want = sims.join(some, "product_id", "left_semi")
+    a = {(r["product_id"], r["other_id"]): r["sim"] for r in got.collect()}
+    b = {(r["product_id"], r["other_id"]): r["sim"] for r in want.collect()}
+    assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-9 for k in a)
+
+
+def test_pruned_candidates_equal_naive_candidates(spark, tables_dir):
+    from trailmetrics.operators.ratings import rating_history
+    from trailmetrics.plans.catalog import rating_events, rating_rows
+    history = rating_history(rating_rows(spark, tables_dir), rating_events(spark, tables_dir))
+    sims = rec_jobs.item_similarity(spark, tables_dir)
+    triggers = recommend.latest_stream_ratings(history.where("from_stream"))
+    got = recommend.unrated_candidates(triggers, sims, history)
+    naive = triggers.select("user_id", F.col("product_id").alias("t")).join(
+        sims.select(F.col("product_id").alias("t"), F.col("other_id").alias("product_id"), "sim"), "t"
+    ).join(history.select("user_id", "product_id").distinct(), ["user_id", "product_id"], "left_anti")
+    w = Window.partitionBy("user_id").orderBy(F.desc("sim"), F.asc("product_id"))
+    want = naive.withColumn("rank", F.row_number().over(w).cast("int")).where("rank <= 20")
+    cols = ["user_id", "rank", "product_id", "sim"]
+    assert Counter(map(tuple, got.select(*cols).collect())) == Counter(map(tuple, want.select(*cols).collect()))

@@ -138,6 +138,47 @@ def cosine_pairs(vectors: DataFrame, id_col: str = "id", vec_col: str = "vec", m
     return replicated.groupBy("lo", "hi").applyInPandas(compute, schema)
 
 
+def neighbours_of(products: DataFrame, unit: DataFrame, min_sim: float = 0.4, blocks: int | None = None) -> DataFrame:
+    """(product_id, other_id, sim): every other item whose cosine with a listed product exceeds ``min_sim``.
+
+    The same pairs as :func:`cosine_pairs` restricted to the listed products, but
+    computed only for them: all items are split into blocks, the listed
+    products' vectors are sent to every block, and each block is one NumPy
+    product.  Work grows with (listed products x items), not items squared.
+    """
+    if blocks is None:
+        blocks = max(1, int(unit.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
+    listed = products.select(F.col("product_id").alias("id")).distinct().join(unit, "id")
+    probes = listed.select("id", "unit", F.lit(True).alias("_probe"),
+                           F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block"))
+    items = unit.select("id", "unit", F.lit(False).alias("_probe"),
+                        F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("_block"))
+
+    def compute(pdf: pd.DataFrame) -> pd.DataFrame:
+        left = pdf[pdf["_probe"]]
+        right = pdf[~pdf["_probe"]]
+        empty = pd.DataFrame({"product_id": pd.Series([], dtype="int64"), "other_id": pd.Series([], dtype="int64"),
+                              "sim": pd.Series([], dtype="float64")})
+        if left.empty or right.empty:
+            return empty
+        a = np.vstack(left["unit"].to_numpy()).astype(np.float64)
+        b = np.vstack(right["unit"].to_numpy()).astype(np.float64)
+        ids_a = left["id"].to_numpy(dtype=np.int64)
+        ids_b = right["id"].to_numpy(dtype=np.int64)
+        out = []
+        for start in range(0, len(a), 2048):
+            sims = a[start:start + 2048] @ b.T
+            ia, ib = np.nonzero(sims > min_sim)
+            pa, pb, vals = ids_a[start + ia], ids_b[ib], sims[ia, ib]
+            keep = pa != pb
+            out.append(pd.DataFrame({"product_id": pa[keep], "other_id": pb[keep], "sim": vals[keep]}))
+        return pd.concat(out, ignore_index=True) if out else empty
+
+    return probes.unionByName(items).groupBy("_block").applyInPandas(
+        compute, "product_id long, other_id long, sim double"
+    )
+
+
 def item_factor_similarity(factors: DataFrame, min_sim: float = 0.4) -> DataFrame:
     products = factors.where(F.col("kind") == "product").select("id", F.col("factors").alias("vec"))
     return cosine_pairs(products, "id", "vec", min_sim)
@@ -297,12 +338,20 @@ def latest_stream_ratings(stream_history: DataFrame) -> DataFrame:
 
 
 def unrated_candidates(triggers: DataFrame, sims: DataFrame, history: DataFrame, k: int = 20) -> DataFrame:
-    """Neighbours of each user's trigger product that the user never rated, top k by sim."""
-    trig = triggers.select("user_id", F.col("product_id").alias("_trigger"))
-    neigh = trig.join(
-        sims.select(F.col("product_id").alias("_trigger"), F.col("other_id").alias("product_id"), "sim"), "_trigger"
-    )
+    """Neighbours of each user's trigger product that the user never rated, top k by sim.
+
+    At most ``h`` of a user's ``h`` distinct rated products can be among the
+    neighbours, so the answer lies within the trigger's first k + h neighbours
+    in (sim desc, id asc) order.  Neighbours are ranked once per product, and
+    only that prefix is joined per user, instead of every neighbour.
+    """
     rated = history.select("user_id", "product_id").distinct()
+    rated_counts = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_h"))
+    trig = triggers.select("user_id", F.col("product_id").alias("_trigger")).join(rated_counts, "user_id", "left")
+    w_n = Window.partitionBy("_trigger").orderBy(F.desc("sim"), F.asc("product_id"))
+    ranked = sims.select(F.col("product_id").alias("_trigger"), F.col("other_id").alias("product_id"), "sim") \
+        .withColumn("_nr", F.row_number().over(w_n))
+    neigh = trig.join(ranked, "_trigger").where(F.col("_nr") <= F.lit(k) + F.coalesce(F.col("_h"), F.lit(0)))
     fresh = neigh.join(rated, ["user_id", "product_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.desc("sim"), F.asc("product_id"))
     return fresh.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k).select(
