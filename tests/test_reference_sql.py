@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same
-from trailmetrics.plans import batch, calls, catalog, movies, search, web
+from trailmetrics.plans import batch, calls, catalog, movies, recommend, search, web
 
 CASES = [
     (batch.load_traffic, batch.LOADED_TRAFFIC_SQL),
@@ -50,6 +50,8 @@ CASES = [
     (movies.text_search, movies.BM25_SEARCH_SQL),
     (web.normalize_regions, web.REGION_SPLIT_SQL),
     (web.ip_ranges_for_place, web.BEIJING_RANGES_SQL),
+    (recommend.cooccurrence_similarity, recommend.ITEM_COOCCURRENCE_SQL),
+    (recommend.tag_tfidf, recommend.TAG_TFIDF_SQL),
 ]
 
 

@@ -202,9 +202,14 @@ def cooccurrence_similarity(ratings: DataFrame, k: int = 10) -> DataFrame:
     n = per_user.groupBy("product_id").agg(F.sum("c").alias("n"))
     left = per_user.select("user_id", F.col("product_id").alias("a"), F.col("c").alias("ca"))
     right = per_user.select("user_id", F.col("product_id").alias("b"), F.col("c").alias("cb"))
-    co = left.join(right, "user_id").where(F.col("a") != F.col("b")).groupBy("a", "b").agg(
+    # co is symmetric: count each unordered pair once, then emit both directions.
+    half = left.join(right, "user_id").where(F.col("a") < F.col("b")).groupBy("a", "b").agg(
         F.sum(F.col("ca") * F.col("cb")).alias("co")
     )
+    co = half.select(F.inline(F.array(
+        F.struct(F.col("a").alias("a"), F.col("b").alias("b"), "co"),
+        F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "co"),
+    )))
     na = n.select(F.col("product_id").alias("a"), F.col("n").alias("na"))
     nb = n.select(F.col("product_id").alias("b"), F.col("n").alias("nb"))
     sims = co.join(na, "a").join(nb, "b").select(

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from trailmetrics.operators import recommend
 from trailmetrics.operators.ratings import item_average_scores, rating_history, recent_ratings
-from trailmetrics.plans.catalog import products, rating_events, rating_rows
+from trailmetrics.plans.catalog import (LOADED_PRODUCTS_SQL, LOADED_RATINGS_SQL, products, rating_events,
+                                       rating_rows)
 from trailmetrics.session import fresh_work_path, inputs_fingerprint, path_exists, work_path
 from trailmetrics.sources.sinks import read_snapshot, write_snapshot
 from trailmetrics.sources.tables import table_path
@@ -120,3 +121,28 @@ def score_candidates(spark, tables_dir, min_sim: float = 0.4):
     candidates = recommend.unrated_candidates(triggers, _trigger_neighbours(spark, tables_dir, triggers), history)
     return recommend.score_candidates(candidates, recent_ratings(history, 20), min_sim=min_sim,
                                       unit=product_unit_factors(spark, tables_dir))
+
+
+# ---- reference SQL (DuckDB, over views named as the input tables) ---------------
+
+ITEM_COOCCURRENCE_SQL = f"""
+WITH r AS ({LOADED_RATINGS_SQL}),
+n AS (SELECT product_id, count(*) AS n FROM r GROUP BY product_id),
+c AS (SELECT user_id, product_id, count(*) AS c FROM r GROUP BY user_id, product_id),
+co AS (SELECT x.product_id AS a, y.product_id AS b, sum(x.c * y.c) AS co
+       FROM c x JOIN c y ON x.user_id = y.user_id AND x.product_id <> y.product_id GROUP BY 1, 2),
+s AS (SELECT a, b, co, co / sqrt(na.n * nb.n) AS sim FROM co JOIN n na ON na.product_id = a JOIN n nb ON nb.product_id = b),
+k AS (SELECT a, b, co, sim, row_number() OVER (PARTITION BY a ORDER BY sim DESC, b) AS rank FROM s)
+SELECT a AS product_id, rank::INT AS rank, b AS other_id, co::BIGINT AS co, sim FROM k WHERE rank <= 10
+"""
+
+TAG_TFIDF_SQL = f"""
+WITH p AS ({LOADED_PRODUCTS_SQL}),
+n AS (SELECT count(*) AS n FROM p),
+t AS (SELECT product_id, unnest(regexp_split_to_array(lower(array_to_string(tags, ' ')), '\\s+')) AS term
+      FROM p WHERE len(tags) > 0),
+tf AS (SELECT product_id, term, count(*) AS tf FROM t WHERE term <> '' GROUP BY ALL),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term)
+SELECT tf.product_id, tf.term, tf.tf::BIGINT AS tf, df.df::BIGINT AS df, tf.tf * ln((n.n + 1) / (df.df + 1)) AS weight
+FROM tf JOIN df ON tf.term = df.term, n
+"""
