@@ -1,8 +1,8 @@
 """Table sinks: day-replacing KPI tables and versioned snapshots committed last.
 
 Parquet has no MERGE and no atomic overwrite.  A snapshot is written into a new
-``version=<id>`` folder; only when the write has finished is the small
-``_CURRENT`` pointer replaced, so readers never see a half-written table and a
+``version=<id>`` folder; only when the write has finished is a small
+``_COMMITTED/<id>`` marker added, so readers never see a half-written table and a
 failed job leaves the previous version in place.
 """
 
@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
+COMMITS = "_COMMITTED"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -22,31 +22,27 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def _create_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small new file (never replacing an existing one)."""
     fs, hpath = _fs(spark, path)
-    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + f".tmp-{uuid.uuid4().hex[:8]}")
-    out = fs.create(tmp, True)
+    if fs.exists(hpath):
+        return
+    out = fs.create(hpath, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a small marker file (atomically replaced), e.g. to flag a finished table."""
-    _write_text(spark, path, text)
+    """Create a small marker file, e.g. to flag a finished table."""
+    _create_file(spark, path, text)
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _fs(spark, path)
+def _latest_commit(spark: SparkSession, base: str) -> str | None:
+    fs, hpath = _fs(spark, f"{base.rstrip('/')}/{COMMITS}")
     if not fs.exists(hpath):
         return None
-    stream = fs.open(hpath)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    line = reader.readLine()
-    reader.close()
-    return line
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return max(names) if names else None
 
 
 def write_daily(df: DataFrame, path: str, day_col: str = "day") -> None:
@@ -56,21 +52,26 @@ def write_daily(df: DataFrame, path: str, day_col: str = "day") -> None:
 
 
 def write_snapshot(df: DataFrame, base: str, partition_by: list[str] | None = None) -> str:
-    """Write a new version of the table at ``base`` and publish it last; returns its folder."""
+    """Write a new version of the table at ``base`` and publish it last; returns its folder.
+
+    Publishing adds a ``_COMMITTED/<version>`` marker once the data is complete;
+    readers take the newest committed version, so nothing is ever deleted or
+    overwritten in place.
+    """
     spark = df.sparkSession
-    version = f"version={int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    version = f"version={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     target = f"{base.rstrip('/')}/{version}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    _write_text(spark, f"{base.rstrip('/')}/{POINTER}", version)
+    _create_file(spark, f"{base.rstrip('/')}/{COMMITS}/{version}")
     return target
 
 
 def current_snapshot(spark: SparkSession, base: str) -> str | None:
-    """Folder of the published version of the table at ``base``, or None."""
-    version = _read_text(spark, f"{base.rstrip('/')}/{POINTER}")
+    """Folder of the newest published version of the table at ``base``, or None."""
+    version = _latest_commit(spark, base)
     return f"{base.rstrip('/')}/{version}" if version else None
 
 
