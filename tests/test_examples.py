@@ -189,3 +189,17 @@ def test_top_traffic_keeps_ties(spark):
                                    "phone string, up_bytes long, down_bytes long, total_bytes long")
     out = [(r["rank"], r["phone"]) for r in batch.top_traffic(totals, 2).orderBy("rank").collect()]
     assert out == [(1, "a"), (2, "b")]
+
+
+def test_blank_parameters_in_per_line_jobs(spark):
+    from trailmetrics.operators import tracking
+    # Made-up beacon lines: a blank visitor (encoded space) and a blank agent.
+    lines = spark.createDataFrame([
+        (DAY, "1.2.3.4^A1709600000.000^Ah^A/t.gif?en=e_l&u_ud=%20&b_iev=%20"),
+        (DAY, "1.2.3.4^A1709600000.000^Ah^A/t.gif?en=e_l"),
+    ], "log_date date, line string")
+    accepted = tracking.accepted_lines(tracking.parsed_lines(lines))
+    keys = sorted((r["visitor_id"] or "<null>", r["copies"]) for r in tracking.dedupe_events(accepted).collect())
+    assert keys == [(" ", 1), ("<null>", 1)]
+    ua = {r["visitor_id"]: r for r in tracking.enrich_user_agent(accepted).collect()}
+    assert ua[" "]["user_agent"] == " " and ua[" "]["browser"] is None and ua[" "]["os"] is None

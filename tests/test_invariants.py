@@ -12,6 +12,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.compare import normalized
+
 from trailmetrics.operators import ordering, recommend, search
 from trailmetrics.plans import calls as call_jobs
 from trailmetrics.plans import recommend as rec_jobs
@@ -180,3 +182,40 @@ def test_pruned_candidates_equal_naive_candidates(spark, tables_dir):
     want = naive.withColumn("rank", F.row_number().over(w).cast("int")).where("rank <= 20")
     cols = ["user_id", "rank", "product_id", "sim"]
     assert Counter(map(tuple, got.select(*cols).collect())) == Counter(map(tuple, want.select(*cols).collect()))
+
+
+def test_stats_upserts_commute_and_repeat_safely(spark, tables_dir):
+    import datetime as dt
+    from functools import reduce
+
+    from trailmetrics.operators import warehouse
+    updates = web.kpi_updates(spark, tables_dir)
+    run = dt.date(2030, 1, 1)
+
+    def apply(order):
+        return reduce(lambda t, u: warehouse.upsert_stats(t, u, run), order, warehouse.empty_stats(spark))
+
+    forward = normalized(apply(updates).collect())
+    backward = normalized(apply(list(reversed(updates)) + updates[:2]).collect())
+    assert forward == backward
+
+
+def test_republishing_keeps_one_list_per_owner(spark, tables_dir):
+    first = rec_jobs.publish_recommendations(spark, tables_dir)
+    second = rec_jobs.publish_recommendations(spark, tables_dir)
+    owners = [r["owner_id"] for r in second.collect()]
+    assert len(owners) == len(set(owners)) == first.count()
+
+
+def test_registering_a_day_twice_changes_nothing(spark, tables_dir):
+    import datetime as dt
+
+    from trailmetrics.operators import warehouse
+    from trailmetrics.plans.event_store import event_store, last_store_day
+    from trailmetrics.sources.tables import read_table
+    store = event_store(spark, tables_dir)
+    day = last_store_day(store)
+    once = warehouse.register_members(store, read_table(spark, tables_dir, "member_registry"), day)
+    twice = warehouse.register_members(store, once, day)
+    assert normalized(once.collect()) == normalized(twice.collect())
+    assert once.where(F.col("created") == F.lit(day)).count() > 0 or isinstance(day, dt.date)

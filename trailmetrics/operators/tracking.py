@@ -71,9 +71,15 @@ def with_event_fields(accepted: DataFrame) -> DataFrame:
 
 
 def enrich_user_agent(accepted: DataFrame) -> DataFrame:
-    """Accepted lines with browser, browser_version, os, os_version from their agent."""
-    lines = with_event_fields(accepted)
-    return lines.withColumns(user_agent_columns(F.col("user_agent")))
+    """Accepted lines with their visitor and agent as sent, plus browser, browser_version, os, os_version.
+
+    The four derived columns depend on the agent text only; an absent or blank
+    agent gives NULL in all four.
+    """
+    lines = accepted.withColumns({
+        "visitor_id": param("u_ud"), "user_agent": param("b_iev"), "_agent": blank_to_null(param("b_iev")),
+    })
+    return lines.withColumns(user_agent_columns(F.col("_agent"))).drop("_agent")
 
 
 def geolocate(accepted: DataFrame, ip_ranges: DataFrame) -> DataFrame:
@@ -84,10 +90,14 @@ def geolocate(accepted: DataFrame, ip_ranges: DataFrame) -> DataFrame:
 def dedupe_events(accepted: DataFrame) -> DataFrame:
     """One row per (server_ms, visitor, member, event) with the number of copies.
 
+    The key uses the decoded values as sent (an absent parameter is NULL).
     Replays of a beacon share the key; ``params`` is that of one copy (the one
     whose raw line hashes lowest, so reruns pick the same one).
     """
-    lines = with_event_fields(accepted)
+    lines = accepted.select(
+        "server_ms", "params", "line",
+        param("u_ud").alias("visitor_id"), param("u_mid").alias("member_id"), param("en").alias("event"),
+    )
     return lines.groupBy(*DEDUPE_KEY).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min_by("params", F.xxhash64("line")).alias("params"),
