@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trailmetrics.functions.text import blank_to_null
@@ -16,7 +16,8 @@ from trailmetrics.plans.event_store import (ensure_event_store, event_store, las
 from trailmetrics.session import fresh_work_path
 from trailmetrics.sources.sinks import read_snapshot, write_daily, write_snapshot
 from trailmetrics.sources.tables import read_table
-from trailmetrics.sources.tracking import param
+from trailmetrics.sources.tracking import (REASON_ACCEPTED, REASON_BAD_EVENT, REASON_BAD_TIME, REASON_MALFORMED,
+                                           param)
 
 
 def _raw(spark, tables_dir):
@@ -52,12 +53,22 @@ def parse_tracking_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Line counts per reason; rejected lines are quarantined with their reason."""
-    parsed = tracking.parsed_lines(_raw(spark, tables_dir))
+    """Line counts per reason; rejected lines are quarantined with their reason.
+
+    The counts are observed while the quarantine is written, so the raw lines
+    are parsed once.
+    """
+    reasons = [REASON_MALFORMED, REASON_BAD_TIME, REASON_BAD_EVENT, REASON_ACCEPTED]
+    observation = Observation("validation")
+    parsed = tracking.parsed_lines(_raw(spark, tables_dir)).observe(
+        observation, *[F.count_if(F.col("reason") == r).alias(r) for r in reasons]
+    )
     tracking.rejected_lines(parsed).write.mode("overwrite").partitionBy("reason").parquet(
         fresh_work_path(spark, "quarantine")
     )
-    return tracking.validation_counts(parsed)
+    counts = observation.get
+    rows = [(r, int(counts[r])) for r in reasons if int(counts[r]) > 0]
+    return spark.createDataFrame(rows, "reason string, lines bigint")
 
 
 def dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
