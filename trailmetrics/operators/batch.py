@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trailmetrics.functions.text import strip_ws
 from trailmetrics.operators.ordering import with_rank_in_group
+from trailmetrics.sources.tables import spread
 
 # ---- mobile traffic ----------------------------------------------------------
 
@@ -19,7 +20,7 @@ def parse_traffic(lines: DataFrame, value_col: str = "value") -> DataFrame:
     integers; lines with fewer than three fields are dropped.
     """
     fields = F.split(F.regexp_replace(F.col(value_col), r"\t+$", ""), "\t", -1)
-    staged = lines.withColumn("_f", fields)
+    staged = spread(lines).withColumn("_f", fields)
     up_text = F.try_element_at(F.col("_f"), F.lit(-3))
     down_text = F.try_element_at(F.col("_f"), F.lit(-2))
     staged = staged.select(
@@ -94,7 +95,7 @@ def write_routed(routed: DataFrame, path: str) -> None:
 def text_lines(docs: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """One row per line of each non-NULL text (split on \\n, a trailing \\r removed)."""
     keep = keep or []
-    return docs.where(F.col(text_col).isNotNull()).select(
+    return spread(docs).where(F.col(text_col).isNotNull()).select(
         *keep, F.explode(F.split(F.col(text_col), "\n", -1)).alias("_line")
     ).withColumn("line", F.regexp_replace("_line", "\r$", "")).drop("_line")
 

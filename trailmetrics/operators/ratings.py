@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trailmetrics.functions.text import strip_ws
 from trailmetrics.functions.timeparts import utc_day_from_seconds, year_month_int
 from trailmetrics.operators.batch import top_n
+from trailmetrics.sources.tables import spread
 
 PRODUCT_COLUMNS = ["product_id", "name", "image_url", "categories", "tags"]
 RATING_COLUMNS = ["user_id", "product_id", "score", "rated_at"]
@@ -22,7 +23,7 @@ def _split_list(text: Column) -> Column:
 def parse_product_lines(feed: DataFrame, line_col: str = "line") -> DataFrame:
     """Typed product fields plus ``reason`` (NULL when the line is valid)."""
     fields = F.split(F.col(line_col), r"\^", -1)
-    staged = feed.withColumn("_f", fields)
+    staged = spread(feed).withColumn("_f", fields)
 
     def field(i):
         return F.try_element_at(F.col("_f"), F.lit(i))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trailmetrics.functions.text import strip_ws, word_runs
 from trailmetrics.operators.batch import top_n
+from trailmetrics.sources.tables import spread
 
 SEARCH_FIELDS = ["query_time", "user_id", "query", "result_rank", "click_rank", "url"]
 
@@ -21,7 +22,7 @@ def load_search_log(lines: DataFrame, observation: Observation | None = None, va
     """
     stripped = strip_ws(F.col(value_col))
     fields = F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, r"(?U)\s+", -1))
-    staged = lines.withColumn("_f", fields)
+    staged = spread(lines).withColumn("_f", fields)
 
     def field(i):
         return F.try_element_at(F.col("_f"), F.lit(i))

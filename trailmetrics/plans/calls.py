@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from trailmetrics import schemas
 from trailmetrics.operators import calls
 from trailmetrics.session import fresh_work_path, inputs_fingerprint, path_exists, work_path
-from trailmetrics.sources.tables import read_table, table_path
+from trailmetrics.sources.tables import read_table, spread, table_path
 
 
 def _messages(spark, tables_dir):
-    return read_table(spark, tables_dir, "call_stream")
+    return spread(read_table(spark, tables_dir, "call_stream"))
 
 
 def load_calls(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trailmetrics.operators import applog, ratings
 from trailmetrics.session import fresh_work_path
 from trailmetrics.sources.sinks import read_snapshot, write_snapshot
-from trailmetrics.sources.tables import read_table
+from trailmetrics.sources.tables import read_table, spread
 
 
 def products(spark, tables_dir) -> DataFrame:
@@ -20,7 +20,7 @@ def rating_rows(spark, tables_dir) -> DataFrame:
 
 
 def rating_events(spark, tables_dir) -> DataFrame:
-    return applog.extract_ratings(read_table(spark, tables_dir, "app_log"))
+    return applog.extract_ratings(spread(read_table(spark, tables_dir, "app_log")))
 
 
 def load_products(spark: SparkSession, tables_dir: str) -> DataFrame:

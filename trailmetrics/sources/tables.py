@@ -64,6 +64,8 @@ def spread(df: DataFrame) -> DataFrame:
     the expensive step, so it is worth one shuffle of the raw lines to use every
     core.  Inputs already split at least that finely are left alone.
     """
+    if df.isStreaming:
+        return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
