@@ -9,7 +9,6 @@ threshold.  Work is even across tasks and nothing is held for all items at once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
