@@ -203,3 +203,14 @@ def test_blank_parameters_in_per_line_jobs(spark):
     assert keys == [(" ", 1), ("<null>", 1)]
     ua = {r["visitor_id"]: r for r in tracking.enrich_user_agent(accepted).collect()}
     assert ua[" "]["user_agent"] == " " and ua[" "]["browser"] is None and ua[" "]["os"] is None
+
+
+@pytest.mark.parametrize("line,reason", [
+    ("", "malformed"), ("a^A1.5^Ac^A/t.gif?en=e_l&en=%zz", "accepted"), ("a^A1.5^Ac^A/t.gif?en=e_zz&en=e_l", "accepted"),
+    ("a^A1.5^Ac^A/t.gif?en=e_l&en=e_zz", "bad_event"), ("a^A1.5^Ac^A/t.gif?en=", "bad_event"),
+    ("a^A1.5^Ac^A/t.gif?xen=e_l", "bad_event"), ("a^Ax^Ac^A/t.gif?en=e_l", "bad_time"),
+])
+def test_reason_only_pass_agrees_with_full_parse(spark, line, reason):
+    from trailmetrics.sources.tracking import line_reasons
+    df = spark.createDataFrame([(DAY, line)], "log_date date, line string")
+    assert line_reasons(df).first()["reason"] == reason == parse_lines(df).first()["reason"]

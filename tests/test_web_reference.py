@@ -288,3 +288,13 @@ def test_total_users_runs_over_dense_calendar(spark, case):
             assert r["new_users"] == daily.get((r["day"], p), 0)
             assert r["total_users"] == running
     assert all(isinstance(r["day"], dt.date) for r in out)
+
+
+def test_reason_only_pass_matches_full_parse(spark, case):
+    from trailmetrics.operators import tracking
+    from trailmetrics.sources.tracking import line_reasons
+    tables_dir, _, _ = case
+    raw = spark.read.parquet(os.path.join(tables_dir, "tracking_log.parquet"))
+    full = Counter((r["line"], r["reason"]) for r in tracking.parsed_lines(raw).select("line", "reason").collect())
+    light = Counter((r["line"], r["reason"]) for r in line_reasons(raw).select("line", "reason").collect())
+    assert full == light

@@ -17,7 +17,7 @@ from trailmetrics.functions.useragent import user_agent_columns
 from trailmetrics.operators.geo import attach_location, normalize_regions
 from trailmetrics.schemas import EVENT_STORE_COLUMNS
 from trailmetrics.sources.tables import spread
-from trailmetrics.sources.tracking import REASON_ACCEPTED, param, parse_lines
+from trailmetrics.sources.tracking import REASON_ACCEPTED, line_reasons, param, parse_lines
 
 DEDUPE_KEY = ["server_ms", "visitor_id", "member_id", "event"]
 
@@ -146,9 +146,10 @@ def run_tracking_etl(tracking_log: DataFrame, ip_ranges: DataFrame, store_path:
     """Parse, validate, deduplicate, enrich and store one batch of raw lines.
 
     Returns the input, accepted and rejected line counts, gathered while the
-    store is written.  Rejected lines are quarantined in a second, cheap pass
-    over the raw input: re-parsing costs less than staging the decoded
-    parameter maps, and the raw files are a short lineage to recompute from.
+    store is written.  Rejected lines are quarantined in a second pass over the
+    raw input that decodes only the event code: cheaper than staging the
+    decoded parameter maps, and the raw files are a short lineage to recompute
+    from.
     """
     parsed = parsed_lines(tracking_log)
     observation = Observation("tracking_etl")
@@ -160,7 +161,7 @@ def run_tracking_etl(tracking_log: DataFrame, ip_ranges: DataFrame, store_path:
     )
     write_event_store(build_event_rows(accepted_lines(parsed), ip_ranges), store_path)
     counts = dict(observation.get)
-    (rejected_lines(parsed_lines(tracking_log))
+    (rejected_lines(line_reasons(spread(tracking_log.select("log_date", "line"))))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("reason").parquet(quarantine_path))
     return counts

@@ -15,9 +15,9 @@ from trailmetrics.plans.event_store import (ensure_event_store, event_store, las
                                             store_root)
 from trailmetrics.session import fresh_work_path
 from trailmetrics.sources.sinks import read_snapshot, write_daily, write_snapshot
-from trailmetrics.sources.tables import read_table
+from trailmetrics.sources.tables import read_table, spread
 from trailmetrics.sources.tracking import (REASON_ACCEPTED, REASON_BAD_EVENT, REASON_BAD_TIME, REASON_MALFORMED,
-                                           param)
+                                           line_reasons, param)
 
 
 def _raw(spark, tables_dir):
@@ -55,12 +55,12 @@ def parse_tracking_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line counts per reason; rejected lines are quarantined with their reason.
 
-    The counts are observed while the quarantine is written, so the raw lines
-    are parsed once.
+    Only the event code is decoded, and the counts are observed while the
+    quarantine is written, so the raw lines are read once.
     """
     reasons = [REASON_MALFORMED, REASON_BAD_TIME, REASON_BAD_EVENT, REASON_ACCEPTED]
     observation = Observation("validation")
-    parsed = tracking.parsed_lines(_raw(spark, tables_dir)).observe(
+    parsed = line_reasons(spread(_raw(spark, tables_dir).select("log_date", "line"))).observe(
         observation, *[F.count_if(F.col("reason") == r).alias(r) for r in reasons]
     )
     tracking.rejected_lines(parsed).write.mode("overwrite").partitionBy("reason").parquet(

@@ -103,3 +103,27 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def param(name: str) -> Column:
     return F.element_at(F.col("params"), F.lit(name))
+
+
+def line_reasons(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add only the validation ``reason`` to every raw line (same rules as :func:`parse_lines`).
+
+    Deciding ``bad_event`` needs only the last valid ``en`` value, so just the
+    ``en`` pieces are decoded, not the whole parameter map; this keeps the
+    quarantine pass cheap.
+    """
+    fields = F.split(F.col(line_col), FIELD_SEPARATOR, -1)
+    request = F.try_element_at(fields, F.lit(4))
+    well_formed = F.coalesce((F.size(fields) == 4) & (F.instr(request, "?") > 0), F.lit(False))
+    time_ms = server_ms(F.try_element_at(fields, F.lit(2)))
+    query = F.substr(request, F.instr(request, "?") + 1)
+    en_pieces = F.filter(F.split(query, "&", -1), lambda p: p.startswith("en=") & (F.length(p) > 3))
+    en_values = F.filter(F.transform(en_pieces, lambda p: decoded_or_null(F.substr(p, F.lit(4)))), lambda v: v.isNotNull())
+    event = F.try_element_at(en_values, F.lit(-1))
+    reason = (
+        F.when(~well_formed, F.lit(REASON_MALFORMED))
+        .when(time_ms.isNull(), F.lit(REASON_BAD_TIME))
+        .when(event.isNull() | ~event.isin(EVENT_CODES), F.lit(REASON_BAD_EVENT))
+        .otherwise(F.lit(REASON_ACCEPTED))
+    )
+    return lines.withColumn("reason", reason)
