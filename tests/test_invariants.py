@@ -238,3 +238,16 @@ def test_lookups_give_the_same_rows_without_broadcast(spark, tables_dir, monkeyp
         assert normalized(binned.collect()) == geolocated
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("job", [web.hourly_active_users, web.session_stats, call_jobs.call_totals, web.date_dimension])
+def test_calendar_results_do_not_depend_on_session_time_zone(spark, tables_dir, job):
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = normalized(job(spark, tables_dir).collect())
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        other = normalized(job(spark, tables_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert utc == other
