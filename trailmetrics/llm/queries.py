@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trailmetrics.llm import bpe, near_duplicates, personal_data, quality_rules, source_mixing
+from trailmetrics.llm import bpe, document_fingerprints, html_text, language_id, near_duplicates, personal_data, quality_rules, source_mixing
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def _held_out(parts: int) -> Column:
+    """One of ``parts`` documents, by a checksum of the id, is held out of training."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == 2, F.lit(False))
+
+
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word statistics and the verdict of the quality rules for every document."""
     return quality_rules.quality_report(_documents(spark, tables_dir))
@@ -35,3 +41,19 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data and credentials in every document."""
     return personal_data.personal_data_report(_documents(spark, tables_dir))
+
+
+def fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, with their likeness."""
+    return document_fingerprints.fingerprint_report(_documents(spark, tables_dir))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page."""
+    return html_text.extract_main_text(spark.read.parquet(f"{tables_dir}/pages.parquet"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    predicted = language_id.identify_languages(_documents(spark, tables_dir), ~_held_out(4))
+    return predicted.select("doc_id", _held_out(4).alias("held_out"), "lang_pred", "score")
