@@ -161,7 +161,7 @@ def identify_languages(docs: DataFrame, training: Column, id_col: str = "doc_id"
     only. ``lang_pred`` is ``und`` with score 0 for null texts and texts without a letter. Ties go to the first
     language in order. One row per input row, repeated rows included; other input columns are ignored.
     """
-    model = docs.sparkSession.sparkContext.broadcast(train(docs.where(training), text_col, language_col))
+    model = docs.sparkSession.sparkContext.broadcast(tuple(train(docs.where(training), text_col, language_col)))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
