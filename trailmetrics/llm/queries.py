@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmetrics.llm import bpe, document_fingerprints, html_text, language_id, near_duplicates, personal_data, quality_rules, repeated_passages, source_mixing
+from trailmetrics.llm import bpe, document_fingerprints, html_text, language_id, language_model, near_duplicates, personal_data, quality_rules, repeated_passages, source_mixing
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,3 +63,8 @@ def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that repeat anywhere."""
     cut = repeated_passages.remove_repeats(_documents(spark, tables_dir))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a word-pair model of six sevenths of them."""
+    return language_model.score_texts(_documents(spark, tables_dir), _held_out(7))
