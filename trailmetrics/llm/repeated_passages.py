@@ -25,7 +25,7 @@ REPEATED_BYTES = 400
 ANCHOR_BYTES = 64
 #: Groups with more or longer spans are dealt by the hash of each stretch.
 GROUP_SPANS, SPAN_STRETCHES = 200, 1000
-DEAL_STRETCHES = 500_000
+DEAL_STRETCHES = 2_000_000
 _BASE = 0xA24BAED4963EE407
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -135,11 +135,12 @@ def _document() -> Column:
     return F.struct("doc_id", "text_hash")
 
 
-_RANGES = "doc_id bigint, text_hash bigint, start int, end int"
+_RANGES = "doc_id bigint, text_hash bigint, ranges array<struct<start: int, end: int>>"
 
 
 def repeated_ranges(docs: DataFrame, length: int = REPEATED_BYTES) -> DataFrame:
-    """Byte ranges that repeat, from ``doc_id, text_hash, text``: ``doc_id, text_hash, start, end``; they may overlap."""
+    """Byte ranges that repeat, from ``doc_id, text_hash, text``: ``doc_id, text_hash, ranges``; a document may have
+    several rows and ranges may overlap."""
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,9 +168,12 @@ def repeated_ranges(docs: DataFrame, length: int = REPEATED_BYTES) -> DataFrame:
         "document.doc_id", "document.text_hash", "first", "anchor", "large", "deals", piece.alias("piece")).dropDuplicates(["doc_id", "text_hash", "first"]), "repeat-pieces")
 
     def ranges(table: pa.Table, at: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+        """One row for each piece that has ranges; ``at`` says whose they are and ascends."""
+        pieces, begins = np.unique(at, return_index=True)
         first = table.column("first").to_numpy()[at]
-        return pa.table({"doc_id": table.column("doc_id").take(at), "text_hash": table.column("text_hash").take(at),
-                         "start": pa.array((first + starts).astype(np.int32)), "end": pa.array((first + ends).astype(np.int32))})
+        pairs = pa.StructArray.from_arrays([pa.array((first + x).astype(np.int32)) for x in (starts, ends)], ["start", "end"])
+        lists = pa.ListArray.from_arrays(pa.array(np.append(begins, len(at)).astype(np.int32)), pairs)
+        return pa.table({"doc_id": table.column("doc_id").take(pieces), "text_hash": table.column("text_hash").take(pieces), "ranges": lists})
 
     def scan_groups(table: pa.Table) -> pa.Table:
         table = table.sort_by("anchor")
@@ -213,7 +217,7 @@ def repeated_ranges(docs: DataFrame, length: int = REPEATED_BYTES) -> DataFrame:
         return ranges(table, owner[new], at[new], at[last] + length)
 
     whole = found.join(distinct.where("n > 1").select("anchor", "span"), ["anchor", "span"]).select(
-        "doc_id", "text_hash", F.col("first").alias("start"), (F.col("first") + F.col("stretches") + F.lit(length - 1)).alias("end"))
+        "doc_id", "text_hash", F.array(F.struct(F.col("first").alias("start"), (F.col("first") + F.col("stretches") + F.lit(length - 1)).alias("end"))).alias("ranges"))
     buckets = max(1, pieces.where("not large").count() // 2000)
     small = pieces.where("not large").drop("large", "deals").groupBy(F.pmod("anchor", F.lit(buckets))).applyInArrow(scan_groups, _RANGES)
     dealt = pieces.where("large").mapInArrow(deal, "doc_id bigint, text_hash bigint, first int, anchor bigint, part bigint, hashes binary, at binary")
@@ -229,7 +233,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     occurrences of each other. Other input columns are ignored.
     """
     texts = _documents(docs, id_col, text_col)
-    lists = repeated_ranges(texts, length).distinct().groupBy(_document().alias("document")).agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    lists = repeated_ranges(texts, length).distinct().groupBy(_document().alias("document")).agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
     lists = write_and_read(lists, "repeat-ranges")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
