@@ -40,10 +40,10 @@ def parse_rating_events(log: DataFrame, value_col: str = "value") -> DataFrame:
         return F.try_element_at(F.col("_f"), F.lit(i))
 
     def integer(i):
-        return F.when(field(i).rlike(r"^[+-]?\d+$"), field(i).try_cast("bigint"))
+        return F.when(field(i).rlike(r"^[+-]?\d+\z"), field(i).try_cast("bigint"))
 
     score_text = field(3)
-    score = F.when(score_text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), score_text.try_cast("double"))
+    score = F.when(score_text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"), score_text.try_cast("double"))
     staged = staged.select(
         "*", integer(1).alias("user_id"), integer(2).alias("item_id"), score.alias("score"), integer(4).alias("rated_at")
     )

@@ -19,15 +19,15 @@ def parse_traffic(lines: DataFrame, value_col: str = "value") -> DataFrame:
     are the third and second fields from the end and must be non-negative
     integers; lines with fewer than three fields are dropped.
     """
-    fields = F.split(F.regexp_replace(F.col(value_col), r"\t+$", ""), "\t", -1)
+    fields = F.split(F.regexp_replace(F.col(value_col), r"\t+\z", ""), "\t", -1)
     staged = spread(lines).withColumn("_f", fields)
     up_text = F.try_element_at(F.col("_f"), F.lit(-3))
     down_text = F.try_element_at(F.col("_f"), F.lit(-2))
     staged = staged.select(
         "*",
         F.try_element_at(F.col("_f"), F.lit(2)).alias("phone"),
-        F.when(up_text.rlike(r"^\d+$"), up_text.try_cast("bigint")).alias("up_bytes"),
-        F.when(down_text.rlike(r"^\d+$"), down_text.try_cast("bigint")).alias("down_bytes"),
+        F.when(up_text.rlike(r"^\d+\z"), up_text.try_cast("bigint")).alias("up_bytes"),
+        F.when(down_text.rlike(r"^\d+\z"), down_text.try_cast("bigint")).alias("down_bytes"),
     )
     kept = (F.size("_f") >= 3) & F.col("up_bytes").isNotNull() & F.col("down_bytes").isNotNull()
     return staged.withColumn("kept", F.coalesce(kept, F.lit(False))).drop("_f")

@@ -18,7 +18,7 @@ def parse_call_messages(messages: DataFrame, value_col: str = "value") -> DataFr
     fields; the time must be 14 digits ``yyyyMMddHHmmss`` forming a valid UTC
     date-time and the duration must be digits.
     """
-    text = F.regexp_replace(F.col(value_col), r"\t+$", "")
+    text = F.regexp_replace(F.col(value_col), r"\t+\z", "")
     fields = F.split(text, "\t", -1)
     staged = messages.withColumn("_f", fields)
 
@@ -28,10 +28,10 @@ def parse_call_messages(messages: DataFrame, value_col: str = "value") -> DataFr
     time_text = field(3)
     duration_text = field(4)
     call_ts = F.when(
-        time_text.rlike(r"^\d{14}$"),
+        time_text.rlike(r"^\d{14}\z"),
         F.try_to_timestamp(F.concat(time_text, F.lit("+0000")), F.lit("yyyyMMddHHmmssZ")),
     )
-    duration = F.when(duration_text.rlike(r"^\d+$"), duration_text.try_cast("int"))
+    duration = F.when(duration_text.rlike(r"^\d+\z"), duration_text.try_cast("int"))
     staged = staged.select(
         "*", field(1).alias("caller"), field(2).alias("callee"),
         call_ts.alias("call_ts"), duration.alias("duration_s"),

@@ -31,7 +31,7 @@ def parse_product_lines(feed: DataFrame, line_col: str = "line") -> DataFrame:
     id_text = strip_ws(field(1))
     staged = staged.select(
         "*",
-        F.when(id_text.rlike(r"^[+-]?\d+$"), id_text.try_cast("bigint")).alias("product_id"),
+        F.when(id_text.rlike(r"^[+-]?\d+\z"), id_text.try_cast("bigint")).alias("product_id"),
         strip_ws(field(2)).alias("name"),
         strip_ws(field(5)).alias("image_url"),
         _split_list(field(6)).alias("categories"),

@@ -1,15 +1,14 @@
 """Traffic-source classification of referrers.
 
 Source rules are a small configuration table (a handful of rows), so they are
-read once, size-checked and compiled into a single CASE expression ordered by
+read once and compiled into a single CASE expression ordered by
 rule id.  Events are then classified in place, with no join and no shuffle.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmetrics.functions.urls import url_host
@@ -19,13 +18,13 @@ ALL_SOURCES = 1
 OTHER_SOURCE = 2
 ACTIVE_RULE_TYPE = 0
 DEFAULT_OWN_HOSTS = ("www.shopdemo.test", "m.shopdemo.test")
-MAX_RULES = 10_000
 
 
-def _java_regex_usable(pattern: str) -> bool:
+def _java_regex_usable(spark: SparkSession, pattern: str) -> bool:
+    """Whether the engine that will run the pattern accepts it."""
     try:
-        re.compile(pattern)
-    except re.error:
+        spark.sparkContext._jvm.java.util.regex.Pattern.compile(pattern)
+    except IllegalArgumentException:
         return False
     return True
 
@@ -35,10 +34,7 @@ def compile_source_rules(rules: DataFrame) -> list[tuple[int, str]]:
     active = rules.where(
         (F.col("rule_type") == ACTIVE_RULE_TYPE) & ~F.col("rule_id").isin(ALL_SOURCES, OTHER_SOURCE) & F.col("url").isNotNull()
     ).select("rule_id", "url")
-    rows = active.orderBy("rule_id").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} active referrer rules; they are meant to be a small lookup")
-    return [(int(r["rule_id"]), r["url"]) for r in rows]
+    return [(int(r["rule_id"]), r["url"]) for r in active.orderBy("rule_id").collect()]
 
 
 def source_id_expr(host: Column, rules: list[tuple[int, str]], own_hosts=DEFAULT_OWN_HOSTS) -> Column:
@@ -51,10 +47,11 @@ def source_id_expr(host: Column, rules: list[tuple[int, str]], own_hosts=DEFAULT
     expr = F.when(F.coalesce(host, F.lit("")) == "", F.lit(INTERNAL_SOURCE)).when(
         host.isin(list(own_hosts)), F.lit(INTERNAL_SOURCE)
     )
+    spark = SparkSession.active()
     for rule_id, url in rules:
         cond = (host == F.lit(url)) | host.startswith(F.lit(url))
-        if _java_regex_usable(url):
-            cond = cond | host.rlike(f"^(?:{url})$")
+        if _java_regex_usable(spark, url):
+            cond = cond | host.rlike(f"^(?:{url})\\z")
         expr = expr.when(cond, F.lit(rule_id))
     return expr.otherwise(F.lit(OTHER_SOURCE)).cast("bigint")
 

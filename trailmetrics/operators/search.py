@@ -28,7 +28,7 @@ def load_search_log(lines: DataFrame, observation: Observation | None = None, va
         return F.try_element_at(F.col("_f"), F.lit(i))
 
     def int_field(i):
-        return F.when(field(i).rlike(r"^[+-]?\d+$"), field(i).try_cast("int"))
+        return F.when(field(i).rlike(r"^[+-]?\d+\z"), field(i).try_cast("int"))
 
     staged = staged.select(
         "_f", field(1).alias("query_time"), field(2).alias("user_id"),

@@ -15,9 +15,10 @@ from trailmetrics.functions.text import blank_to_null
 from trailmetrics.functions.timeparts import utc_day_from_ms
 from trailmetrics.functions.useragent import user_agent_columns
 from trailmetrics.operators.geo import attach_location, normalize_regions
-from trailmetrics.schemas import EVENT_STORE_COLUMNS
+from trailmetrics.schemas import EVENT_STORE, EVENT_STORE_COLUMNS
+from trailmetrics.session import fresh_work_path, path_exists
 from trailmetrics.sources.tables import spread
-from trailmetrics.sources.tracking import REASON_ACCEPTED, line_reasons, param, parse_lines
+from trailmetrics.sources.tracking import REASON_ACCEPTED, line_reasons, param, parse_lines, with_storage_reason
 
 DEDUPE_KEY = ["server_ms", "visitor_id", "member_id", "event"]
 
@@ -142,16 +143,52 @@ def write_event_store(events: DataFrame, path: str) -> None:
         .parquet(path))
 
 
-def run_tracking_etl(tracking_log: DataFrame, ip_ranges: DataFrame, store_path: str, quarantine_path: str) -> dict:
+def merge_event_rows(events: DataFrame) -> DataFrame:
+    """One row per event key, with the values that any of its copies has.
+
+    Place and browser fields are taken together from one copy, so they fit each other.
+    """
+    place = ["ip", "country", "province", "city"]
+    agent = ["browser", "browser_version", "os", "os_version"]
+    single = ["day", "platform", "session_id", "url", "referrer", "title"]
+    merged = events.groupBy("ts", "visitor_id", "member_id", "event").agg(
+        *[F.max(c).alias(c) for c in single], F.max(F.struct(*place)).alias("place"), F.max(F.struct(*agent)).alias("agent"),
+        F.max_by("params", F.to_json("params")).alias("params"),
+    )
+    return merged.select("*", "place.*", "agent.*").select(*EVENT_STORE_COLUMNS)
+
+
+def merge_into_store(events: DataFrame, path: str) -> None:
+    """Add events to the store; rows that the touched days already hold stay.
+
+    The merged days are written aside first, because a day is replaced as a whole.
+    """
+    spark = events.sparkSession
+    if not path_exists(spark, path):
+        write_event_store(events, path)
+        return
+    new, merged = (fresh_work_path(spark, name) for name in ("new-events", "merged-days"))
+    events.write.parquet(new)
+    added = spark.read.schema(events.schema).parquet(new)
+    days = [row["day"] for row in added.select("day").distinct().collect()]
+    stored = spark.read.schema(EVENT_STORE).parquet(path).where(F.col("day").isin(days)).select(*EVENT_STORE_COLUMNS)
+    merge_event_rows(stored.unionByName(added)).write.parquet(merged)
+    write_event_store(spark.read.schema(events.schema).parquet(merged), path)
+
+
+def run_tracking_etl(tracking_log: DataFrame, ip_ranges: DataFrame, store_path: str, quarantine_path: str,
+                     whole_log: bool = False) -> dict:
     """Parse, validate, deduplicate, enrich and store one batch of raw lines.
 
-    Returns the input, accepted and rejected line counts, gathered while the
-    store is written.  Rejected lines are quarantined in a second pass over the
-    raw input that decodes only the event code: cheaper than staging the
-    decoded parameter maps, and the raw files are a short lineage to recompute
-    from.
+    Late lines join the stored rows of their own day.  With ``whole_log`` the
+    batch is all there is, and its days replace the stored ones.  Returns the
+    input, accepted and rejected line counts, gathered while the store is
+    written.  Rejected lines are quarantined by day folder and reason in a second
+    pass over the raw input that decodes only the event code: cheaper than
+    staging the decoded parameter maps, and the raw files are a short lineage to
+    recompute from.
     """
-    parsed = parsed_lines(tracking_log)
+    parsed = with_storage_reason(parsed_lines(tracking_log))
     observation = Observation("tracking_etl")
     parsed = parsed.observe(
         observation,
@@ -159,11 +196,12 @@ def run_tracking_etl(tracking_log: DataFrame, ip_ranges: DataFrame, store_path:
         F.count_if(F.col("reason") == REASON_ACCEPTED).alias("accepted"),
         F.count_if(F.col("reason") != REASON_ACCEPTED).alias("rejected"),
     )
-    write_event_store(build_event_rows(accepted_lines(parsed), ip_ranges), store_path)
+    events = build_event_rows(accepted_lines(parsed), ip_ranges)
+    (write_event_store if whole_log else merge_into_store)(events, store_path)
     counts = dict(observation.get)
-    (rejected_lines(line_reasons(spread(tracking_log.select("log_date", "line"))))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("reason").parquet(quarantine_path))
+    rejected = rejected_lines(with_storage_reason(line_reasons(spread(tracking_log.select("log_date", "line")))))
+    (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("log_date", "reason").parquet(quarantine_path))
     return counts
 
 
@@ -181,9 +219,9 @@ def event_attributes(accepted: DataFrame) -> DataFrame:
     return accepted.select(
         "log_date", "server_ms", param("en").alias("event"), text("u_ud").alias("visitor_id"),
         text("oid").alias("order_id"), text("on").alias("order_name"),
-        F.when(amount_text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$"), amount_text.try_cast("decimal(18,2)")).alias("amount"),
+        F.when(amount_text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)\z"), amount_text.try_cast("decimal(18,2)")).alias("amount"),
         text("cut").alias("currency"), text("pt").alias("payment"),
         text("ca").alias("category"), text("ac").alias("action"),
-        F.when(duration_text.rlike(r"^[+-]?\d+$"), duration_text.try_cast("bigint")).alias("duration_ms"),
-        F.map_filter(F.col("params"), lambda k, v: k.startswith("kv_") & (F.length(F.trim(v)) > 0)).alias("props"),
+        F.when(duration_text.rlike(r"^[+-]?\d+\z"), duration_text.try_cast("bigint")).alias("duration_ms"),
+        F.map_filter(F.col("params"), lambda k, v: k.startswith("kv_")).alias("props"),
     )

@@ -93,7 +93,7 @@ def active_members(store: DataFrame, by_browser: bool = False) -> DataFrame:
     return _distinct_count(rows, "member_id", "active_members", by_browser)
 
 
-MEMBER_ID_PATTERN = r"^[0-9a-zA-Z]{1,32}$"
+MEMBER_ID_PATTERN = r"^[0-9a-zA-Z]{1,32}\z"
 
 
 def first_day_new_members(store: DataFrame, registry: DataFrame, by_browser: bool = False) -> DataFrame:
@@ -221,8 +221,9 @@ def view_depth(store: DataFrame, counted: str = "visitor_id") -> DataFrame:
 
 
 def page_views_by_browser(store: DataFrame) -> DataFrame:
-    """Page views with a URL (rows, not distinct ids) by day, platform and browser."""
-    rows = with_browser_keys(_page_views(store, "visitor_id"))
+    """Page views with a URL by day, platform and browser; views without a visitor id count too."""
+    views = store.where(F.col("platform").isNotNull() & (F.col("event") == PAGE_VIEW) & F.col("url").isNotNull())
+    rows = with_browser_keys(views)
     keys = ["day", "platform", "browser", "browser_version"]
     return rows.select(*keys).groupingSets(_browser_sets([]), *keys).agg(
         _label("platform").alias("_p"), _label("browser_version").alias("_v"), F.count(F.lit(1)).alias("page_views")

@@ -37,7 +37,7 @@ def sort_traffic_by_prefix(spark, tables_dir):
     routed = batch.sort_traffic_by_prefix(batch.traffic_totals(_traffic(spark, tables_dir)))
     path = fresh_work_path(spark, "traffic_routes")
     batch.write_routed(routed, path)
-    return spark.read.parquet(path).select("route", "position", "phone", "up_bytes", "down_bytes", "total_bytes")
+    return spark.read.schema(routed.schema).parquet(path).select("route", "position", "phone", "up_bytes", "down_bytes", "total_bytes")
 
 
 def word_count(spark, tables_dir, mode: str = "whitespace"):
@@ -66,7 +66,7 @@ def route_by_keyword(spark, tables_dir, keyword: str = "ERROR"):
     routed = batch.route_by_keyword(read_table(spark, tables_dir, "app_log"), keyword)
     path = fresh_work_path(spark, "routes")
     batch.write_routes(routed, path)
-    return spark.read.parquet(path).select("route", "line")
+    return spark.read.schema(routed.schema).parquet(path).select("route", "line")
 
 
 def clean_log_lines(spark, tables_dir, min_fields: int = 12):

@@ -58,7 +58,7 @@ def call_totals(spark, tables_dir):
     totals = calls.call_totals(calls.mirror_calls(calls.load_calls(_messages(spark, tables_dir))))
     path = fresh_work_path(spark, "call_totals")
     totals.write.mode("overwrite").partitionBy("grain").parquet(path)
-    return spark.read.parquet(path).select("phone", "grain", "period", "calls", "duration_s")
+    return spark.read.schema(totals.schema).parquet(path).select("phone", "grain", "period", "calls", "duration_s")
 
 
 def call_facts(spark, tables_dir):

@@ -29,7 +29,7 @@ def ensure_event_store(spark: SparkSession, tables_dir: str, rebuild: bool = Fal
     if rebuild or not path_exists(spark, marker):
         counts = run_tracking_etl(
             read_table(spark, tables_dir, "tracking_log"), read_table(spark, tables_dir, "ip_ranges"),
-            events, f"{root}/quarantine",
+            events, f"{root}/quarantine", whole_log=True,
         )
         spark.createDataFrame([(int(counts["input"]), int(counts["accepted"]), int(counts["rejected"]))],
                               "input long, accepted long, rejected long").coalesce(1).write.mode("overwrite").parquet(f"{root}/report")

@@ -32,7 +32,7 @@ def _published(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Store the rows as the days' KPI rows (replacing those days) and read them back."""
     path = fresh_work_path(spark, name)
     write_daily(df, path)
-    return spark.read.parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 # ---- ETL and per-line jobs -------------------------------------------------

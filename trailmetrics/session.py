@@ -9,7 +9,6 @@ must be a shared file system on a cluster, never a machine-local scratch path.
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -57,20 +56,23 @@ def fresh_work_path(spark: SparkSession, name: str) -> str:
 
 
 def inputs_fingerprint(paths: list[str]) -> str:
-    """Identify a set of input files by path, size and modification time.
+    """Identify a set of input files by path, size and modification time, on any file system.
 
     Derived tables (such as the event store) are keyed by this, so that a
     changed input builds a new table rather than reusing a stale one.
     """
+    spark = SparkSession.active()
     digest = hashlib.sha1()
     for path in sorted(paths):
-        local = path[len("file:"):] if path.startswith("file:") else path
         digest.update(path.encode())
-        if os.path.exists(local):
-            for root, _dirs, files in os.walk(local) if os.path.isdir(local) else [(os.path.dirname(local), [], [os.path.basename(local)])]:
-                for name in sorted(files):
-                    st = os.stat(os.path.join(root, name))
-                    digest.update(f"{name}:{st.st_size}:{st.st_mtime_ns}".encode())
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files = fs.listFiles(hpath, True) if fs.exists(hpath) else None
+        found = []
+        while files and files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+        digest.update("\n".join(sorted(found)).encode())
     return digest.hexdigest()[:16]
 
 

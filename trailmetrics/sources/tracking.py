@@ -22,6 +22,7 @@ REASON_MALFORMED = "malformed"
 REASON_BAD_TIME = "bad_time"
 REASON_BAD_EVENT = "bad_event"
 REASON_ACCEPTED = "accepted"
+REASON_UNUSABLE_TIME = "unusable_time"
 
 
 def request_pairs(request: Column) -> Column:
@@ -126,4 +127,14 @@ def line_reasons(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .when(event.isNull() | ~event.isin(EVENT_CODES), F.lit(REASON_BAD_EVENT))
         .otherwise(F.lit(REASON_ACCEPTED))
     )
-    return lines.withColumn("reason", reason)
+    return lines.withColumn("reason", reason).withColumn("server_ms", time_ms)
+
+
+#: Server times that have a date: the years 1 to 9999.
+STORABLE_MS = (-62_135_596_800_000, 253_402_300_799_999)
+
+
+def with_storage_reason(lines: DataFrame) -> DataFrame:
+    """Mark accepted lines whose server time has no calendar date, which no day of the store can hold."""
+    unusable = (F.col("reason") == REASON_ACCEPTED) & ~F.col("server_ms").between(*STORABLE_MS)
+    return lines.withColumn("reason", F.when(unusable, F.lit(REASON_UNUSABLE_TIME)).otherwise(F.col("reason")))
