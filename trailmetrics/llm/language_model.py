@@ -24,7 +24,7 @@ from trailmetrics.session import fresh_work_path
 
 #: The token that ends every text; it is also what the first word of a text follows.
 END = np.uint64(0x5851F42D4C957F2D)
-PART_TOKENS = 3_000_000
+PART_TOKENS = 1_500_000
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -259,7 +259,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in text_chunks(batch.column("text"), 1 << 22):
+            for chunk in text_chunks(batch.column("text"), 1 << 21):
                 n = len(chunk.offsets) - 1
                 if model:
                     scores = model.score(chunk)
