@@ -8,7 +8,7 @@ and go to a quarantine table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trailmetrics.functions.text import blank_to_null
@@ -205,21 +205,25 @@ def run_tracking_etl(tracking_log: DataFrame, ip_ranges: DataFrame, store_path:
     return counts
 
 
+def order_amount() -> Column:
+    """The order amount of a beacon as a decimal number; NULL when blank or not a number (``12,50`` is not one)."""
+    text = F.trim(blank_to_null(param("cua")))
+    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)\z"), text.try_cast("decimal(18,2)"))
+
+
 def event_attributes(accepted: DataFrame) -> DataFrame:
     """Order fields, custom-event fields and ``kv_`` properties of order and custom events.
 
-    ``amount`` is read as a decimal number (``12,50`` is not one) and
-    ``duration_ms`` as an integer; blank values are NULL.
+    ``duration_ms`` is read as an integer; blank values are NULL.
     """
     def text(key):
         return blank_to_null(param(key))
 
-    amount_text = F.trim(text("cua"))
     duration_text = F.trim(text("du"))
     return accepted.select(
         "log_date", "server_ms", param("en").alias("event"), text("u_ud").alias("visitor_id"),
         text("oid").alias("order_id"), text("on").alias("order_name"),
-        F.when(amount_text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)\z"), amount_text.try_cast("decimal(18,2)")).alias("amount"),
+        order_amount().alias("amount"),
         text("cut").alias("currency"), text("pt").alias("payment"),
         text("ca").alias("category"), text("ac").alias("action"),
         F.when(duration_text.rlike(r"^[+-]?\d+\z"), duration_text.try_cast("bigint")).alias("duration_ms"),

@@ -77,29 +77,42 @@ STATS_METRICS = [
 ]
 
 
-def empty_stats(spark) -> DataFrame:
-    schema = "day date, platform string, " + ", ".join(f"{m} bigint" for m in STATS_METRICS) + ", created date"
-    return spark.createDataFrame([], schema)
+BROWSER_STATS_KEYS = ["day", "platform", "browser", "browser_version"]
+BROWSER_STATS_METRICS = [
+    "new_users", "active_users", "active_members", "new_members", "sessions", "session_length_s", "page_views",
+    "total_users", "total_members",
+]
+
+
+def empty_stats(spark, keys: list[str] = STATS_KEYS, metrics: list[str] = STATS_METRICS) -> DataFrame:
+    columns = [f"{k} {'date' if k == 'day' else 'string'}" for k in keys] + [f"{m} bigint" for m in metrics]
+    return spark.createDataFrame([], ", ".join([*columns, "created date"]))
 
 
 def upsert_stats(target: DataFrame, update: DataFrame, run_date: dt.date | None = None) -> DataFrame:
-    """Insert missing keys; on a match set only the metrics ``update`` supplies.
+    """Apply one job's update to the stats table by platform."""
+    return apply_updates(target, [update], run_date)
+
+
+def apply_updates(target: DataFrame, updates: list[DataFrame], run_date: dt.date | None = None,
+                  keys: list[str] = STATS_KEYS, metrics: list[str] = STATS_METRICS) -> DataFrame:
+    """Insert missing keys; on a match set only the metrics that an update supplies.
 
     Other metrics and ``created`` keep their values, so several jobs can fill one
-    wide row in any order, and applying an update twice changes nothing.
+    wide row in any order, and applying an update twice changes nothing.  All
+    updates are applied in one aggregation; if two supply a metric, the later wins.
     """
-    run_date = run_date or dt.date.today()
-    supplied = [m for m in STATS_METRICS if m in update.columns]
-    upd = update.select(*STATS_KEYS, *[F.col(m).alias(f"_u_{m}") for m in supplied], F.lit(True).alias("_u_hit"))
-    merged = target.join(upd, STATS_KEYS, "full_outer")
-    cols = []
-    for m in STATS_METRICS:
-        if m in supplied:
-            cols.append(F.when(F.col("_u_hit"), F.col(f"_u_{m}")).otherwise(F.col(m)).cast("bigint").alias(m))
-        else:
-            cols.append(F.col(m))
-    created = F.coalesce(F.col("created"), F.lit(run_date).cast("date")).alias("created")
-    return merged.select(*STATS_KEYS, *cols, created)
+    def versioned(table: DataFrame, number: int) -> DataFrame:
+        return table.select(*keys, *[
+            F.struct(F.lit(number).alias("version"), F.col(m).cast("bigint").alias("value")).alias(m)
+            for m in metrics if m in table.columns
+        ], *[c for c in ("created",) if c in table.columns])
+
+    tables = [versioned(table, number) for number, table in enumerate([target, *updates])]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    merged = rows.groupBy(*keys).agg(*[F.max(m).alias(m) for m in metrics], F.min("created").alias("created"))
+    created = F.coalesce(F.col("created"), F.lit(run_date or dt.date.today()).cast("date")).alias("created")
+    return merged.select(*keys, *[F.col(m)["value"].alias(m) for m in metrics], created)
 
 
 STORE_SCAN_COLUMNS = ["day", "ts", "event", "platform", "visitor_id", "session_id", "url"]

@@ -10,12 +10,11 @@ blank platform or a blank counted id are dropped first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmetrics.functions.text import strip_ws
 from trailmetrics.functions.timeparts import MS_PER_DAY, utc_hour_from_ms
-from trailmetrics.operators.ordering import with_neighbour
 from trailmetrics.operators.referrers import ALL_SOURCES, INTERNAL_SOURCE, classify_referrers
 
 ALL = "all"
@@ -281,28 +280,51 @@ def inbound_stats(store: DataFrame, rules: DataFrame) -> DataFrame:
     ).select("day", F.col("_p").alias("platform"), F.col("_s").cast("bigint").alias("source_id"), "visitors", "sessions")
 
 
+VIEW_BUCKET_MS = 60_000
+
+
 def inbound_bounces(store: DataFrame, rules: DataFrame) -> DataFrame:
     """Bounces per external source by day and platform, from the order of views in a session.
 
     An external view bounces unless the next view of its session is internal.
     Source 1 counts sessions whose last view is external and is always present.
+
+    Views are ordered inside one-minute buckets of a session.  A bucket keeps its
+    bounces per source and its first and last source; only the last view of a
+    bucket has to look at the next bucket.
     """
-    rows = _inbound_rows(store, rules, False)
-    rows = rows.select(
+    group = ["day", "platform", "session_id"]
+    rows = _inbound_rows(store, rules, False).select(
         "day", F.explode(F.array(F.col("platform"), F.lit(ALL))).alias("platform"), "session_id",
         F.unix_millis("ts").alias("ms"), "source_id", "url",
-    )
-    ordered = with_neighbour(rows, ["day", "platform", "session_id"], "ms", ["source_id"], "next",
-                             tiebreak=["source_id", "url"])
+    ).withColumn("bucket", F.floor(F.col("ms") / VIEW_BUCKET_MS))
+    in_bucket = Window.partitionBy(*group, "bucket").orderBy("ms", "source_id", "url")
+    views = rows.withColumns({"next": F.lead("source_id").over(in_bucket), "place": F.row_number().over(in_bucket)})
     external = F.col("source_id") != INTERNAL_SOURCE
-    bounced = external & (F.col("next_source_id").isNull() | (F.col("next_source_id") != INTERNAL_SOURCE))
-    per_source = ordered.where(external).groupBy("day", "platform", "source_id").agg(
-        F.count_if(bounced).alias("bounces")
+    per_source = views.groupBy(*group, "bucket", "source_id").agg(
+        F.count_if(external & (F.col("next") != INTERNAL_SOURCE)).alias("bounces"),
+        F.min("place").alias("first_place"), F.max("place").alias("last_place"),
+    )
+    buckets = per_source.groupBy(*group, "bucket").agg(
+        F.collect_list(F.struct("source_id", "bounces")).alias("inner"),
+        F.min_by("source_id", "first_place").alias("first_source"),
+        F.max_by("source_id", "last_place").alias("last_source"),
+    )
+    following = F.lead("first_source").over(Window.partitionBy(*group).orderBy("bucket"))
+    buckets = buckets.withColumn("following", following)
+    leaves = F.col("last_source") != INTERNAL_SOURCE
+
+    def count(source, condition):
+        return F.array(F.struct(source.cast("bigint").alias("source_id"), condition.cast("bigint").alias("bounces")))
+
+    counts = F.concat(
+        "inner",
+        count(F.col("last_source"), leaves & F.coalesce(F.col("following") != INTERNAL_SOURCE, F.lit(True))),
+        count(F.lit(ALL_SOURCES), leaves & F.col("following").isNull()),
+    )
+    return buckets.select("day", "platform", F.inline(counts)).where(external).groupBy("day", "platform", "source_id").agg(
+        F.sum("bounces").alias("bounces")
     )
-    all_sources = ordered.groupBy("day", "platform").agg(
-        F.count_if(external & F.col("next_source_id").isNull()).alias("bounces")
-    ).withColumn("source_id", F.lit(ALL_SOURCES).cast("bigint"))
-    return per_source.unionByName(all_sources).select("day", "platform", "source_id", "bounces")
 
 
 def approx_active_users(store: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trailmetrics.functions.text import blank_to_null
-from trailmetrics.operators import geo, tracking, warehouse, web_calendar, web_kpis
+from trailmetrics.operators import geo, tracking, warehouse, web_calendar, web_journeys, web_kpis
 from trailmetrics.operators.referrers import classify_referrers as classify
 from trailmetrics.plans.event_store import (ensure_event_store, event_store, last_store_day, open_event_store,
                                             store_root)
 from trailmetrics.session import fresh_work_path
-from trailmetrics.sources.sinks import read_snapshot, write_daily, write_snapshot
+from trailmetrics.sources.sinks import current_snapshot, read_snapshot, write_daily, write_snapshot
 from trailmetrics.sources.tables import read_table, spread
 from trailmetrics.sources.tracking import (REASON_ACCEPTED, REASON_BAD_EVENT, REASON_BAD_TIME, REASON_MALFORMED,
                                            line_reasons, param)
@@ -240,10 +239,7 @@ def assign_dimension_keys(spark, tables_dir, existing: DataFrame | None = None):
     return read_snapshot(spark, base).select("dimension", "natural_key", "id")
 
 
-def kpi_updates(spark, tables_dir) -> list[DataFrame]:
-    """The daily KPI results that feed the wide stats table."""
-    store = event_store(spark, tables_dir)
-    registry = _registry(spark, tables_dir)
+def _platform_updates(store: DataFrame, registry: DataFrame) -> list[DataFrame]:
     last = last_store_day(store)
     nu = web_kpis.new_users(store)
     nm = web_kpis.new_members(store, registry)
@@ -258,14 +254,63 @@ def kpi_updates(spark, tables_dir) -> list[DataFrame]:
     ]
 
 
+def kpi_updates(spark, tables_dir) -> list[DataFrame]:
+    """The daily KPI results that feed the wide stats table."""
+    return _platform_updates(event_store(spark, tables_dir), _registry(spark, tables_dir))
+
+
 def upsert_kpi_stats(spark, tables_dir):
     """Wide daily stats table after applying every KPI job's update; written as a new snapshot."""
-    stats = reduce(warehouse.upsert_stats, kpi_updates(spark, tables_dir), warehouse.empty_stats(spark))
+    stats = warehouse.apply_updates(warehouse.empty_stats(spark), kpi_updates(spark, tables_dir))
     base = fresh_work_path(spark, "stats")
     write_snapshot(stats, base)
     return read_snapshot(spark, base).select(*warehouse.STATS_KEYS, *warehouse.STATS_METRICS, "created")
 
 
+def running_totals_by_browser(spark, tables_dir):
+    """New users and members per platform and browser with totals carried over days without new ones."""
+    last = last_store_day(event_store(spark, tables_dir))
+    return web_calendar.running_totals_by_browser(new_users_by_browser(spark, tables_dir),
+                                                  new_members_by_browser(spark, tables_dir), last)
+
+
+def upsert_browser_stats(spark, tables_dir):
+    """Wide daily stats table by platform and browser; a rerun updates the rows of the last published version.
+
+    The two daily counts of new users and members come from their own jobs, so days
+    that only carry a total on have none.
+    """
+    keys, metrics = warehouse.BROWSER_STATS_KEYS, warehouse.BROWSER_STATS_METRICS
+    jobs = (new_users_by_browser, active_users_by_browser, active_members_by_browser, new_members_by_browser,
+            sessions_by_browser, page_views_by_browser)
+    totals = running_totals_by_browser(spark, tables_dir).select(*keys, "total_users", "total_members")
+    base = f"{store_root(spark, tables_dir)}/browser_stats"
+    stored = read_snapshot(spark, base) if current_snapshot(spark, base) else warehouse.empty_stats(spark, keys, metrics)
+    updates = [*[job(spark, tables_dir) for job in jobs], totals]
+    version = write_snapshot(warehouse.apply_updates(stored, updates, keys=keys, metrics=metrics), base)
+    return spark.read.parquet(version).select(*keys, *metrics, "created")
+
+
+# ---- journeys over several events ------------------------------------------
+
+
+def page_transitions(spark, tables_dir, n: int = 10):
+    return web_journeys.page_transitions(event_store(spark, tables_dir), n)
+
+
+def session_source_conversion(spark, tables_dir):
+    return web_journeys.session_source_conversion(event_store(spark, tables_dir),
+                                                  read_table(spark, tables_dir, "referrer_rules"))
+
+
+def visitor_retention(spark, tables_dir):
+    return web_journeys.visitor_retention(event_store(spark, tables_dir))
+
+
+def daily_order_revenue(spark, tables_dir):
+    return web_journeys.daily_order_revenue(event_store(spark, tables_dir))
+
+
 def approx_daily_active_users(spark, tables_dir, rsd: float = 0.01, exact_below: int = 1000):
     """Estimated distinct daily visitors by platform and all, exact for small groups.
 
@@ -296,16 +341,8 @@ def web_kpi_daily_refresh(spark, tables_dir, day=None):
     tracking.run_tracking_etl(raw.where(F.col("log_date") < day_lit), ip_ranges, store_path, f"{base}/quarantine")
     tracking_ingest_batch(ip_ranges, store_path, f"{base}/quarantine-day")(raw.where(F.col("log_date") == day_lit), 0)
     store = open_event_store(spark, store_path)
-    registry = _registry(spark, tables_dir)
-    last = last_store_day(store)
-    nu = web_kpis.new_users(store)
-    nm = web_kpis.new_members(store, registry)
-    updates = [
-        nu, web_kpis.active_users(store), web_kpis.active_members(store), nm, web_kpis.session_stats(store),
-        web_calendar.running_totals(nu, "new_users", "total_users", last).select("day", "platform", "total_users"),
-        web_calendar.running_totals(nm, "new_members", "total_members", last).select("day", "platform", "total_members"),
-    ]
-    stats = reduce(warehouse.upsert_stats, updates, warehouse.empty_stats(spark))
+    updates = _platform_updates(store, _registry(spark, tables_dir))
+    stats = warehouse.apply_updates(warehouse.empty_stats(spark), updates)
     write_snapshot(stats, f"{base}/stats")
     return read_snapshot(spark, f"{base}/stats").select(*warehouse.STATS_KEYS, *warehouse.STATS_METRICS, "created")
 
