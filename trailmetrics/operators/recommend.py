@@ -9,6 +9,8 @@ threshold.  Work is even across tasks and nothing is held for all items at once.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -23,6 +25,8 @@ ALS_ITERATIONS = 10
 ALS_REG = 0.01
 ALS_SEED = 42
 INT_MAX = 2**31 - 1
+ITEMS_PER_BLOCK = 2000
+TERMS_PER_SLICE = 1024
 
 
 def _dot(a: Column, b: Column) -> Column:
@@ -91,50 +95,61 @@ def _block_pair_keys(blocks: int) -> Column:
     )
 
 
+def _dense_products(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
+    return np.vstack(left["unit"].to_numpy()) @ np.vstack(right["unit"].to_numpy()).T
+
+
+def _sparse_products(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
+    """Dot products of (terms, unit) rows, summed over slices of their common vocabulary so memory stays bounded."""
+    sides = [(side["terms"].map(len).to_numpy(), np.concatenate(side["terms"].to_numpy()),
+              np.concatenate(side["unit"].to_numpy())) for side in (left, right)]
+    codes, vocabulary = pd.factorize(np.concatenate([terms for _, terms, _ in sides]))
+    entries = []
+    for (lengths, _, weights), code in zip(sides, np.split(codes, [len(sides[0][1])])):
+        order = np.argsort(code, kind="stable")
+        entries.append((len(lengths), np.repeat(np.arange(len(lengths)), lengths)[order], code[order], weights[order]))
+    sims = np.zeros((len(left), len(right)))
+    for low in range(0, len(vocabulary), TERMS_PER_SLICE):
+        slices = []
+        for rows, row, code, weight in entries:
+            start, end = np.searchsorted(code, [low, low + TERMS_PER_SLICE])
+            dense = np.zeros((rows, TERMS_PER_SLICE))
+            dense[row[start:end], code[start:end] - low] = weight[start:end]
+            slices.append(dense)
+        sims += slices[0] @ slices[1].T
+    return sims
+
+
 def cosine_pairs(vectors: DataFrame, id_col: str = "id", vec_col: str = "vec", min_sim: float = 0.4,
-                 blocks: int | None = None, unit: DataFrame | None = None) -> DataFrame:
+                 blocks: int | None = None) -> DataFrame:
     """Ordered pairs (product_id, other_id, sim) of distinct items with cosine strictly above ``min_sim``.
 
     Zero vectors are left out.  Every item is replicated to the ``blocks`` block
-    pairs it belongs to; each block pair is one group computed with NumPy.
-    ``unit`` may supply already normalised (id, unit) rows.
+    pairs it belongs to; each block pair is one group computed with NumPy.  By
+    default there are as many blocks as keep each near ``ITEMS_PER_BLOCK`` items.
     """
-    unit = unit if unit is not None else _unit_vectors(vectors, id_col, vec_col)
-    if blocks is None:
-        blocks = max(1, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")) // 2)
+    return _block_cosines(_unit_vectors(vectors, id_col, vec_col), _dense_products, min_sim, blocks)
+
+
+def _block_cosines(unit: DataFrame, products: Callable[[pd.DataFrame, pd.DataFrame], np.ndarray], min_sim: float,
+                   blocks: int | None = None) -> DataFrame:
+    blocks = blocks or max(1, math.ceil(unit.count() / ITEMS_PER_BLOCK))
     staged = unit.withColumn("_block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    replicated = staged.select("id", "unit", "_block", F.inline(_block_pair_keys(blocks)))
+    replicated = staged.select(*unit.columns, "_block", F.inline(_block_pair_keys(blocks)))
 
     def compute(pdf: pd.DataFrame) -> pd.DataFrame:
-        lo, hi = int(pdf["lo"].iloc[0]), int(pdf["hi"].iloc[0])
-        left = pdf[pdf["_block"] == lo]
-        right = left if lo == hi else pdf[pdf["_block"] == hi]
-        empty = pd.DataFrame({"product_id": pd.Series([], dtype="int64"), "other_id": pd.Series([], dtype="int64"),
-                              "sim": pd.Series([], dtype="float64")})
+        lo, hi = pdf["lo"].iloc[0], pdf["hi"].iloc[0]
+        left, right = pdf[pdf["_block"] == lo], pdf[pdf["_block"] == hi]
         if left.empty or right.empty:
-            return empty
-        a = np.vstack(left["unit"].to_numpy()).astype(np.float64)
-        b = np.vstack(right["unit"].to_numpy()).astype(np.float64)
-        ids_a = left["id"].to_numpy(dtype=np.int64)
-        ids_b = right["id"].to_numpy(dtype=np.int64)
-        out = []
-        step = 2048
-        for start in range(0, len(a), step):
-            sims = a[start:start + step] @ b.T
-            ia, ib = np.nonzero(sims > min_sim)
-            pa, pb = ids_a[start + ia], ids_b[ib]
-            vals = sims[ia, ib]
-            keep = pa != pb
-            pa, pb, vals = pa[keep], pb[keep], vals[keep]
-            if lo == hi:
-                out.append(pd.DataFrame({"product_id": pa, "other_id": pb, "sim": vals}))
-            else:
-                out.append(pd.DataFrame({"product_id": np.concatenate([pa, pb]), "other_id": np.concatenate([pb, pa]),
-                                         "sim": np.concatenate([vals, vals])}))
-        return pd.concat(out, ignore_index=True) if out else empty
+            return pd.DataFrame({"product_id": [], "other_id": [], "sim": []})
+        sims = products(left, right)
+        a, b = np.nonzero(sims > min_sim)
+        found = pd.DataFrame({"product_id": left["id"].to_numpy()[a], "other_id": right["id"].to_numpy()[b], "sim": sims[a, b]})
+        if lo == hi:
+            return found[found["product_id"] != found["other_id"]]
+        return pd.concat([found, found.rename(columns={"product_id": "other_id", "other_id": "product_id"})])
 
-    schema = "product_id long, other_id long, sim double"
-    return replicated.groupBy("lo", "hi").applyInPandas(compute, schema)
+    return replicated.groupBy("lo", "hi").applyInPandas(compute, "product_id long, other_id long, sim double")
 
 
 def neighbours_of(products: DataFrame, unit: DataFrame, min_sim: float = 0.4, blocks: int | None = None) -> DataFrame:
@@ -258,36 +273,15 @@ def sparse_cosine_pairs(weights: DataFrame, id_col: str, min_sim: float | None =
     return sims
 
 
-MAX_DENSE_TERMS = 4096
-
-
-def dense_unit_vectors(weights: DataFrame, id_col: str, max_terms: int = MAX_DENSE_TERMS) -> DataFrame | None:
-    """(id, unit) dense unit vectors over the term vocabulary, or None when it exceeds ``max_terms``.
-
-    Tag vocabularies are small; then a dense blocked product is far cheaper than
-    a postings self-join, where a tag held by many items pairs all of them.
-    """
-    vocab = weights.select("term").distinct()
-    size = vocab.limit(max_terms + 1).count()
-    if size > max_terms:
-        return None
-    # The vocabulary is bounded by the check above, so numbering it in one window is cheap.
-    indexed = F.broadcast(vocab.withColumn("idx", (F.row_number().over(Window.orderBy("term")) - 1).cast("int")))
-    entries = weights.join(indexed, "term").groupBy(F.col(id_col).alias("id")).agg(
-        F.map_from_entries(F.collect_list(F.struct("idx", F.col("weight").cast("double")))).alias("_m")
-    )
-    dense = entries.select("id", F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
-                                             lambda i: F.coalesce(F.element_at("_m", i), F.lit(0.0))).alias("vec"))
-    return _unit_vectors(dense, "id", "vec")
-
-
 def content_item_similarity(tfidf: DataFrame, min_sim: float = 0.4) -> DataFrame:
-    """Cosine pairs over tag TF-IDF vectors: dense blocks for a small vocabulary, postings join otherwise."""
-    unit = dense_unit_vectors(tfidf, "product_id")
-    if unit is not None:
-        return cosine_pairs(tfidf, min_sim=min_sim, unit=unit)
-    pairs = sparse_cosine_pairs(tfidf, "product_id", min_sim)
-    return pairs.select(F.col("left").alias("product_id"), F.col("right").alias("other_id"), "sim")
+    """Cosine pairs over tag TF-IDF vectors, which travel as lists of (term, weight)."""
+    entries = tfidf.where(F.col("weight") != 0).groupBy(F.col("product_id").alias("id")).agg(
+        F.collect_list(F.struct("term", F.col("weight").cast("double").alias("weight"))).alias("entries"),
+        F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"),
+    )
+    unit = entries.select("id", F.col("entries.term").alias("terms"),
+                          F.transform("entries", lambda e: e["weight"] / F.col("norm")).alias("unit"))
+    return _block_cosines(unit, _sparse_products, min_sim)
 
 
 def publish_lists(ranked: DataFrame, owner: str, item: str, score: str) -> DataFrame:

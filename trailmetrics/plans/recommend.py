@@ -57,7 +57,10 @@ def tag_tfidf(spark, tables_dir):
 
 
 def content_item_similarity(spark, tables_dir, min_sim: float = 0.4):
-    sims = recommend.content_item_similarity(recommend.tag_tfidf(products(spark, tables_dir)), min_sim)
+    """Item pairs with similar tags, published as one list per product as well."""
+    pairs = fresh_work_path(spark, "content_pairs")
+    recommend.content_item_similarity(recommend.tag_tfidf(products(spark, tables_dir)), min_sim).write.parquet(pairs)
+    sims = spark.read.schema("product_id long, other_id long, sim double").parquet(pairs)
     w = Window.partitionBy("product_id").orderBy(F.desc("sim"), F.asc("other_id"))
     ranked = sims.withColumn("rank", F.row_number().over(w))
     base = fresh_work_path(spark, "content_lists")
