@@ -79,6 +79,31 @@ def test_base_score_and_gain_on_held_out_texts(spark, odd_docs, no_docs):
     assert language_model.score_texts(no_docs, F.lit(False)).count() == 0
 
 
+def test_score_equals_the_formula(spark):
+    rows = [(i, varied(i, 40)) for i in range(40)]
+    got = {r.doc_id: r.score for r in language_model.score_texts(table(spark, rows), F.col("doc_id") % 5 == 2).collect()}
+    texts = {i: [None, *text.lower().split(), None] for i, text in rows}
+    pairs = Counter(p for i, ts in texts.items() if i % 5 != 2 for p in zip(ts, ts[1:]))
+    assert min(pairs.values()) == 1
+    n = Counter(pairs.values())
+    y = n[1] / (n[1] + 2 * n[2])
+    discount = [0, *(min(max(k - (k + 1) * y * n[k + 1] / max(1, n[k]), 0.1 * k), 0.9 * k) for k in (1, 2, 3))]
+    before, total, left_over = Counter(w for _, w in pairs), Counter(), Counter()
+    for (first, _), count in pairs.items():
+        total[first] += count
+        left_over[first] += discount[min(count, 3)]
+    kinds = Counter(before.values())
+    rest = min(max(kinds[1] / (kinds[1] + 2 * kinds[2]), 0.1), 0.9)
+
+    def chance(first: str | None, word: str | None) -> float:
+        lower = (max(before[word] - rest, 0) + rest * len(before) / (len(before) + 1)) / len(pairs)
+        count = pairs[first, word]
+        return (count - discount[min(count, 3)] + left_over[first] * lower) / total[first] if total[first] else lower
+
+    for i, ts in texts.items():
+        assert got[i] == pytest.approx(sum(math.log10(chance(*p)) for p in zip(ts, ts[1:])))
+
+
 def test_site_template_is_removed(spark):
     def page(i: int) -> str:
         return (f"<html><body class='has-sidebar'><nav><ul><li>Menu</ul></nav><div><p>Call our hotline today.</p></div><div><h1>T{i} &amp; more</h1>"

@@ -2,8 +2,7 @@
 
 Spark counts words and word pairs over the training texts. The counts are stored as arrays sorted by hash, one
 file for each range of hashes, in the shared work folder. Workers map these files into memory to score texts,
-so a model may be larger than a worker's memory. Pairs seen once shape the discounts and the weight of the
-lower order but are not stored; their share goes to the lower order.
+so a model may be larger than a worker's memory.
 """
 
 from __future__ import annotations
@@ -55,7 +54,7 @@ class HashArrays:
     def write(self, part: int, keys: np.ndarray, values: np.ndarray) -> None:
         """Write a part; files appear whole, so a repeated task replaces them by the same."""
         os.makedirs(self.folder, exist_ok=True)
-        for kind, array in (("values", values), ("keys", keys)):
+        for kind, array in (("values", values.astype(np.min_scalar_type(values.max(initial=0)))), ("keys", keys)):
             unfinished = f"{self.folder}/{uuid.uuid4().hex}.npy"
             np.save(unfinished, array)
             os.replace(unfinished, f"{self.folder}/{self.name}-{part}-{kind}.npy")
@@ -138,7 +137,7 @@ class Model(NamedTuple):
         first = np.concatenate([known[np.searchsorted(distinct, END)][None] if len(distinct) else known, known[place[:-1]]])
         count, seen_before = known[place, 0], known[place, 4]
         total, once, twice, more = first[:, :4].T
-        held, paired = np.zeros(len(sequence), np.int64), np.flatnonzero((total > 1) & (count > 1))
+        held, paired = np.zeros(len(sequence), np.int64), np.flatnonzero((total > 0) & (count > 0))
         before, word = followed(sequence)[paired], sequence[paired]
         keys, at, back = np.unique(pair_keys(before, word), return_index=True, return_inverse=True)
         parts = layout.pair_part(before[at], word[at], total[paired][at])
@@ -147,9 +146,9 @@ class Model(NamedTuple):
         found[order] = layout.words("pairs").find(parts[order], keys[order], 1)[:, 0]
         held[paired] = found[back]
         lower = (np.maximum(seen_before - self.word_discount, 0) + self.word_discount * self.words / (self.words + 1)) / max(1, self.pairs)
-        _, two, three = self.discounts
-        higher = np.maximum(held - np.where(held > 2, three, np.where(held == 2, two, 0)), 0)
-        left_over = once + two * twice + three * more
+        one, two, three = self.discounts
+        higher = held - np.array([0, one, two, three])[np.minimum(held, 3)]
+        left_over = one * once + two * twice + three * more
         known_before = total > 0
         chance = np.where(known_before, (higher + left_over * lower) / np.maximum(total, 1), lower)
         base = np.log10((count + 1) / (layout.tokens + self.words + 1))
@@ -194,12 +193,12 @@ def train(docs: DataFrame, text_col: str = "text") -> Model | None:
             yield _blocks([(part, np.concatenate([b, w]), c) for part, (b, w, c) in _by_part(parts[order], before[order], word[order], counts[order])])
 
     def store_pairs(table: pa.Table) -> pa.Table:
-        """Store repeated pairs; return for each word its pairs seen once, twice and more as first word, and its pairs as second."""
+        """Store the pairs; return for each word its pairs seen once, twice and more as first word, and its pairs as second."""
         blocks = [np.frombuffer(x.as_buffer(), np.uint64).reshape(2, -1) for x in table.column("keys")]
         before, word = np.concatenate(blocks, axis=1)
         keys, at, group = np.unique(pair_keys(before, word), return_index=True, return_inverse=True)
         counts = np.bincount(group, _joined(table.column("data"), np.int32), len(keys)).astype(np.int64)
-        layout.words("pairs").write(table.column("part")[0].as_py(), keys[counts > 1], counts[counts > 1][:, None])
+        layout.words("pairs").write(table.column("part")[0].as_py(), keys, counts[:, None])
         as_first = np.column_stack([counts == 1, counts == 2, counts > 2, np.zeros(len(keys), bool)]).astype(np.int64)
         as_second = np.zeros((len(keys), 4), np.int64)
         as_second[:, 3] = 1
