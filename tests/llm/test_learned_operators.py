@@ -49,6 +49,24 @@ def test_learned_spans_and_redaction(spark, odd_docs, no_docs):
     assert personal_data.personal_data_report(no_docs).count() == personal_data.redact_documents(no_docs).count() == 0
 
 
+# These credentials are made up.
+@pytest.mark.parametrize("before, secret, after", [
+    ("token=", "aB3/" * 100 + "==", " end"), ("see ", "AbCdEfGh" * 8 + "7" + "xYzW" * 60, ", end"), ("1 and " + "word " * 29, "kEyPart-" * 6 + "9", ""),
+    ("password=", "correct-horse", " end"), ("?password=", "Tr0ub&dor!3", "&user=me"), ("secret: '", "onlyletters", "'"),
+])
+def test_credentials_are_proposed_whole(before, secret, after):
+    text = before + secret + after
+    span = ("secret", len(before), len(before) + len(secret))
+    assert span in personal_data.proposals(text)
+    if "=" in before or "'" in before:
+        assert personal_data.redact(text, sum(personal_data.find_spans(text, None), [])) == f"{before}[SECRET]{after}"
+
+
+def test_a_key_around_a_card_number_is_replaced_whole():
+    text = "token=" + "ab" * 20 + "4111111111111111" + "cd" * 20
+    assert personal_data.redact(text, sum(personal_data.find_spans(text, None), [])) == "token=[SECRET]"
+
+
 def test_language_on_held_out_texts(spark, odd_docs, no_docs):
     sounds = {"xa": ["ta", "ko", "mi"], "yb": ["schu", "bre", "gel"], "zc": ["éli", "ou", "van"]}
     rows = [(i, " ".join("".join(sounds[lang][(i + k + j * k) % 3] for j in range(2 + k % 3)) for k in range(12)), lang)

@@ -1,7 +1,8 @@
 """Personal data and credentials in text.
 
 Four kinds have a fixed format and are always reported: e-mail and IP addresses, card and phone numbers.
-For the rest, high-recall generators propose overlapping spans around digits. Boosted trees score each
+For the rest, high-recall generators propose overlapping spans: numbers, long runs of key characters with a
+digit, and whatever is assigned to a name such as ``password``. Boosted trees score each
 proposal by its format and context, and a threshold calibrated on labelled proposals selects what to report.
 """
 
@@ -81,28 +82,21 @@ def fixed_spans(text: str) -> list[Span]:
 
 _GENERATORS = (
     ("number", re.compile(r"(?<![0-9A-Za-z])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,18}(?![0-9A-Za-z])")),
-    ("secret", re.compile(r"(?<![0-9A-Za-z+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])[0-9A-Za-z+/_-]{12,128}(?![0-9A-Za-z+/_-])")),
+    ("secret", re.compile(r"(?<![0-9A-Za-z+/_-])(?=[A-Za-z+/_-]*+[0-9])[0-9A-Za-z+/_-]{12,}+(?:={1,2}(?![0-9A-Za-z+/_=-]))?")),
 )
-_DIGIT = re.compile("[0-9]")
-_WINDOW = 160
 _CONTEXT = re.compile(r"(?i)(?P<secret>passw|token|secret|api|key|auth|akia)|(?P<number>phone|tel|call|mobile|fax|card|account|iban|ssn)")
 _KNOWN_SECRET = re.compile(r"AKIA[0-9A-Z]{16}|(?:gh[pousr]_|sk[-_]|xox[bp]-)[0-9A-Za-z_-]{16,}")
-_ASSIGNED = re.compile(r"(?i)(?:password|passwd|token|secret|api_?key|auth)\s{0,3}[=:]\s{0,3}[\"']?\Z")
+_ASSIGNMENT = r"(?i)(?:password|passwd|token|secret|api_?key|auth)\s{0,3}[=:]\s{0,3}[\"']?"
+_ASSIGNED = re.compile(_ASSIGNMENT + r"\Z")
+#: Up to a space, quote, separator or the next parameter of a URL, without closing punctuation.
+_ASSIGNED_VALUE = re.compile(_ASSIGNMENT + r"((?:(?!&\w{1,40}=)[^\s\"'<>,;]){3,}[0-9A-Za-z+/_=-])")
 FEATURES = 12
 
 
 def proposals(text: str) -> list[Span]:
-    """Overlapping spans around digits that may be personal numbers or credentials."""
-    found: dict[Span, None] = {}
-    digit = _DIGIT.search(text)
-    while digit:
-        lo, hi = max(0, digit.start() - _WINDOW), digit.start() + _WINDOW
-        for kind, pattern in _GENERATORS:
-            for match in pattern.finditer(text, lo, hi):
-                if match.end() > digit.start():
-                    found[Span(kind, *match.span())] = None
-        digit = _DIGIT.search(text, max([digit.end(), *(s.end for s in list(found)[-2:])]))
-    return list(found)
+    """Overlapping spans that may be personal numbers or credentials."""
+    found = {Span(kind, *match.span()): None for kind, pattern in _GENERATORS for match in pattern.finditer(text)}
+    return list(found | {Span("secret", *match.span(1)): None for match in _ASSIGNED_VALUE.finditer(text)})
 
 
 def features(text: str, span: Span) -> list[float]:
@@ -120,11 +114,19 @@ def features(text: str, span: Span) -> list[float]:
             float(before[-1:] == "+" or value[:1] == "("), float(value[:4].isupper() and value[:4].isalpha())]
 
 
+def _confirmed(text: str, span: Span) -> bool:
+    """Whether a strict rule confirms a credential: a known key format, or a value assigned to a name such as ``password``.
+
+    After a colon, a bare value without a digit may be prose and is not confirmed.
+    """
+    value, before = text[span.start:span.end], text[max(0, span.start - 24):span.start]
+    return span.kind == "secret" and bool(_KNOWN_SECRET.fullmatch(value) or _ASSIGNED.search(before) and (
+        any(map(str.isdigit, value)) or before.rstrip()[-1] in "=\"'"))
+
+
 def _label(text: str, span: Span, fixed: list[Span]) -> float:
-    """1 for proposals that a strict rule confirms: known key formats, assigned credentials, fixed kinds."""
-    value = text[span.start:span.end]
-    return float(bool(_KNOWN_SECRET.fullmatch(value)) or bool(span.kind == "secret" and _ASSIGNED.search(text[max(0, span.start - 24):span.start]))
-                 or any(f.kind in ("card", "phone") and span.start < f.end and f.start < span.end for f in fixed))
+    """1 for proposals that a strict rule confirms, and for those of fixed kinds."""
+    return float(_confirmed(text, span) or any(f.kind in ("card", "phone") and span.start < f.end and f.start < span.end for f in fixed))
 
 
 class Trees(NamedTuple):
@@ -153,7 +155,7 @@ def train(docs: DataFrame, text_col: str = "text", documents: int = TRAINING_DOC
     """Fit the trees on the proposals of about ``documents`` texts, labelled by strict rules.
 
     A quarter of the proposals sets the threshold: the lowest score from which ``precision`` of them are
-    right. None when the sample holds no confirmed or no refuted proposals; then only fixed formats are found.
+    right. None when the sample holds no confirmed or no refuted proposals; then only strict rules find credentials.
     """
     sample = docs.select(F.col(text_col).alias("text")).where("text is not null").sample(min(1.0, documents / max(1, docs.count())), seed=3)
 
@@ -182,15 +184,24 @@ def train(docs: DataFrame, text_col: str = "text", documents: int = TRAINING_DOC
     return trees._replace(threshold=max(threshold, 0.5))
 
 
+def _hides(other: Span, span: Span) -> bool:
+    """Whether ``span`` overlaps ``other`` and is not a credential around it, such as a long key with a card number inside."""
+    around = span.kind == "secret" and span.start <= other.start and other.end <= span.end and other[1:] != span[1:]
+    return span.start < other.end and other.start < span.end and not around
+
+
 def find_spans(text: str, trees: Trees | None) -> tuple[list[Span], list[Span]]:
-    """Spans of fixed formats, and the selected proposals that overlap neither them nor a better proposal."""
+    """Spans of fixed formats, and the proposals that a strict rule confirms or the trees select.
+
+    A proposal that overlaps a better one is left out, and so is one that overlaps a fixed format without enclosing it.
+    """
     fixed = fixed_spans(text)
     chosen: list[Span] = []
-    if trees:
-        scored = sorted(((trees.score(features(text, s)), s) for s in proposals(text)), key=lambda x: (-x[0], x[1].start - x[1].end, x[1]))
-        for score, span in scored:
-            if score >= trees.threshold and not any(span.start < o.end and o.start < span.end for o in (*fixed, *chosen)):
-                chosen.append(span)
+    scored = [(2.0 if _confirmed(text, s) else trees.score(features(text, s)) if trees else 0.0, s) for s in proposals(text)]
+    for score, span in sorted(scored, key=lambda x: (-x[0], x[1].start - x[1].end, x[1])):
+        if score >= (trees.threshold if trees else 1) and not any(_hides(o, span) for o in fixed) and not any(
+                span.start < o.end and o.start < span.end for o in chosen):
+            chosen.append(span)
     return fixed, sorted(chosen, key=lambda s: (LEARNED_KINDS.index(s.kind), s.start))
 
 
