@@ -62,6 +62,14 @@ def test_credentials_are_proposed_whole(before, secret, after):
         assert personal_data.redact(text, sum(personal_data.find_spans(text, None), [])) == f"{before}[SECRET]{after}"
 
 
+def test_national_numbers_are_found_where_common(spark):
+    kinds = ("phone 0{:03} {:03}{:04}", "SSN {:03}-{:02}-{:04}", "account no. {:03}{:03}{:04}", "ring ({:03}) {:03}-{:04} 12 times", "order 2024-01-12 {:03}{:03}{:04}")
+    numbers = [kinds[i % 5].format(200 + i, 21 + i % 70 if i % 5 == 1 else 300 + i, 1000 + 7 * i) for i in range(200)]
+    report = personal_data.personal_data_report(table(spark, [(i, f"{varied(i, 9)} x, {number}.") for i, number in enumerate(numbers)]))
+    found = {r.doc_id: r.spans for r in report.collect()}
+    assert all(found[i].count("number:") == (i % 5 < 4) for i in range(200))
+
+
 def test_a_key_around_a_card_number_is_replaced_whole():
     text = "token=" + "ab" * 20 + "4111111111111111" + "cd" * 20
     assert personal_data.redact(text, sum(personal_data.find_spans(text, None), [])) == "token=[SECRET]"

@@ -90,12 +90,19 @@ _ASSIGNMENT = r"(?i)(?:password|passwd|token|secret|api_?key|auth)\s{0,3}[=:]\s{
 _ASSIGNED = re.compile(_ASSIGNMENT + r"\Z")
 #: Up to a space, quote, separator or the next parameter of a URL, without closing punctuation.
 _ASSIGNED_VALUE = re.compile(_ASSIGNMENT + r"((?:(?!&\w{1,40}=)[^\s\"'<>,;]){3,}[0-9A-Za-z+/_=-])")
+#: Social security numbers and ten-digit national phone numbers, as they are usually written.
+_NUMBER_FORMAT = re.compile(r"(?<![0-9A-Za-z.-])(?:(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}"
+                            r"|\([2-9][0-9]{2}\) ?[2-9][0-9]{2}[ .-][0-9]{4}|[2-9][0-9]{2}([.-])[2-9][0-9]{2}\1[0-9]{4})(?![0-9A-Za-z]|[.-][0-9])")
+_NUMBER_NAMED = re.compile(r"(?i)\b(?:(?:tele)?phone|tel|mobile|cell|fax|call|ssn|social security|account|acct|iban)"
+                           r"(?:\s{1,3}(?:number|no|nr))?(?:\s{1,3}is)?[\s.:=#]{1,4}\Z")
+_DATE = re.compile(r"(?:19|20)[0-9]{2}([ .-]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12][0-9]|3[01])(?![0-9])|[0-3]?[0-9]([.-])[0-3]?[0-9]\2(?:19|20)[0-9]{2}(?![0-9])")
 FEATURES = 12
 
 
 def proposals(text: str) -> list[Span]:
     """Overlapping spans that may be personal numbers or credentials."""
     found = {Span(kind, *match.span()): None for kind, pattern in _GENERATORS for match in pattern.finditer(text)}
+    found |= {Span("number", *match.span()): None for match in _NUMBER_FORMAT.finditer(text)}
     return list(found | {Span("secret", *match.span(1)): None for match in _ASSIGNED_VALUE.finditer(text)})
 
 
@@ -114,19 +121,24 @@ def features(text: str, span: Span) -> list[float]:
             float(before[-1:] == "+" or value[:1] == "("), float(value[:4].isupper() and value[:4].isalpha())]
 
 
-def _confirmed(text: str, span: Span) -> bool:
-    """Whether a strict rule confirms a credential: a known key format, or a value assigned to a name such as ``password``.
+def _evidence(text: str, span: Span) -> int:
+    """2 if a proposal's own format shows that it is right, 1 if the words before it do, else 0.
 
-    After a colon, a bare value without a digit may be prose and is not confirmed.
+    Formats are those of known keys, social security and national phone numbers. Words are names of credentials with
+    ``=`` or ``:``, and of phone or account numbers. After a colon, a bare value without a digit may be prose.
     """
-    value, before = text[span.start:span.end], text[max(0, span.start - 24):span.start]
-    return span.kind == "secret" and bool(_KNOWN_SECRET.fullmatch(value) or _ASSIGNED.search(before) and (
-        any(map(str.isdigit, value)) or before.rstrip()[-1] in "=\"'"))
+    value, before = text[span.start:span.end], text[max(0, span.start - 40):span.start]
+    if span.kind == "number":
+        return 2 if _NUMBER_FORMAT.fullmatch(value) else int(bool(_NUMBER_NAMED.search(before)) and not _DATE.match(value))
+    if _KNOWN_SECRET.fullmatch(value):
+        return 2
+    return int(bool(_ASSIGNED.search(before)) and (any(map(str.isdigit, value)) or before.rstrip()[-1] in "=\"'"))
 
 
-def _label(text: str, span: Span, fixed: list[Span]) -> float:
-    """1 for proposals that a strict rule confirms, and for those of fixed kinds."""
-    return float(_confirmed(text, span) or any(f.kind in ("card", "phone") and span.start < f.end and f.start < span.end for f in fixed))
+def _hides(other: Span, span: Span) -> bool:
+    """Whether ``span`` overlaps ``other`` and is not a credential around it, such as a long key with a card number inside."""
+    around = span.kind == "secret" and span.start <= other.start and other.end <= span.end and other[1:] != span[1:]
+    return span.start < other.end and other.start < span.end and not around
 
 
 class Trees(NamedTuple):
@@ -152,17 +164,18 @@ def _tree(node: object) -> object:
 
 
 def train(docs: DataFrame, text_col: str = "text", documents: int = TRAINING_DOCUMENTS, precision: float = PRECISION) -> Trees | None:
-    """Fit the trees on the proposals of about ``documents`` texts, labelled by strict rules.
+    """Fit the trees on the proposals of about ``documents`` texts, labelled by their format and the words before them.
 
+    Proposals that a fixed format hides are left out, since they are never selected.
     A quarter of the proposals sets the threshold: the lowest score from which ``precision`` of them are
-    right. None when the sample holds no confirmed or no refuted proposals; then only strict rules find credentials.
+    right. None when the sample holds no confirmed or no refuted proposals; then only proposals with such evidence are selected.
     """
     sample = docs.select(F.col(text_col).alias("text")).where("text is not null").sample(min(1.0, documents / max(1, docs.count())), seed=3)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(features(text, span), _label(text, span, fixed)) for text in map(pa.StringScalar.as_py, batch.column("text"))
-                    for fixed in [fixed_spans(text)] for span in proposals(text)]
+            rows = [(features(text, span), float(_evidence(text, span) > 0)) for text in map(pa.StringScalar.as_py, batch.column("text"))
+                    for fixed in [fixed_spans(text)] for span in proposals(text) if not any(_hides(f, span) for f in fixed)]
             yield pa.record_batch({"values": pa.array([r[0] for r in rows], pa.list_(pa.float64())), "label": pa.array([r[1] for r in rows], pa.float64())})
 
     rows = sample.mapInArrow(label, "values array<double>, label double").withColumn("held_out", F.pmod(F.xxhash64("values"), F.lit(4)) == 0)
@@ -184,20 +197,14 @@ def train(docs: DataFrame, text_col: str = "text", documents: int = TRAINING_DOC
     return trees._replace(threshold=max(threshold, 0.5))
 
 
-def _hides(other: Span, span: Span) -> bool:
-    """Whether ``span`` overlaps ``other`` and is not a credential around it, such as a long key with a card number inside."""
-    around = span.kind == "secret" and span.start <= other.start and other.end <= span.end and other[1:] != span[1:]
-    return span.start < other.end and other.start < span.end and not around
-
-
 def find_spans(text: str, trees: Trees | None) -> tuple[list[Span], list[Span]]:
-    """Spans of fixed formats, and the proposals that a strict rule confirms or the trees select.
+    """Spans of fixed formats, and the proposals that have evidence or that the trees select.
 
     A proposal that overlaps a better one is left out, and so is one that overlaps a fixed format without enclosing it.
     """
     fixed = fixed_spans(text)
     chosen: list[Span] = []
-    scored = [(2.0 if _confirmed(text, s) else trees.score(features(text, s)) if trees else 0.0, s) for s in proposals(text)]
+    scored = [(1.0 + known if (known := _evidence(text, s)) else trees.score(features(text, s)) if trees else 0.0, s) for s in proposals(text)]
     for score, span in sorted(scored, key=lambda x: (-x[0], x[1].start - x[1].end, x[1])):
         if score >= (trees.threshold if trees else 1) and not any(_hides(o, span) for o in fixed) and not any(
                 span.start < o.end and o.start < span.end for o in chosen):
