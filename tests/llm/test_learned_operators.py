@@ -141,3 +141,12 @@ def test_site_template_is_removed(spark):
         assert rows[i].n_chars == len(rows[i].text)
     assert rows[51].text.startswith("Call our hotline today.\nT1")
     assert (rows[50].text, rows[52].text) == ("", "")
+
+
+def test_template_of_one_section_is_removed(spark):
+    def page(i: int) -> str:
+        notice = "<div><p>Free delivery today.</p></div>" if i % 5 < 2 else ""
+        return f"<html><body>{notice}<div><h1>T{i}</h1><p>{varied(i, 12)}</p></div>"
+    pages = [(i, f"https://site.example/{'shop' if i % 5 < 2 else 'news'}/{i}", page(i)) for i in range(50)]
+    rows = html_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in rows} == {i: f"T{i}\n{varied(i, 12)}" for i in range(50)}

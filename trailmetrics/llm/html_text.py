@@ -1,8 +1,8 @@
 """Main text of web pages: site templates are found by counting and removed.
 
 Each page is cut into blocks of text under a tree of block elements. The subtrees of all pages are hashed
-and counted per host in Spark; a subtree that recurs on most pages of its host is part of the site's
-template, not of the article. Elements that say what they are, such as menus and adverts, go as well.
+and counted in Spark per host and per section of it, the first folder of the URL; a subtree that recurs on
+most pages of either is part of the site's template, not of the article. Elements that say what they are, such as menus and adverts, go as well.
 """
 
 from __future__ import annotations
@@ -145,22 +145,31 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
+def section_of(url: Column) -> Column:
+    """The host and the first folder of its path, which is empty for pages at the top."""
+    folder = F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*/([^/?#]+)/", 1)
+    return F.concat(host_of(url), F.lit("/"), folder)
+
+
 def site_templates(pages: DataFrame, share: float = TEMPLATE_SHARE, least: int = TEMPLATE_PAGES) -> DataFrame:
-    """``host, template``: hashes of the subtrees on at least ``share`` of a host's pages and ``least`` pages.
+    """``section, template``: hashes of the subtrees on at least ``share`` of the pages of a section or of its host.
 
-    A list holds at most 1 / ``share`` times the subtrees of an average page, however large the host.
+    They are on ``least`` pages there. A list holds at most 2 / ``share`` times the subtrees of an average page,
+    however large the host.
     """
+    places = F.explode(F.array("host", "section")).alias("place")
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [sorted(subtree_hashes(page.as_py() or "")) for page in batch.column("html")]
-            yield pa.record_batch({"host": batch.column("host"), "subtrees": pa.array(found, pa.list_(pa.int64()))})
+            yield pa.record_batch({"host": batch.column("host"), "section": batch.column("section"), "subtrees": pa.array(found, pa.list_(pa.int64()))})
 
-    subtrees = pages.select("host", "html").mapInArrow(hashes, "host string, subtrees array<bigint>")
-    counts = subtrees.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
-    sizes = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    recurring = counts.where(F.col("count") >= least).join(sizes, "host").where(F.col("count") >= share * F.col("pages"))
-    return recurring.groupBy("host").agg(F.collect_list("subtree").alias("template"))
+    subtrees = pages.select("host", "section", "html").mapInArrow(hashes, "host string, section string, subtrees array<bigint>")
+    counts = subtrees.select(places, "subtrees").select("place", F.explode("subtrees").alias("subtree")).groupBy("place", "subtree").count()
+    sizes = pages.select(places).groupBy("place").agg(F.count("*").alias("pages"))
+    recurring = counts.where(F.col("count") >= least).join(sizes, "place").where(F.col("count") >= share * F.col("pages"))
+    sections = pages.select("host", "section").distinct().select("section", places)
+    return sections.join(recurring, "place").groupBy("section").agg(F.collect_set("subtree").alias("template"))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -169,7 +178,8 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     Null and empty pages give an empty text; pages without a host share one template. One row per input row,
     repeated rows included; other input columns are ignored.
     """
-    pages = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host_of(F.col(url_col)).alias("host"))
+    pages = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
+                         host_of(F.col(url_col)).alias("host"), section_of(F.col(url_col)).alias("section"))
     templates = write_and_read(site_templates(pages), "site-templates")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,5 +188,5 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
             yield pa.record_batch({"page_id": batch.column("page_id"), "url": batch.column("url"), "text": pa.array(texts, pa.string()),
                                    "n_chars": pa.array(list(map(len, texts)), pa.int64())})
 
-    return pages.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
+    return pages.join(templates, "section", "left").select("page_id", "url", "html", "template").mapInArrow(
         extract, "page_id bigint, url string, text string, n_chars bigint")
