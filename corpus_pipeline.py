@@ -33,8 +33,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document of the mix."""
-    return bpe.encode_documents(docs)
+    """Token ids of every document of the mix, and the digest of the text that they decode to."""
+    return bpe.encode_documents(docs, decoded=True)
 
 
 STAGES = [

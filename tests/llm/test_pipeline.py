@@ -1,5 +1,10 @@
+import hashlib
+from collections import Counter
+
 import corpus_pipeline
 
+from .conftest import ODD_ROWS
+
 
 def test_every_stage_takes_effect(spark, odd_docs, tables_dir):
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
@@ -16,3 +21,9 @@ def test_every_stage_takes_effect(spark, odd_docs, tables_dir):
     assert corpus_pipeline.tokenise(spark, docs, tables_dir).count() == mixed[1]
     for _, stage in corpus_pipeline.STAGES:
         stage(spark, odd_docs, tables_dir).collect()
+
+
+def test_token_ids_decode_to_the_text(spark, odd_docs):
+    rows = corpus_pipeline.tokenise(spark, odd_docs, "").collect()
+    assert all(len(r.ids) == 4 * r.n_tokens for r in rows)
+    assert Counter((r.doc_id, r.decoded_sha256) for r in rows) == Counter((r[0], hashlib.sha256((r[1] or "").encode()).hexdigest()) for r in ODD_ROWS)

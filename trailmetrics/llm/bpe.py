@@ -225,12 +225,13 @@ def _coder(docs: DataFrame, tokenizer_dir: str | None) -> Callable[[], ByteBpe]:
 
 
 def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer_dir: str | None = None,
-                     digests: bool = False) -> DataFrame:
+                     digests: bool = False, decoded: bool = False) -> DataFrame:
     """Token ids of every text: ``doc_id, n_tokens, ids``; ``ids`` holds little-endian 32-bit integers.
 
     Special tokens written out in a text become their own ids. With ``digests``, the ids are decoded again and
-    ``ids_sha256, decoded_sha256`` (lowercase hex) stand in place of ``ids``. Null and empty texts have no
-    tokens. One row per input row, repeated rows included; other input columns are ignored.
+    ``ids_sha256, decoded_sha256`` (lowercase hex) stand in place of ``ids``; with ``decoded``, ``decoded_sha256``
+    stands beside ``ids``. Null and empty texts have no tokens. One row per input row, repeated rows included;
+    other input columns are ignored.
     """
     load = _coder(docs, tokenizer_dir)
 
@@ -241,12 +242,13 @@ def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             columns = {"doc_id": ids_of, "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64())}
             if digests:
                 columns["ids_sha256"] = pa.array([hashlib.sha256(i).hexdigest() for i in ids], pa.string())
-                columns["decoded_sha256"] = pa.array([hashlib.sha256(bpe.decode(i).encode()).hexdigest() for i in ids], pa.string())
             else:
                 columns["ids"] = pa.array(ids, pa.binary())
+            if digests or decoded:
+                columns["decoded_sha256"] = pa.array([hashlib.sha256(bpe.decode(i).encode()).hexdigest() for i in ids], pa.string())
             yield pa.record_batch(columns)
 
-    kind = "ids_sha256 string, decoded_sha256 string" if digests else "ids binary"
+    kind = ("ids_sha256 string" if digests else "ids binary") + (", decoded_sha256 string" if digests or decoded else "")
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(encode, f"doc_id bigint, n_tokens bigint, {kind}")
 
