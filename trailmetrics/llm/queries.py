@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmetrics.llm import bpe, document_fingerprints, html_text, language_id, language_model, near_duplicates, personal_data, quality_rules, repeated_passages, source_mixing
+from trailmetrics.llm import (
+    bpe, document_fingerprints, html_text, language_id, language_model, near_duplicates, personal_data, quality_rules, repeated_passages,
+    repeated_word_sequences, source_mixing, token_alignment,
+)
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,3 +71,14 @@ def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under a word-pair model of six sevenths of them."""
     return language_model.score_texts(_documents(spark, tables_dir), _held_out(7))
+
+
+def without_repeated_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without sequences of 35 words that repeat anywhere."""
+    cut = repeated_word_sequences.remove_repeated_sequences(_documents(spark, tables_dir))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of tokens of two vocabularies in every document, and how common their pairs of ids are."""
+    return token_alignment.alignment_report(_documents(spark, tables_dir))
