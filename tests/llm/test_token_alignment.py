@@ -49,8 +49,9 @@ def aligned(rows: list[tuple]) -> Counter:
                     hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else "") for i, n, groups, pairs in out)
 
 
-def test_report_equals_brute_force(spark, odd_docs, no_docs):
+def test_report_equals_brute_force(spark, odd_docs, no_docs, monkeypatch):
     assert Counter(tuple(r) for r in token_alignment.alignment_report(table(spark, TEXTS)).collect()) == aligned(TEXTS)
+    monkeypatch.setattr(token_alignment, "SENT_PAIRS", 0)
     short = [row[:2] for row in ODD_ROWS if len(row[1] or "") < 5_000]
     assert Counter(tuple(r) for r in token_alignment.alignment_report(table(spark, short)).collect()) == aligned(short)
     assert token_alignment.alignment_report(odd_docs).count() == len(ODD_ROWS)

@@ -36,7 +36,9 @@ _SPACES, _INNER = f"\t-\r {_WIDE}", f"\t\x0b-\r{_WIDE}"
 STRETCH = re.compile(f"[{_SPACES}]++[^{_SPACES}]*+(?:[{_INNER}][{_SPACES}]*+[^{_SPACES}]*+)*+")
 _CROSSING = re.compile(f"[^{_SPACES}▁][▁\n]")
 BATCH_CHARACTERS = 1 << 20
-REMEMBERED_STRETCHES = 600_000
+REMEMBERED_STRETCHES = 400_000
+#: The vocabularies allow only so many overlapping pairs; up to this many (40 bytes each) are sent to all executors, more are joined by a shuffle.
+SENT_PAIRS = 1_000_000
 
 
 def align_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
@@ -237,6 +239,8 @@ def alignment_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     aligned = align_documents(docs, id_col, text_col, tokenizer_dir, digests=True)
     aligned = write_and_read(aligned.withColumn("row", F.monotonically_increasing_id()), "token-groups")
     standing = write_and_read(pair_standing(aligned, tokenizer_dir), "token-pairs")
+    if standing.count() <= SENT_PAIRS:
+        standing = F.broadcast(standing)
     sums = aligned.select("row", F.explode("links").alias("link")).join(standing, "link").groupBy("row").agg(
         F.count_if("best").alias("n_best"), F.sum("n").alias("count_sum"))
     report = aligned.drop("links").join(sums, "row", "left").fillna(0, ["n_best", "count_sum"])
