@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from trailmetrics import schemas
-from trailmetrics.operators import calls, referrers, tracking, web_kpis
+from trailmetrics.operators import calls, event_parts, referrers, tracking, web_kpis
 from trailmetrics.plans import web
 from trailmetrics.session import fresh_work_path, inputs_fingerprint
 
@@ -21,7 +21,9 @@ def run(spark, rows, base, **options):
     log = spark.createDataFrame(rows, "log_date date, line string")
     ranges = spark.createDataFrame([], "start_ip long, end_ip long, location string, area string")
     counts = tracking.run_tracking_etl(log, ranges, f"{base}/events", f"{base}/quarantine", **options)
-    return counts, spark.read.schema(schemas.EVENT_STORE).parquet(f"{base}/events")
+    if options.get("whole_log"):
+        return counts, spark.read.schema(schemas.EVENT_STORE).parquet(f"{base}/events")
+    return counts, event_parts.read_events(spark, f"{base}/events")
 
 
 def test_late_lines_join_the_stored_rows_of_their_day(spark):
@@ -37,6 +39,28 @@ def test_late_lines_join_the_stored_rows_of_their_day(spark):
     assert spark.read.parquet(f"{base}/quarantine").count() == 2
 
 
+def test_merging_files_changes_nothing_that_is_read(spark):
+    log = [(DAY + dt.timedelta(days=d), line(NOON + 86_400 * (d - late) + i, f"v{i}", f"&tt={d}")) for d in range(4) for late in (0, 1) for i in range(3)]
+    stores = []
+    for order in (range(4), (3, 1, 0, 2, 1)):
+        base = fresh_work_path(spark, "parts")
+        for d in order:
+            run(spark, [row for row in log if row[0] == DAY + dt.timedelta(days=d)], base)
+        stores.append(f"{base}/events")
+    before = [sorted(map(str, event_parts.read_events(spark, store).collect())) for store in stores]
+    assert before[0] == before[1] and len(before[0]) == 15
+    open_reader = event_parts.read_events(spark, stores[1])
+    merged = event_parts.compact(spark, stores[1])
+    assert merged == [DAY + dt.timedelta(days=d) for d in range(3)]
+    assert all(len(parts) == 1 for parts in event_parts.live_parts(spark, stores[1]).values())
+    for reader in (open_reader, event_parts.read_events(spark, stores[1])):
+        assert sorted(map(str, reader.collect())) == before[0]
+    assert event_parts.compact(spark, stores[1]) == []
+    late = event_parts.late_event_report(event_parts.read_events(spark, stores[1]))
+    assert [tuple(r) for r in late.sort("day").collect()] == [(DAY - dt.timedelta(days=1), 3, 3)] + [(DAY + dt.timedelta(days=d), 3, 0) for d in range(4)]
+    assert event_parts.read_events(spark, stores[1], DAY, DAY + dt.timedelta(days=2)).select("day").distinct().count() == 2
+
+
 def test_times_without_a_date_are_quarantined(spark):
     base = fresh_work_path(spark, "far-future")
     counts, store = run(spark, [(DAY, line(NOON, "v")), (DAY, line(10_000_000_000_000, "w"))], base, whole_log=True)

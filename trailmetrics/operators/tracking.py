@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from trailmetrics.functions.text import blank_to_null
 from trailmetrics.functions.timeparts import utc_day_from_ms
 from trailmetrics.functions.useragent import user_agent_columns
+from trailmetrics.operators.event_parts import PART_COLUMNS, add_events
 from trailmetrics.operators.geo import attach_location, normalize_regions
-from trailmetrics.schemas import EVENT_STORE, EVENT_STORE_COLUMNS
-from trailmetrics.session import fresh_work_path, path_exists
+from trailmetrics.schemas import EVENT_STORE_COLUMNS
 from trailmetrics.sources.tables import spread
 from trailmetrics.sources.tracking import REASON_ACCEPTED, line_reasons, param, parse_lines, with_storage_reason
 
@@ -106,7 +106,7 @@ def dedupe_events(accepted: DataFrame) -> DataFrame:
 
 
 def build_event_rows(accepted: DataFrame, ip_ranges: DataFrame) -> DataFrame:
-    """Deduplicated, enriched events in the event-store layout.
+    """Deduplicated, enriched events in the event-store layout, with ``arrived``, the first log folder that held them.
 
     Copies of one key collapse to one row; where copies differ in another column,
     a non-null value is kept (the greatest, so the choice is repeatable).  The
@@ -118,7 +118,7 @@ def build_event_rows(accepted: DataFrame, ip_ranges: DataFrame) -> DataFrame:
     keep = ["ip", "session_id", "platform", "url", "referrer", "title", "user_agent"]
     events = lines.groupBy(*DEDUPE_KEY).agg(
         *[F.max(c).alias(c) for c in keep],
-        F.min_by("params", F.xxhash64("line")).alias("params"),
+        F.min_by("params", F.xxhash64("line")).alias("params"), F.min("log_date").alias("arrived"),
     )
     events = events.withColumns({
         "day": utc_day_from_ms(F.col("server_ms")),
@@ -126,7 +126,7 @@ def build_event_rows(accepted: DataFrame, ip_ranges: DataFrame) -> DataFrame:
         **user_agent_columns(F.col("user_agent")),
     })
     events = attach_location(events, normalize_regions(ip_ranges), "ip")
-    return events.select(*EVENT_STORE_COLUMNS)
+    return events.select(*PART_COLUMNS)
 
 
 def write_event_store(events: DataFrame, path: str) -> None:
@@ -136,52 +136,20 @@ def write_event_store(events: DataFrame, path: str) -> None:
     contiguous time span: the store gets about one file per writer instead of
     one per writer and day, and a busy day is still split over many writers.
     """
-    (events.repartitionByRange("day", "ts").sortWithinPartitions("day", "ts")
+    (events.select(*EVENT_STORE_COLUMNS).repartitionByRange("day", "ts").sortWithinPartitions("day", "ts")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(path))
 
 
-def merge_event_rows(events: DataFrame) -> DataFrame:
-    """One row per event key, with the values that any of its copies has.
-
-    Place and browser fields are taken together from one copy, so they fit each other.
-    """
-    place = ["ip", "country", "province", "city"]
-    agent = ["browser", "browser_version", "os", "os_version"]
-    single = ["day", "platform", "session_id", "url", "referrer", "title"]
-    merged = events.groupBy("ts", "visitor_id", "member_id", "event").agg(
-        *[F.max(c).alias(c) for c in single], F.max(F.struct(*place)).alias("place"), F.max(F.struct(*agent)).alias("agent"),
-        F.max_by("params", F.to_json("params")).alias("params"),
-    )
-    return merged.select("*", "place.*", "agent.*").select(*EVENT_STORE_COLUMNS)
-
-
-def merge_into_store(events: DataFrame, path: str) -> None:
-    """Add events to the store; rows that the touched days already hold stay.
-
-    The merged days are written aside first, because a day is replaced as a whole.
-    """
-    spark = events.sparkSession
-    if not path_exists(spark, path):
-        write_event_store(events, path)
-        return
-    new, merged = (fresh_work_path(spark, name) for name in ("new-events", "merged-days"))
-    events.write.parquet(new)
-    added = spark.read.schema(events.schema).parquet(new)
-    days = [row["day"] for row in added.select("day").distinct().collect()]
-    stored = spark.read.schema(EVENT_STORE).parquet(path).where(F.col("day").isin(days)).select(*EVENT_STORE_COLUMNS)
-    merge_event_rows(stored.unionByName(added)).write.parquet(merged)
-    write_event_store(spark.read.schema(events.schema).parquet(merged), path)
-
-
 def run_tracking_etl(tracking_log: DataFrame, ip_ranges: DataFrame, store_path: str, quarantine_path: str,
                      whole_log: bool = False) -> dict:
     """Parse, validate, deduplicate, enrich and store one batch of raw lines.
 
-    Late lines join the stored rows of their own day.  With ``whole_log`` the
-    batch is all there is, and its days replace the stored ones.  Returns the
+    The events are added as parts (see ``event_parts``), so late lines join their own
+    day without rewriting it.  With ``whole_log`` the batch is all there is: the store
+    is a plain table by day, and the batch's days replace the stored ones.  Returns the
     input, accepted and rejected line counts, gathered while the store is
     written.  Rejected lines are quarantined by day folder and reason in a second
     pass over the raw input that decodes only the event code: cheaper than
@@ -197,7 +165,7 @@ def run_tracking_etl(tracking_log: DataFrame, ip_ranges: DataFrame, store_path:
         F.count_if(F.col("reason") != REASON_ACCEPTED).alias("rejected"),
     )
     events = build_event_rows(accepted_lines(parsed), ip_ranges)
-    (write_event_store if whole_log else merge_into_store)(events, store_path)
+    (write_event_store if whole_log else add_events)(events, store_path)
     counts = dict(observation.get)
     rejected = rejected_lines(with_storage_reason(line_reasons(spread(tracking_log.select("log_date", "line")))))
     (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

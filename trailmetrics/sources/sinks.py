@@ -37,11 +37,29 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     _create_file(spark, path, text)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it doesn't exist."""
+    fs, hpath = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def committed(spark: SparkSession, base: str) -> list[str]:
+    """Names of the published versions or parts of the table at ``base``."""
+    return list_folder(spark, f"{base.rstrip('/')}/{COMMITS}")
+
+
 def _latest_commit(spark: SparkSession, base: str) -> str | None:
-    fs, hpath = _fs(spark, f"{base.rstrip('/')}/{COMMITS}")
-    if not fs.exists(hpath):
-        return None
-    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    names = committed(spark, base)
     return max(names) if names else None
 
 
