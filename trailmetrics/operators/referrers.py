@@ -1,8 +1,9 @@
 """Traffic-source classification of referrers.
 
-Source rules are a small configuration table (a handful of rows), so they are
-read once and compiled into a single CASE expression ordered by
-rule id.  Events are then classified in place, with no join and no shuffle.
+Each distinct host is classified once and joined back to its events. A rule is looked up, not tried: prefixes of the
+host are joined with the rules' texts. Read as a pattern, a rule without signs other than dots is a mask that any host
+of its length may fit, so hosts are joined by what is left of them under each mask in use. Only rules with other
+signs are matched one by one.
 """
 
 from __future__ import annotations
@@ -29,36 +30,53 @@ def _java_regex_usable(spark: SparkSession, pattern: str) -> bool:
     return True
 
 
-def compile_source_rules(rules: DataFrame) -> list[tuple[int, str]]:
-    """Active rules as (rule_id, url), lowest id first; ids 1 and 2 are reserved."""
-    active = rules.where(
-        (F.col("rule_type") == ACTIVE_RULE_TYPE) & ~F.col("rule_id").isin(ALL_SOURCES, OTHER_SOURCE) & F.col("url").isNotNull()
-    ).select("rule_id", "url")
-    return [(int(r["rule_id"]), r["url"]) for r in active.orderBy("rule_id").collect()]
+#: Signs by which a pattern differs from a plain text; the dot is looked up as a mask.
+_PATTERN_SIGNS = r"[\\\[\](){}*+?^$|]"
+#: Characters that a dot in a pattern doesn't match.
+_LINE_ENDS = "[\n\r\u0085\u2028\u2029]"
 
 
-def source_id_expr(host: Column, rules: list[tuple[int, str]], own_hosts=DEFAULT_OWN_HOSTS) -> Column:
-    """Source id of a referrer host.
+def active_rules(rules: DataFrame) -> DataFrame:
+    """The lowest ``rule_id`` of each ``url`` among the rules in use; ids 1 and 2 are reserved."""
+    active = rules.where((F.col("rule_type") == ACTIVE_RULE_TYPE) & ~F.col("rule_id").isin(ALL_SOURCES, OTHER_SOURCE) & F.col("url").isNotNull())
+    return active.groupBy("url").agg(F.min("rule_id").cast("bigint").alias("rule_id"))
 
-    Empty or own hosts give 0; otherwise the lowest rule id whose url equals the
-    host, is a prefix of it, or as a regular expression matches the whole host;
-    no match gives 2 (other).
+
+def _characters(text: Column) -> Column:
+    """The characters of a text that isn't empty."""
+    return F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.substr(text, i, F.lit(1)))
+
+
+def match_hosts(hosts: DataFrame, rules: DataFrame) -> DataFrame:
+    """``host, rule_id``: the lowest rule of every distinct host that equals it, begins it or as a pattern matches all of it.
+
+    Hosts that no rule fits are absent.
     """
-    expr = F.when(F.coalesce(host, F.lit("")) == "", F.lit(INTERNAL_SOURCE)).when(
-        host.isin(list(own_hosts)), F.lit(INTERNAL_SOURCE)
-    )
-    spark = SparkSession.active()
-    for rule_id, url in rules:
-        cond = (host == F.lit(url)) | host.startswith(F.lit(url))
-        if _java_regex_usable(spark, url):
-            cond = cond | host.rlike(f"^(?:{url})\\z")
-        expr = expr.when(cond, F.lit(rule_id))
-    return expr.otherwise(F.lit(OTHER_SOURCE)).cast("bigint")
+    active = active_rules(rules)
+    longest = active.agg(F.max(F.length("url"))).first()[0] or 0
+    beginnings = F.transform(F.sequence(F.lit(0), F.least(F.length("host"), F.lit(longest))), lambda n: F.substr("host", F.lit(1), n))
+    begun = hosts.select("host", F.explode(beginnings).alias("url")).join(active, "url").select("host", "rule_id")
+
+    dotted = active.where(F.contains("url", F.lit(".")) & ~F.col("url").rlike(_PATTERN_SIGNS))
+    masks = dotted.select(F.regexp_replace("url", r"[^.]", "x").alias("mask"), F.length("url").alias("n")).distinct()
+    masked = F.array_join(F.zip_with(_characters(F.col("host")), _characters(F.col("mask")), lambda c, m: F.when(m == ".", m).otherwise(c)), "")
+    fitted = hosts.where(~F.col("host").rlike(_LINE_ENDS)).select("host", F.length("host").alias("n")).join(masks, "n").select(
+        "host", masked.alias("url")).join(dotted, "url").select("host", "rule_id")
+
+    signs = [row for row in active.where(F.col("url").rlike(_PATTERN_SIGNS)).collect() if _java_regex_usable(hosts.sparkSession, row["url"])]
+    patterns = hosts.sparkSession.createDataFrame([(row["rule_id"], f"^(?:{row['url']})\\z") for row in signs], "rule_id bigint, pattern string")
+    matched = hosts.join(F.broadcast(patterns), F.regexp_like("host", "pattern")).select("host", "rule_id")
+    return begun.unionByName(fitted).unionByName(matched).groupBy("host").agg(F.min("rule_id").alias("rule_id"))
 
 
 def classify_referrers(events: DataFrame, rules: DataFrame, referrer_col: str = "referrer",
                        own_hosts=DEFAULT_OWN_HOSTS) -> DataFrame:
-    """Add ``host`` and ``source_id`` for the referrer column of each row."""
-    compiled = compile_source_rules(rules)
+    """Add ``host`` and ``source_id`` for the referrer column of each row.
+
+    Empty and own hosts give 0, hosts without a rule 2 (other).
+    """
     with_host = events.withColumn("host", url_host(F.col(referrer_col)))
-    return with_host.withColumn("source_id", source_id_expr(F.col("host"), compiled, own_hosts))
+    inner = (F.coalesce(F.col("host"), F.lit("")) == "") | F.col("host").isin(list(own_hosts))
+    found = match_hosts(with_host.where(~inner).select("host").distinct(), rules)
+    source = F.when(inner, F.lit(INTERNAL_SOURCE)).otherwise(F.coalesce("rule_id", F.lit(OTHER_SOURCE))).cast("bigint")
+    return with_host.join(found, "host", "left").select(*with_host.columns, source.alias("source_id"))
