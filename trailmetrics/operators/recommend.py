@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,12 +20,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmetrics.functions.text import word_runs
+from trailmetrics.session import fresh_work_path
 
 ALS_RANK = 5
 ALS_ITERATIONS = 10
 ALS_REG = 0.01
 ALS_SEED = 42
-INT_MAX = 2**31 - 1
+#: Products of one user that are compared within one task; those of heavier users are dealt over several.
+CHUNK_PRODUCTS = 2000
 ITEMS_PER_BLOCK = 2000
 TERMS_PER_SLICE = 1024
 
@@ -33,48 +36,66 @@ def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def train_als(ratings: DataFrame, rank: int = ALS_RANK, iterations: int = ALS_ITERATIONS, reg: float = ALS_REG,
-              seed: int = ALS_SEED) -> ALSModel:
+class FactorModel(NamedTuple):
+    """A trained ALS model, which knows users and products by dense integers, and the ``id, code`` tables of both."""
+
+    model: ALSModel
+    users: DataFrame
+    products: DataFrame
+
+
+def dense_ids(ids: DataFrame) -> DataFrame:
+    """``id, code``: consecutive integers from 0 for the distinct non-null values of the one column of ``ids``.
+
+    Each task numbers its own range of ids; the sizes of the ranges, one row each, give where its numbers start.
+    """
+    placed = ids.toDF("id").where("id is not null").distinct().repartitionByRange("id").select("id", F.monotonically_increasing_id().alias("place"))
+    path = fresh_work_path(ids.sparkSession, "dense-ids")
+    placed.write.parquet(path)
+    task = F.shiftright("place", 33)
+    placed = ids.sparkSession.read.schema(placed.schema).parquet(path).select("id", task.alias("task"), (F.col("place") - F.shiftleft(task, 33)).alias("row"))
+    sizes = placed.groupBy("task").agg(F.count("*").alias("n"))
+    starts = sizes.select("task", (F.sum("n").over(Window.orderBy("task")) - F.col("n")).alias("start"))
+    return placed.join(F.broadcast(starts), "task").select("id", (F.col("start") + F.col("row")).alias("code"))
+
+
+def train_als(ratings: DataFrame, users: DataFrame, products: DataFrame, rank: int = ALS_RANK, iterations: int = ALS_ITERATIONS,
+              reg: float = ALS_REG, seed: int = ALS_SEED) -> FactorModel:
     """Explicit-feedback ALS over (user_id, product_id, score); every row is one observation.
 
-    ALS needs 32-bit ids, so rows are checked to fit before training.
+    ``users`` and ``products`` are the ``dense_ids`` of the ratings, so ids may be any 64-bit integers; there may be up to 2^31 of each.
     """
-    rows = ratings.select(
-        F.col("user_id").cast("int").alias("user"), F.col("product_id").cast("int").alias("item"),
-        F.col("score").cast("float").alias("rating"),
-    ).where(F.col("user").isNotNull() & F.col("item").isNotNull())
-    too_big = ratings.where((F.col("user_id") > INT_MAX) | (F.col("product_id") > INT_MAX) |
-                            (F.col("user_id") < 0) | (F.col("product_id") < 0)).limit(1).count()
-    if too_big:
-        raise ValueError("ALS needs user and product ids between 0 and 2^31-1")
+    rows = ratings.join(users.toDF("user_id", "user"), "user_id").join(products.toDF("product_id", "item"), "product_id").select(
+        F.col("user").cast("int"), F.col("item").cast("int"), F.col("score").cast("float").alias("rating"))
     als = ALS(rank=rank, maxIter=iterations, regParam=reg, seed=seed, userCol="user", itemCol="item",
               ratingCol="rating", nonnegative=False, implicitPrefs=False, coldStartStrategy="drop")
-    return als.fit(rows)
+    return FactorModel(als.fit(rows), users, products)
+
+
+def _factors(vectors: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """``code, name, factors`` of one side of a model, under the ids that were trained."""
+    return vectors.select(F.col("id").cast("bigint").alias("code"), F.transform("features", lambda x: x.cast("double")).alias("factors")).join(
+        ids.withColumnRenamed("id", name), "code")
 
 
-def als_factors(model: ALSModel) -> DataFrame:
+def als_factors(trained: FactorModel) -> DataFrame:
     """kind ('user' or 'product'), id, factors as doubles."""
-    def side(df, kind):
-        return df.select(F.lit(kind).alias("kind"), F.col("id").cast("bigint").alias("id"),
-                         F.transform("features", lambda x: x.cast("double")).alias("factors"))
-    return side(model.userFactors, "user").unionByName(side(model.itemFactors, "product"))
+    sides = [_factors(vectors, ids, "id").select(F.lit(kind).alias("kind"), "id", "factors")
+             for kind, vectors, ids in (("user", trained.model.userFactors, trained.users), ("product", trained.model.itemFactors, trained.products))]
+    return sides[0].unionByName(sides[1])
 
 
-def als_user_recommendations(model: ALSModel, k: int = 20) -> DataFrame:
+def als_user_recommendations(trained: FactorModel, k: int = 20) -> DataFrame:
     """Top k products per user by dot product, scores over 0, ties by product id.
 
     Candidates come from ALS's blocked top-k; scores are recomputed in double
     precision from the factors and ranked again inside each user's k rows.
     """
-    recs = model.recommendForAllUsers(k).select(F.col("user").cast("bigint").alias("owner_id"),
-                                                F.explode("recommendations").alias("r"))
-    recs = recs.select("owner_id", F.col("r.item").cast("bigint").alias("product_id"))
-    users = model.userFactors.select(F.col("id").cast("bigint").alias("owner_id"), F.col("features").alias("u"))
-    items = model.itemFactors.select(F.col("id").cast("bigint").alias("product_id"), F.col("features").alias("v"))
-    scored = recs.join(users, "owner_id").join(items, "product_id").select(
-        "owner_id", "product_id",
-        _dot(F.transform("u", lambda x: x.cast("double")), F.transform("v", lambda x: x.cast("double"))).alias("score"),
-    ).where(F.col("score") > 0)
+    recs = trained.model.recommendForAllUsers(k).select(F.col("user").cast("bigint").alias("user"), F.explode("recommendations").alias("r"))
+    recs = recs.select("user", F.col("r.item").cast("bigint").alias("item"))
+    users = _factors(trained.model.userFactors, trained.users, "owner_id").select(F.col("code").alias("user"), "owner_id", F.col("factors").alias("u"))
+    items = _factors(trained.model.itemFactors, trained.products, "product_id").select(F.col("code").alias("item"), "product_id", F.col("factors").alias("v"))
+    scored = recs.join(users, "user").join(items, "item").select("owner_id", "product_id", _dot(F.col("u"), F.col("v")).alias("score")).where(F.col("score") > 0)
     w = Window.partitionBy("owner_id").orderBy(F.desc("score"), F.asc("product_id"))
     return scored.withColumn("rank", F.row_number().over(w).cast("int")).select("owner_id", "rank", "product_id", "score")
 
@@ -214,10 +235,15 @@ def cooccurrence_similarity(ratings: DataFrame, k: int = 10) -> DataFrame:
     """
     per_user = ratings.groupBy("user_id", "product_id").agg(F.count(F.lit(1)).alias("c"))
     n = per_user.groupBy("product_id").agg(F.sum("c").alias("n"))
-    left = per_user.select("user_id", F.col("product_id").alias("a"), F.col("c").alias("ca"))
-    right = per_user.select("user_id", F.col("product_id").alias("b"), F.col("c").alias("cb"))
+    # Products of a heavy user are cut into chunks, and each pair of chunks is a key of its own.
+    heavy = per_user.groupBy("user_id").agg(F.ceil(F.count("*") / CHUNK_PRODUCTS).alias("chunks")).where("chunks > 1")
+    chunked = per_user.join(heavy, "user_id", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
+    chunked = chunked.withColumn("chunk", F.pmod(F.xxhash64("product_id"), F.col("chunks")))
+    others = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("chunks") - 1))
+    left = chunked.select("user_id", F.col("chunk").alias("chunk_a"), others.alias("chunk_b"), F.col("product_id").alias("a"), F.col("c").alias("ca"))
+    right = chunked.select("user_id", others.alias("chunk_a"), F.col("chunk").alias("chunk_b"), F.col("product_id").alias("b"), F.col("c").alias("cb"))
     # co is symmetric: count each unordered pair once, then emit both directions.
-    half = left.join(right, "user_id").where(F.col("a") < F.col("b")).groupBy("a", "b").agg(
+    half = left.join(right, ["user_id", "chunk_a", "chunk_b"]).where(F.col("a") < F.col("b")).groupBy("a", "b").agg(
         F.sum(F.col("ca") * F.col("cb")).alias("co")
     )
     co = half.select(F.inline(F.array(

@@ -15,15 +15,32 @@ from trailmetrics.operators.ratings import item_average_scores, rating_history,
 from trailmetrics.plans.catalog import (LOADED_PRODUCTS_SQL, LOADED_RATINGS_SQL, products, rating_events,
                                        rating_rows)
 from trailmetrics.session import fresh_work_path, inputs_fingerprint, path_exists, work_path
-from trailmetrics.sources.sinks import read_snapshot, write_snapshot
+from trailmetrics.sources.sinks import published_path, write_marker, write_snapshot
 from trailmetrics.sources.tables import table_path
 
 
-def factor_model(spark: SparkSession, tables_dir: str) -> ALSModel:
+def factor_model(spark: SparkSession, tables_dir: str) -> recommend.FactorModel:
+    """The stored model of this input, trained if needed. It counts as stored once its marker is written, last of all."""
     path = work_path(spark, "als_model", inputs_fingerprint([table_path(tables_dir, "product_ratings")]))
-    if not path_exists(spark, f"{path}/metadata"):
-        recommend.train_als(rating_rows(spark, tables_dir)).write().overwrite().save(path)
-    return ALSModel.load(path)
+    if not path_exists(spark, f"{path}/_READY"):
+        rows = rating_rows(spark, tables_dir)
+        for column, name in (("user_id", "users"), ("product_id", "products")):
+            recommend.dense_ids(rows.select(column)).write.mode("overwrite").parquet(f"{path}/{name}")
+        trained = recommend.train_als(rows, *(spark.read.parquet(f"{path}/{name}") for name in ("users", "products")))
+        trained.model.write().overwrite().save(f"{path}/factors")
+        write_marker(spark, f"{path}/_READY")
+    return recommend.FactorModel(ALSModel.load(f"{path}/factors"), spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/products"))
+
+
+def _publish_lists(spark: SparkSession, tables_dir: str, name: str, ranked: DataFrame, owner: str = "product_id", item: str = "other_id",
+                   score: str = "sim") -> DataFrame:
+    """Replace the published table ``name`` by one list per owner, and read back the version just written."""
+    version = write_snapshot(recommend.publish_lists(ranked, owner, item, score), published_path(spark, name, tables_dir))
+    return spark.read.parquet(version)
+
+
+def _ranked(sims: DataFrame) -> DataFrame:
+    return sims.withColumn("rank", F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("sim"), F.asc("other_id"))))
 
 
 def item_similarity(spark: SparkSession, tables_dir: str, min_sim: float = 0.4) -> DataFrame:
@@ -43,13 +60,15 @@ def als_factors(spark, tables_dir):
 def als_user_recommendations(spark, tables_dir, k: int = 20):
     """Top-k lists per user, published as one list per user; the long form is returned."""
     recs = recommend.als_user_recommendations(factor_model(spark, tables_dir), k)
-    base = fresh_work_path(spark, "user_recs")
-    write_snapshot(recommend.publish_lists(recs, "owner_id", "product_id", "score"), base)
-    return recommend.top_of_lists(read_snapshot(spark, base), k).select("owner_id", "rank", "product_id", "score")
+    lists = _publish_lists(spark, tables_dir, "user_recommendations", recs, "owner_id", "product_id", "score")
+    return recommend.top_of_lists(lists, k).select("owner_id", "rank", "product_id", "score")
 
 
 def als_item_similarity(spark, tables_dir, min_sim: float = 0.4):
-    return item_similarity(spark, tables_dir, min_sim).select("product_id", "other_id", "sim")
+    """Product pairs with similar factors, published as one list per product as well."""
+    sims = item_similarity(spark, tables_dir, min_sim).select("product_id", "other_id", "sim")
+    _publish_lists(spark, tables_dir, "factor_similarity", _ranked(sims))
+    return sims
 
 
 def tag_tfidf(spark, tables_dir):
@@ -61,23 +80,24 @@ def content_item_similarity(spark, tables_dir, min_sim: float = 0.4):
     pairs = fresh_work_path(spark, "content_pairs")
     recommend.content_item_similarity(recommend.tag_tfidf(products(spark, tables_dir)), min_sim).write.parquet(pairs)
     sims = spark.read.schema("product_id long, other_id long, sim double").parquet(pairs)
-    w = Window.partitionBy("product_id").orderBy(F.desc("sim"), F.asc("other_id"))
-    ranked = sims.withColumn("rank", F.row_number().over(w))
-    base = fresh_work_path(spark, "content_lists")
-    write_snapshot(recommend.publish_lists(ranked, "product_id", "other_id", "sim"), base)
+    _publish_lists(spark, tables_dir, "content_similarity", _ranked(sims))
     return sims
 
 
 def cooccurrence_similarity(spark, tables_dir, k: int = 10):
-    return recommend.cooccurrence_similarity(rating_rows(spark, tables_dir), k)
+    """Each product's k nearest by co-rating, published as one list per product as well."""
+    path = fresh_work_path(spark, "cooccurrence")
+    ranked = recommend.cooccurrence_similarity(rating_rows(spark, tables_dir), k)
+    ranked.write.parquet(path)
+    ranked = spark.read.schema(ranked.schema).parquet(path)
+    _publish_lists(spark, tables_dir, "cooccurrence", ranked)
+    return ranked
 
 
 def publish_recommendations(spark, tables_dir):
     """Item-CF lists published as one row per product, replacing the previous table."""
     ranked = recommend.cooccurrence_similarity(rating_rows(spark, tables_dir))
-    base = work_path(spark, "published", "itemcf")
-    write_snapshot(recommend.publish_lists(ranked, "product_id", "other_id", "sim"), base)
-    return read_snapshot(spark, base).select("owner_id", "recs")
+    return _publish_lists(spark, tables_dir, "cooccurrence", ranked).select("owner_id", "recs")
 
 
 def top_recommendations(spark, tables_dir, n: int = 5):
