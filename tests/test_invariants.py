@@ -221,16 +221,16 @@ def test_registering_a_day_twice_changes_nothing(spark, tables_dir):
     assert once.where(F.col("created") == F.lit(day)).count() > 0 or isinstance(day, dt.date)
 
 
-def test_lookups_give_the_same_rows_without_broadcast(spark, tables_dir, monkeypatch):
-    from trailmetrics.operators import batch, geo
+def test_lookups_give_the_same_rows_without_broadcast(spark, tables_dir):
+    from trailmetrics.operators import batch
     from trailmetrics.sources.tables import read_table
     lineitem, part = read_table(spark, tables_dir, "lineitem"), read_table(spark, tables_dir, "part")
     broadcast = normalized(batch.broadcast_lookup(lineitem, part).collect())
+    assert "BroadcastHashJoin" in _plan(batch.broadcast_lookup(lineitem, part))
     geolocated = normalized(web.geolocate_events(spark, tables_dir).collect())
-    monkeypatch.setattr(geo, "BROADCAST_MAX_BINNED_ROWS", 10)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        shuffled = batch.broadcast_lookup(lineitem, part, max_rows=10)
+        shuffled = batch.broadcast_lookup(lineitem, part)
         assert "BroadcastHashJoin" not in _plan(shuffled)
         assert normalized(shuffled.collect()) == broadcast
         binned = web.geolocate_events(spark, tables_dir)

@@ -1,13 +1,14 @@
 """Runs over a few invented lines: late lines, unusable times, empty results and whole-value patterns."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from trailmetrics import schemas
 from trailmetrics.operators import calls, event_parts, referrers, tracking, web_kpis
-from trailmetrics.plans import web
 from trailmetrics.session import fresh_work_path, inputs_fingerprint
+from trailmetrics.sources import sinks
 
 NOON = 1_710_504_000  # 15 March 2024, 12:00 UTC
 DAY = dt.date(2024, 3, 15)
@@ -70,7 +71,16 @@ def test_times_without_a_date_are_quarantined(spark):
 
 def test_empty_kpis_are_published(spark):
     empty = spark.createDataFrame([], "day date, platform string, users long")
-    assert web._published(empty, spark, "no-kpis").collect() == []
+    assert sinks.publish_daily(empty, "no-kpis", "none").collect() == []
+
+
+def test_published_days_are_replaced_and_others_stay(spark):
+    rows = [(DAY, "all", 1), (DAY, "ios", 1), (DAY + dt.timedelta(days=1), "all", 2)]
+    first = sinks.publish_daily(spark.createDataFrame(rows, "day date, platform string, users long"), "replaced-kpis", "somewhere")
+    sinks.publish_daily(spark.createDataFrame([(DAY, "all", 5)], "day date, platform string, users long"), "replaced-kpis", "somewhere")
+    stored = spark.read.parquet(sinks.published_path(spark, "replaced-kpis", "somewhere")).select("day", "platform", "users")
+    assert sorted(map(tuple, stored.collect())) == [(DAY, "all", 5), (DAY + dt.timedelta(days=1), "all", 2)]
+    assert sorted(map(tuple, first.collect())) == rows
 
 
 def test_page_views_without_a_visitor_count(spark):
@@ -90,7 +100,8 @@ def test_patterns_match_whole_values(spark):
 def test_referrer_rules_are_read_as_the_engine_reads_them(spark):
     rules = spark.createDataFrame([(3, r"\p{L}+\.example\.com", 0), (4, "(?P<x>a)", 0), (5, "b[.]test", 0)], "rule_id long, url string, rule_type int")
     events = spark.createDataFrame([("http://über.example.com/",), ("http://b.test/",), ("http://c.test/",)], "referrer string")
-    assert [r.source_id for r in referrers.classify_referrers(events, rules).collect()] == [3, 5, 2]
+    found = {r.host: r.source_id for r in referrers.classify_referrers(events, rules).collect()}
+    assert found == {"über.example.com": 3, "b.test": 5, "c.test": 2}
 
 
 def test_fingerprint_follows_the_files(spark):
@@ -100,3 +111,43 @@ def test_fingerprint_follows_the_files(spark):
     assert before == inputs_fingerprint([path])
     spark.range(4).write.mode("append").parquet(path)
     assert before != inputs_fingerprint([path])
+
+
+def test_source_rules_are_looked_up(spark):
+    """Many plain rules, masks, prefixes, patterns and odd hosts against trying every rule."""
+    rules = [(1, "all", -1), (2, "other", -1), (9, "www.google.test", 0), (8, "www.google.test", 0), (7, "off.test", 1), (3, "a.b", 0), (4, "s[0-9]+[.]test", 0),
+             (5, "(", 0), (6, "é.x", 0), (2, "x", 0), (11, "x.y|long[.]host", 0)] + [(100 + i, f"shop{i}.test", 0) for i in range(300)]
+    hosts = ["www.google.test", "wwwxgoogle.test", "www.google.testing", "www.google", "off.test", "a-b", "a.bc", "aXb", "a\nb", "s12.test", "s12.testx", "éax", "(", "(x", "x.y", "xzy",
+             "long.host", "shop7.test", "shop7-test", "shop12.test.more", "www.shopdemo.test", "", "🙂.b", "none"]
+
+    def source(host: str) -> int:
+        if host in ("", "www.shopdemo.test"):
+            return 0
+        found = []
+        for number, url, kind in rules:
+            try:
+                whole = re.fullmatch(url, host) is not None
+            except re.error:
+                whole = False
+            if kind == 0 and number > 2 and (host.startswith(url) or whole):
+                found.append(number)
+        return min(found, default=2)
+
+    events = spark.createDataFrame([(i, f"http://{host}/page") for i, host in enumerate(hosts * 2)], "n int, referrer string")
+    got = referrers.classify_referrers(events, spark.createDataFrame(rules, "rule_id long, url string, rule_type int")).collect()
+    assert {r.n: (r.host, r.source_id) for r in got} == {i: (host, source(host)) for i, host in enumerate(hosts * 2)}
+
+
+def test_visitors_of_weeks_and_months_from_daily_summaries(spark):
+    rows = [(DAY + dt.timedelta(days=d), platform, f"v{(d * 37 + i) % size}") for platform, size in (("ios", 90), ("web", 20_000)) for d in range(0, 40, 3) for i in range(size // 3)]
+    rows += [(dt.date(2024, 3, 2), "tv", "a"), (dt.date(2024, 3, 3), "tv", "a"), (dt.date(2024, 3, 3), "tv", "b"), (DAY, None, "c"), (DAY, "tv", " ")]
+    expected: dict[tuple, set] = {}
+    for day, platform, visitor in rows:
+        if platform and visitor.strip():
+            for grain, start in (("week", day - dt.timedelta(days=(day.weekday() + 1) % 7)), ("month", day.replace(day=1))):
+                for p in (platform, "all"):
+                    expected.setdefault((grain, start, p), set()).add(visitor)
+    summaries = web_kpis.visitor_summaries(spark.createDataFrame(rows, "day date, platform string, visitor_id string"))
+    got = {(r.grain, r.period_start, r.platform): r.est_active_users for r in web_kpis.period_active_users(summaries).collect()}
+    assert got.keys() == expected.keys()
+    assert all(got[k] == len(v) if len(v) <= 100 else abs(got[k] - len(v)) <= 0.05 * len(v) for k, v in expected.items())

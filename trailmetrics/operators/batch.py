@@ -177,14 +177,6 @@ def clean_log_lines(lines: DataFrame, min_fields: int = 12, observation: Observa
 
 # ---- joins and sorts over order tables -------------------------------------------
 
-BROADCAST_MAX_ROWS = 5_000_000
-
-
-def is_small(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (stops counting past the bound)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def join_orders_products(lineitem: DataFrame, part: DataFrame) -> DataFrame:
     """Left join of order lines to product names by product id (reduce-side join)."""
     orders = lineitem.select(F.col("l_orderkey").alias("order_id"), F.col("l_partkey").alias("pid"),
@@ -193,15 +185,13 @@ def join_orders_products(lineitem: DataFrame, part: DataFrame) -> DataFrame:
     return orders.join(products, "pid", "left").select("order_id", "pid", "amount", "name")
 
 
-def broadcast_lookup(lineitem: DataFrame, part: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Full order rows plus the product name from an in-memory product table.
+def broadcast_lookup(lineitem: DataFrame, part: DataFrame) -> DataFrame:
+    """Full order rows plus the product name from a small product table.
 
-    The product side is broadcast only after its row count is checked against
-    ``max_rows``; a larger table falls back to a shuffled join.
+    Spark holds the table in the memory of every executor if its size allows, and
+    joins by a shuffle if not.
     """
     products = part.select(F.col("p_partkey").alias("l_partkey"), "p_name")
-    if is_small(products, max_rows):
-        products = F.broadcast(products)
     rows = lineitem.select("l_orderkey", "l_partkey", "l_linenumber", "l_quantity", "l_extendedprice")
     return rows.join(products, "l_partkey", "left").select(
         "l_orderkey", "l_partkey", "l_linenumber", "l_quantity", "l_extendedprice", "p_name"
@@ -209,11 +199,11 @@ def broadcast_lookup(lineitem: DataFrame, part: DataFrame, max_rows: int = BROAD
 
 
 def sort_order_lines(lineitem: DataFrame, k: int | None = None) -> DataFrame:
-    """Order lines with their position inside the order by price descending (ties product, line)."""
+    """Order lines sorted by order and, within it, by price descending (ties product, line), with their position."""
     lines = lineitem.select(F.col("l_orderkey").alias("order_id"), F.col("l_partkey").alias("product"),
                             F.col("l_extendedprice").alias("price"), "l_linenumber")
     w = Window.partitionBy("order_id").orderBy(F.desc("price"), F.asc("product"), F.asc("l_linenumber"))
     out = lines.withColumn("position", F.row_number().over(w).cast("bigint"))
     if k is not None:
         out = out.where(F.col("position") <= k)
-    return out.select("order_id", "position", "product", "price")
+    return out.select("order_id", "position", "product", "price").orderBy("order_id", "position")

@@ -41,21 +41,23 @@ def merge_event_rows(events: DataFrame) -> DataFrame:
     return merged.select("*", "place.*", "agent.*").select(*PART_COLUMNS)
 
 
-def _write_part(events: DataFrame, root: str, replaces: list[str]) -> None:
-    """Write a part by day and publish it, unless it is empty."""
+def _write_part(events: DataFrame, root: str, replaces: list[str]) -> list[dt.date]:
+    """Write a part by day and publish it, unless it is empty; returns its days."""
     spark = events.sparkSession
     part = uuid.uuid4().hex
     folder = f"{root}/parts/part={part}"
-    events.select(*PART_COLUMNS).repartitionByRange("day", "ts").sortWithinPartitions("day", "ts").write.partitionBy("day").parquet(folder)
+    # Adaptive execution splits busy days over several writers and joins quiet ones, without reading the events twice.
+    events.select(*PART_COLUMNS).hint("rebalance", "day").sortWithinPartitions("day", "ts").write.partitionBy("day").parquet(folder)
     days = [name.removeprefix("day=") for name in list_folder(spark, folder) if name.startswith("day=")]
     if days:
         write_marker(spark, f"{folder}/_PART", json.dumps({"days": days, "replaces": replaces}))
         write_marker(spark, f"{root}/_COMMITTED/{part}")
+    return sorted(map(dt.date.fromisoformat, days))
 
 
-def add_events(events: DataFrame, root: str) -> None:
-    """Add events, each at most once in ``events`` and with all ``PART_COLUMNS``, as a part of their own."""
-    _write_part(events, root, [])
+def add_events(events: DataFrame, root: str) -> list[dt.date]:
+    """Add events, each at most once in ``events`` and with all ``PART_COLUMNS``, as a part of their own; returns its days."""
+    return _write_part(events, root, [])
 
 
 def live_parts(spark: SparkSession, root: str) -> dict[dt.date, list[str]]:
@@ -87,6 +89,11 @@ def read_events(spark: SparkSession, root: str, start: dt.date | None = None, en
     return _read(spark, root, held)
 
 
+def read_days(spark: SparkSession, root: str, days: list[dt.date]) -> DataFrame:
+    """``read_events`` for a list of days."""
+    return _read(spark, root, {day: parts for day, parts in live_parts(spark, root).items() if day in days})
+
+
 def compact(spark: SparkSession, root: str, min_parts: int = 2) -> list[dt.date]:
     """Merge the files of the days that have at least ``min_parts`` parts; returns these days.
 

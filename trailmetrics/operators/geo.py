@@ -3,8 +3,8 @@
 The range lookup is an equi-join on /16 bins followed by a ``between`` check.
 A bare ``between`` join would be planned as a nested loop; binning turns it into
 a hash join.  The binned range table is bounded by the IPv4 space (at most
-65,536 bins plus one per range), so it is broadcast once its row count has been
-checked, and the event side is never shuffled for the lookup.
+65,536 bins plus one per range), so Spark sends it to all executors unless it is
+larger than its broadcast limit.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from trailmetrics.functions.regions import DEFAULT_LAN_PROVINCE, UNKNOWN, split_
 from trailmetrics.functions.urls import ipv4_number, ipv4_text
 
 BIN_SHIFT = 16
-# Above this many binned rows the range table is joined by shuffle instead of broadcast.
-BROADCAST_MAX_BINNED_ROWS = 2_000_000
 
 
 def normalize_regions(ip_ranges: DataFrame, lan_province: str = DEFAULT_LAN_PROVINCE) -> DataFrame:
@@ -38,13 +36,6 @@ def binned_ranges(regions: DataFrame) -> DataFrame:
     )
 
 
-def _binned_row_count(regions: DataFrame) -> int:
-    total = regions.select(
-        F.sum(F.shiftright("end_ip", BIN_SHIFT) - F.shiftright("start_ip", BIN_SHIFT) + 1).alias("n")
-    ).first()["n"]
-    return int(total or 0)
-
-
 def attach_location(events: DataFrame, regions: DataFrame, ip_col: str = "ip", keep_number: bool = False) -> DataFrame:
     """Add country, province and city by the range holding each event's IPv4 address.
 
@@ -52,8 +43,6 @@ def attach_location(events: DataFrame, regions: DataFrame, ip_col: str = "ip", k
     ``regions`` is the output of :func:`normalize_regions`.
     """
     binned = binned_ranges(regions)
-    if _binned_row_count(regions) <= BROADCAST_MAX_BINNED_ROWS:
-        binned = F.broadcast(binned)
     with_number = events.withColumn("_ip_number", ipv4_number(F.col(ip_col)))
     with_number = with_number.withColumn("_ip_bin", F.shiftright("_ip_number", BIN_SHIFT))
     cond = (F.col("_ip_bin") == F.col("_bin")) & F.col("_ip_number").between(F.col("_start"), F.col("_end"))

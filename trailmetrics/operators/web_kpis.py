@@ -347,3 +347,21 @@ def approx_active_users(store: DataFrame, rsd: float = 0.01, exact_below: int =
     return est.join(exact, ["day", "platform"], "left").select(
         "day", "platform", F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias("est_active_users")
     )
+
+
+#: Sketches of 2^14 registers: a standard error of about 0.8 %, and exact counts for small groups.
+SUMMARY_SIZE = 14
+
+
+def visitor_summaries(store: DataFrame) -> DataFrame:
+    """``day, platform, visitors``: a mergeable sketch of each day's distinct visitors, small whatever their number."""
+    return kpi_rows(store, "visitor_id").groupBy("day", "platform").agg(F.hll_sketch_agg("visitor_id", SUMMARY_SIZE).alias("visitors"))
+
+
+def period_active_users(summaries: DataFrame) -> DataFrame:
+    """Estimated distinct visitors per week (from Sunday) and month, by platform and overall, from daily summaries."""
+    starts = F.array(F.struct(F.lit("week").alias("grain"), F.date_sub("day", F.dayofweek("day") - 1).alias("period_start")),
+                     F.struct(F.lit("month").alias("grain"), F.trunc("day", "month").alias("period_start")))
+    days = summaries.select(F.inline(starts), "platform", "visitors")
+    days = days.select("grain", "period_start", F.explode(F.array("platform", F.lit(ALL))).alias("platform"), "visitors")
+    return days.groupBy("grain", "period_start", "platform").agg(F.hll_sketch_estimate(F.hll_union_agg("visitors")).alias("est_active_users"))

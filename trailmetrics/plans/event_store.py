@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmetrics import schemas
+from trailmetrics.operators import web_kpis
+from trailmetrics.operators.event_parts import compact, late_event_report, read_events
 from trailmetrics.operators.tracking import run_tracking_etl
-from trailmetrics.session import inputs_fingerprint, path_exists, work_path
-from trailmetrics.sources.sinks import write_marker
+from trailmetrics.session import fresh_work_path, inputs_fingerprint, path_exists, work_path
+from trailmetrics.sources.sinks import publish_daily, write_marker
 from trailmetrics.sources.tables import read_table, table_path
 
 
@@ -38,6 +42,28 @@ def ensure_event_store(spark: SparkSession, tables_dir: str, rebuild: bool = Fal
     return events
 
 
+def add_log_folders(spark: SparkSession, tables_dir: str, root: str, folders: list[dt.date]) -> None:
+    """Add the beacons of some day folders to the part-based store under ``root``, one folder after another."""
+    log, ip_ranges = read_table(spark, tables_dir, "tracking_log"), read_table(spark, tables_dir, "ip_ranges")
+    for folder in folders:
+        run_tracking_etl(log.where(F.col("log_date") == F.lit(folder)), ip_ranges, f"{root}/events", f"{root}/quarantine")
+
+
+def event_store_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and late events per day of a store to which every day folder was added in turn, after merging its files."""
+    root = fresh_work_path(spark, "event-parts")
+    folders = [row["log_date"] for row in read_table(spark, tables_dir, "tracking_log").select("log_date").distinct().sort("log_date").collect()]
+    add_log_folders(spark, tables_dir, root, folders)
+    compact(spark, f"{root}/events")
+    return late_event_report(read_events(spark, f"{root}/events"))
+
+
+def period_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct visitors per week and month, from the visitor summaries that are kept for each day."""
+    daily = publish_daily(web_kpis.visitor_summaries(event_store(spark, tables_dir)), "visitor_summaries", tables_dir)
+    return web_kpis.period_active_users(daily)
+
+
 def open_event_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.EVENT_STORE).parquet(path).select(*schemas.EVENT_STORE_COLUMNS)
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from trailmetrics.functions.text import blank_to_null
 from trailmetrics.operators import geo, tracking, warehouse, web_calendar, web_journeys, web_kpis
+from trailmetrics.operators.event_parts import compact, live_parts, read_days, read_events
 from trailmetrics.operators.referrers import classify_referrers as classify
 from trailmetrics.plans.event_store import (ensure_event_store, event_store, last_store_day, open_event_store,
                                             store_root)
 from trailmetrics.session import fresh_work_path
-from trailmetrics.sources.sinks import current_snapshot, read_snapshot, write_daily, write_snapshot
+from trailmetrics.sources.sinks import current_snapshot, publish_daily, published_path, read_snapshot, write_daily, write_snapshot
 from trailmetrics.sources.tables import read_table, spread
 from trailmetrics.sources.tracking import (REASON_ACCEPTED, REASON_BAD_EVENT, REASON_BAD_TIME, REASON_MALFORMED,
                                            line_reasons, param)
@@ -27,13 +28,6 @@ def _accepted(spark, tables_dir):
     return tracking.accepted_lines(tracking.parsed_lines(_raw(spark, tables_dir)))
 
 
-def _published(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    """Store the rows as the days' KPI rows (replacing those days) and read them back."""
-    path = fresh_work_path(spark, name)
-    write_daily(df, path)
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
 # ---- ETL and per-line jobs -------------------------------------------------
 
 def tracking_log_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,7 +105,7 @@ def event_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- KPIs over the event store --------------------------------------------
 
 def new_users(spark, tables_dir):
-    return _published(web_kpis.new_users(event_store(spark, tables_dir)), spark, "new_users")
+    return publish_daily(web_kpis.new_users(event_store(spark, tables_dir)), "new_users", tables_dir)
 
 
 def new_users_by_browser(spark, tables_dir):
@@ -119,7 +113,7 @@ def new_users_by_browser(spark, tables_dir):
 
 
 def active_users(spark, tables_dir):
-    return _published(web_kpis.active_users(event_store(spark, tables_dir)), spark, "active_users")
+    return publish_daily(web_kpis.active_users(event_store(spark, tables_dir)), "active_users", tables_dir)
 
 
 def active_users_by_browser(spark, tables_dir):
@@ -127,7 +121,7 @@ def active_users_by_browser(spark, tables_dir):
 
 
 def active_members(spark, tables_dir):
-    return _published(web_kpis.active_members(event_store(spark, tables_dir)), spark, "active_members")
+    return publish_daily(web_kpis.active_members(event_store(spark, tables_dir)), "active_members", tables_dir)
 
 
 def active_members_by_browser(spark, tables_dir):
@@ -140,7 +134,7 @@ def _registry(spark, tables_dir):
 
 def new_members(spark, tables_dir):
     out = web_kpis.new_members(event_store(spark, tables_dir), _registry(spark, tables_dir))
-    return _published(out, spark, "new_members")
+    return publish_daily(out, "new_members", tables_dir)
 
 
 def new_members_by_browser(spark, tables_dir):
@@ -168,11 +162,11 @@ def hourly_session_length(spark, tables_dir):
 
 
 def view_depth_by_user(spark, tables_dir):
-    return _published(web_kpis.view_depth(event_store(spark, tables_dir), "visitor_id"), spark, "view_depth_user")
+    return publish_daily(web_kpis.view_depth(event_store(spark, tables_dir), "visitor_id"), "view_depth_user", tables_dir)
 
 
 def view_depth_by_session(spark, tables_dir):
-    return _published(web_kpis.view_depth(event_store(spark, tables_dir), "session_id"), spark, "view_depth_session")
+    return publish_daily(web_kpis.view_depth(event_store(spark, tables_dir), "session_id"), "view_depth_session", tables_dir)
 
 
 def page_views_by_browser(spark, tables_dir):
@@ -321,30 +315,60 @@ def approx_daily_active_users(spark, tables_dir, rsd: float = 0.01, exact_below:
     return web_kpis.approx_active_users(event_store(spark, tables_dir), rsd, exact_below)
 
 
+def _nightly_kpis(events: DataFrame, history: DataFrame, registry: DataFrame, rules: DataFrame) -> dict[str, DataFrame]:
+    """Every daily report table of the days in ``events``; ``history`` tells when a member first came."""
+    days = events.select("day").distinct()
+    new_members = {by_browser: web_kpis.new_members(history, registry, by_browser).join(F.broadcast(days), "day", "left_semi") for by_browser in (False, True)}
+    return {
+        "new_users": web_kpis.new_users(events), "new_users_by_browser": web_kpis.new_users(events, by_browser=True),
+        "active_users": web_kpis.active_users(events), "active_users_by_browser": web_kpis.active_users(events, by_browser=True),
+        "active_members": web_kpis.active_members(events), "active_members_by_browser": web_kpis.active_members(events, by_browser=True),
+        "new_members": new_members[False], "new_members_by_browser": new_members[True],
+        "session_stats": web_kpis.session_stats(events), "sessions_by_browser": web_kpis.session_stats(events, by_browser=True),
+        "hourly_active_users": web_kpis.hourly_active_users(events), "hourly_sessions": web_kpis.hourly_sessions(events),
+        "hourly_session_length": web_kpis.hourly_session_length(events), "page_views_by_browser": web_kpis.page_views_by_browser(events),
+        "location_stats": web_kpis.location_stats(events), "inbound_stats": web_kpis.inbound_stats(events, rules),
+        "inbound_bounces": web_kpis.inbound_bounces(events, rules),
+    }
+
+
+def nightly_table(spark, tables_dir, name: str) -> str:
+    """Where the nightly job keeps one of its tables: its event store, a report table, the stats or the member registry."""
+    return published_path(spark, f"nightly/{name}", tables_dir)
+
+
 def web_kpi_daily_refresh(spark, tables_dir, day=None):
-    """Nightly job for one day folder: add its beacons to the event store, recompute that day's
-    KPIs and totals, and upsert them into the wide stats table.
+    """Nightly job for one day folder (by default the last): add its beacons to the event store, recompute the
+    report tables of the days that got events, register new members and bring the wide stats table up to date.
 
-    The store is first built from the earlier day folders, as previous nights
-    would have left it; the day's lines (late lines of earlier days included)
-    are merged in without duplicates.
+    Everything is kept between nights. The first night also adds all earlier folders. Late lines refresh their own
+    day too, and a repeated night changes nothing. Returns the wide stats table.
     """
-    from trailmetrics.streaming.jobs import tracking_ingest_batch
-
-    raw = _raw(spark, tables_dir)
-    if day is None:
-        day = raw.select(F.max("log_date").alias("d")).first()["d"]
-    day_lit = F.lit(day).cast("date")
-    ip_ranges = read_table(spark, tables_dir, "ip_ranges")
-    base = fresh_work_path(spark, "daily_refresh")
-    store_path = f"{base}/events"
-    tracking.run_tracking_etl(raw.where(F.col("log_date") < day_lit), ip_ranges, store_path, f"{base}/quarantine")
-    tracking_ingest_batch(ip_ranges, store_path, f"{base}/quarantine-day")(raw.where(F.col("log_date") == day_lit), 0)
-    store = open_event_store(spark, store_path)
-    updates = _platform_updates(store, _registry(spark, tables_dir))
-    stats = warehouse.apply_updates(warehouse.empty_stats(spark), updates)
-    write_snapshot(stats, f"{base}/stats")
-    return read_snapshot(spark, f"{base}/stats").select(*warehouse.STATS_KEYS, *warehouse.STATS_METRICS, "created")
+    raw, ip_ranges, registry = _raw(spark, tables_dir), read_table(spark, tables_dir, "ip_ranges"), _registry(spark, tables_dir)
+    day = day or raw.select(F.max("log_date").alias("d")).first()["d"]
+    root = nightly_table(spark, tables_dir, "events")
+    before = live_parts(spark, root)
+    folder = F.col("log_date") == F.lit(day) if before else F.col("log_date") <= F.lit(day)
+    tracking.run_tracking_etl(raw.where(folder), ip_ranges, root, nightly_table(spark, tables_dir, "quarantine"))
+    refreshed = [d for d, parts in live_parts(spark, root).items() if parts != before.get(d)]
+    compact(spark, root)
+
+    history = read_events(spark, root)
+    kpis = _nightly_kpis(read_days(spark, root, refreshed), history, registry, read_table(spark, tables_dir, "referrer_rules"))
+    for name, rows in kpis.items():
+        write_daily(rows, nightly_table(spark, tables_dir, name))
+    members = warehouse.register_members(history, registry, day)
+    write_snapshot(members, nightly_table(spark, tables_dir, "member_registry"))
+
+    stored = {name: spark.read.schema(kpis[name].schema).parquet(nightly_table(spark, tables_dir, name))
+              for name in ("new_users", "active_users", "active_members", "new_members", "session_stats")}
+    last = last_store_day(history)
+    totals = [web_calendar.running_totals(stored[f"new_{who}"], f"new_{who}", f"total_{who}", last).select("day", "platform", f"total_{who}")
+              for who in ("users", "members")]
+    stats = nightly_table(spark, tables_dir, "stats")
+    earlier = read_snapshot(spark, stats) if current_snapshot(spark, stats) else warehouse.empty_stats(spark)
+    version = write_snapshot(warehouse.apply_updates(earlier, [*stored.values(), *totals]), stats)
+    return spark.read.parquet(version).select(*warehouse.STATS_KEYS, *warehouse.STATS_METRICS, "created")
 
 
 # ---- reference SQL (DuckDB, over views named as the input tables) ---------------

@@ -8,11 +8,14 @@ failed job leaves the previous version in place.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailmetrics.session import fresh_work_path, work_path
+
 COMMITS = "_COMMITTED"
 
 
@@ -69,6 +72,24 @@ def write_daily(df: DataFrame, path: str, day_col: str = "day") -> None:
         .partitionBy(day_col).parquet(path))
 
 
+def published_path(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """The fixed place of a published table about the inputs in ``tables_dir``."""
+    return work_path(spark, "published", hashlib.sha1(tables_dir.encode()).hexdigest()[:16], name)
+
+
+def publish_daily(df: DataFrame, name: str, tables_dir: str, day_col: str = "day") -> DataFrame:
+    """Publish rows in a table that later runs go on with; they replace the earlier rows of their days.
+
+    Returns the rows as first written aside, so they stay readable when a later run replaces them.
+    """
+    spark = df.sparkSession
+    staged = fresh_work_path(spark, name)
+    df.write.parquet(staged)
+    rows = spark.read.schema(df.schema).parquet(staged)
+    write_daily(rows, published_path(spark, name, tables_dir), day_col)
+    return rows
+
+
 def write_snapshot(df: DataFrame, base: str, partition_by: list[str] | None = None) -> str:
     """Write a new version of the table at ``base`` and publish it last; returns its folder.
 
