@@ -161,11 +161,12 @@ def test_rank_in_group_matches_plain_window(spark):
 def test_neighbours_from_factors_equal_stored_pairs(spark, tables_dir):
     sims = rec_jobs.item_similarity(spark, tables_dir)
     some = sims.select("product_id").distinct().orderBy("product_id").limit(25)
-    got = recommend.neighbours_of(some, rec_jobs.product_unit_factors(spark, tables_dir), 0.4, blocks=3)
     want = sims.join(some, "product_id", "left_semi")
-    a = {(r["product_id"], r["other_id"]): r["sim"] for r in got.collect()}
     b = {(r["product_id"], r["other_id"]): r["sim"] for r in want.collect()}
-    assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-9 for k in a)
+    for group_items in (500, 20):
+        got = recommend.neighbours_of(some, rec_jobs.product_unit_factors(spark, tables_dir), 0.4, group_items)
+        a = {(r["product_id"], r["other_id"]): r["sim"] for r in got.collect()}
+        assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-9 for k in a)
 
 
 def test_pruned_candidates_equal_naive_candidates(spark, tables_dir):

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from trailmetrics.operators import recommend
@@ -46,3 +47,17 @@ def test_cooccurrence_of_heavy_users_is_dealt_without_change(spark, monkeypatch)
         monkeypatch.setattr(recommend, "CHUNK_PRODUCTS", chunk)
         got = {(r.product_id, r["rank"], r.other_id, r.co, round(r.sim, 9)) for r in recommend.cooccurrence_similarity(ratings).collect()}
         assert got == expected
+
+
+def test_neighbours_in_tight_groups_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "LISTED_PER_TASK", 30)
+    draw = np.random.default_rng(5)
+    vectors = draw.normal(size=(12, 8))[draw.integers(0, 12, 600)] + draw.normal(scale=0.1, size=(600, 8))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    unit = spark.createDataFrame([(i - 300, v.tolist()) for i, v in enumerate(vectors)], "id bigint, unit array<double>")
+    listed = spark.createDataFrame([(i - 300,) for i in range(0, 600, 7)] * 2 + [(10_000,)], "product_id bigint")
+    sims = vectors @ vectors.T
+    expected = {(i - 300, j - 300) for i in range(0, 600, 7) for j in range(600) if i != j and sims[i, j] > 0.9}
+    got = recommend.neighbours_of(listed, unit, 0.9, group_items=10).collect()
+    assert len(got) == len(expected) and {(r.product_id, r.other_id) for r in got} == expected
+    assert recommend.neighbours_of(listed, unit.limit(0)).count() == 0

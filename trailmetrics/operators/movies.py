@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailmetrics.functions.text import strip_ws, word_runs
@@ -68,18 +68,35 @@ def field_postings(movies: DataFrame, fields: list[str]) -> tuple[DataFrame, Dat
     return terms.groupBy("movie_id", "field", "term", "dl").agg(F.count(F.lit(1)).alias("tf")), with_len
 
 
-def text_search(movies: DataFrame, queries: list[str], n: int = 100) -> DataFrame:
-    """BM25 per field (k1 1.2, b 0.75), best field wins; rows with score 0 are absent."""
-    spark = movies.sparkSession
+#: Folders that the stored index deals its terms over.
+TERM_BUCKETS = 64
+
+
+def _term_bucket(term: Column) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(TERM_BUCKETS)).cast("int")
+
+
+def write_term_index(movies: DataFrame, path: str) -> None:
+    """Store where each term stands: ``terms`` by bucket and term, and ``fields`` with the movies and the mean length of each field."""
     postings, lengths = field_postings(movies, SEARCH_FIELDS)
-    n_movies = movies.count()
-    avgdl = lengths.groupBy("field").agg(F.avg("dl").alias("avgdl"))
-    df = postings.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
+    (postings.withColumn("bucket", _term_bucket(F.col("term"))).repartition("bucket").sortWithinPartitions("bucket", "term")
+        .write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/terms"))
+    lengths.groupBy("field").agg(F.count("*").alias("movies"), F.avg("dl").alias("avgdl")).write.mode("overwrite").parquet(f"{path}/fields")
+
+
+def search_term_index(spark: SparkSession, path: str, queries: list[str], n: int = 100) -> DataFrame:
+    """BM25 per field (k1 1.2, b 0.75), best field wins; rows with score 0 are absent.
+
+    Only the buckets and row groups that hold a term of the queries are read.
+    """
     qs = spark.createDataFrame([(q,) for q in queries], "query string").select(
-        "query", F.explode(F.array_distinct(word_runs(F.col("query"), lower=True))).alias("term")
-    )
-    hits = qs.join(postings, "term").join(df, ["field", "term"]).join(avgdl, "field")
-    idf = F.log(1 + (F.lit(n_movies) - F.col("df") + 0.5) / (F.col("df") + 0.5))
+        "query", F.explode(F.array_distinct(word_runs(F.col("query"), lower=True))).alias("term"))
+    asked = qs.select("term", _term_bucket(F.col("term")).alias("bucket")).distinct().collect()
+    postings = spark.read.schema("movie_id long, field string, term string, dl int, tf long, bucket int").parquet(f"{path}/terms").where(
+        F.col("bucket").isin([r["bucket"] for r in asked]) & F.col("term").isin([r["term"] for r in asked]))
+    df = postings.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
+    hits = qs.join(postings, "term").join(df, ["field", "term"]).join(spark.read.parquet(f"{path}/fields"), "field")
+    idf = F.log(1 + (F.col("movies") - F.col("df") + 0.5) / (F.col("df") + 0.5))
     norm = F.col("tf") + BM25_K1 * (1 - BM25_B + BM25_B * F.col("dl") / F.col("avgdl"))
     part = idf * F.col("tf") * (BM25_K1 + 1) / norm
     per_field = hits.groupBy("query", "movie_id", "field").agg(F.sum(part).alias("s"))

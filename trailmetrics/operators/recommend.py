@@ -10,11 +10,12 @@ threshold.  Work is even across tasks and nothing is held for all items at once.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ ALS_SEED = 42
 CHUNK_PRODUCTS = 2000
 ITEMS_PER_BLOCK = 2000
 TERMS_PER_SLICE = 1024
+#: Items around one centre of the neighbour search, the most centres, and listed products that a task compares at once.
+GROUP_ITEMS, MAX_GROUPS, LISTED_PER_TASK = 500, 1024, 20_000
 
 
 def _dot(a: Column, b: Column) -> Column:
@@ -173,45 +176,69 @@ def _block_cosines(unit: DataFrame, products: Callable[[pd.DataFrame, pd.DataFra
     return replicated.groupBy("lo", "hi").applyInPandas(compute, "product_id long, other_id long, sim double")
 
 
-def neighbours_of(products: DataFrame, unit: DataFrame, min_sim: float = 0.4, blocks: int | None = None) -> DataFrame:
+def _unit_matrix(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.vstack(table.column("unit").to_numpy(zero_copy_only=False)).astype(np.float64)
+
+
+def neighbours_of(products: DataFrame, unit: DataFrame, min_sim: float = 0.4, group_items: int = GROUP_ITEMS) -> DataFrame:
     """(product_id, other_id, sim): every other item whose cosine with a listed product exceeds ``min_sim``.
 
-    The same pairs as :func:`cosine_pairs` restricted to the listed products, but
-    computed only for them: all items are split into blocks, the listed
-    products' vectors are sent to every block, and each block is one NumPy
-    product.  Work grows with (listed products x items), not items squared.
+    The same pairs as :func:`cosine_pairs` restricted to the listed products, but computed only for them. Items are
+    grouped around some of them, and a group has a radius, the angle to its farthest item. A listed product is sent
+    only to groups that can hold a neighbour: by the triangle inequality, those whose centre is not farther from it
+    than the angle of ``min_sim`` and the radius together. Large groups and long lists are split over further tasks.
     """
-    if blocks is None:
-        blocks = max(1, int(unit.sparkSession.conf.get("spark.sql.shuffle.partitions", "8")))
-    listed = products.select(F.col("product_id").alias("id")).distinct().join(unit, "id")
-    probes = listed.select("id", "unit", F.lit(True).alias("_probe"),
-                           F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block"))
-    items = unit.select("id", "unit", F.lit(False).alias("_probe"),
-                        F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("_block"))
-
-    def compute(pdf: pd.DataFrame) -> pd.DataFrame:
-        left = pdf[pdf["_probe"]]
-        right = pdf[~pdf["_probe"]]
-        empty = pd.DataFrame({"product_id": pd.Series([], dtype="int64"), "other_id": pd.Series([], dtype="int64"),
-                              "sim": pd.Series([], dtype="float64")})
-        if left.empty or right.empty:
-            return empty
-        a = np.vstack(left["unit"].to_numpy()).astype(np.float64)
-        b = np.vstack(right["unit"].to_numpy()).astype(np.float64)
-        ids_a = left["id"].to_numpy(dtype=np.int64)
-        ids_b = right["id"].to_numpy(dtype=np.int64)
-        out = []
-        for start in range(0, len(a), 2048):
-            sims = a[start:start + 2048] @ b.T
-            ia, ib = np.nonzero(sims > min_sim)
-            pa, pb, vals = ids_a[start + ia], ids_b[ib], sims[ia, ib]
-            keep = pa != pb
-            out.append(pd.DataFrame({"product_id": pa[keep], "other_id": pb[keep], "sim": vals[keep]}))
-        return pd.concat(out, ignore_index=True) if out else empty
-
-    return probes.unionByName(items).groupBy("_block").applyInPandas(
-        compute, "product_id long, other_id long, sim double"
-    )
+    centres = max(1, min(MAX_GROUPS, unit.count() // group_items))
+    centre = np.vstack([row["unit"] for row in unit.orderBy(F.xxhash64("id")).limit(centres).collect()] or [[1.0]])
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each item's nearest centre and its angle to it."""
+        for batch in batches:
+            if batch.num_rows:
+                cosines = np.clip(_unit_matrix(batch) @ centre.T, -1, 1)
+                yield pa.record_batch([*batch.columns, pa.array(cosines.argmax(axis=1)), pa.array(np.arccos(cosines.max(axis=1)))], ["id", "unit", "group", "angle"])
+
+    path = fresh_work_path(unit.sparkSession, "item-groups")
+    grouped = unit.select("id", "unit").mapInArrow(assign, "id long, unit array<double>, group long, angle double")
+    grouped.write.parquet(path)
+    grouped = unit.sparkSession.read.schema(grouped.schema).parquet(path)
+    # At most MAX_GROUPS rows come to the driver.
+    sizes = {row["group"]: (row["radius"], math.ceil(row["n"] / (2 * group_items)))
+             for row in grouped.groupBy("group").agg(F.max("angle").alias("radius"), F.count("*").alias("n")).collect()}
+    held = np.array(sorted(sizes), np.int64)
+    reach = math.acos(max(-1.0, min(1.0, min_sim))) + np.array([sizes[g][0] for g in held]) + 1e-6
+
+    def reachable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The parts of groups that may hold neighbours of each listed product."""
+        for batch in batches:
+            if batch.num_rows and len(held):
+                row, at = np.nonzero(np.arccos(np.clip(_unit_matrix(batch) @ centre[held].T, -1, 1)) <= reach)
+                parts = np.array([sizes[g][1] for g in held])[at]
+                part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+                listed = batch.take(pa.array(np.repeat(row, parts)))
+                yield pa.record_batch([*listed.columns, pa.array(np.repeat(held[at], parts)), pa.array(part)], ["id", "unit", "group", "part"])
+
+    listed = products.select(F.col("product_id").alias("id")).distinct().join(unit, "id").select("id", "unit")
+    slices = max(1, math.ceil(listed.count() / LISTED_PER_TASK))
+    probes = listed.mapInArrow(reachable, "id long, unit array<double>, group long, part long").withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(slices)))
+    parts = F.create_map(*(F.lit(x) for g in held.tolist() for x in (g, sizes[g][1]))) if len(held) else F.lit(None).cast("map<bigint,int>")
+    items = grouped.select("id", "unit", "group", F.pmod(F.xxhash64("id"), parts[F.col("group")]).alias("part"),
+                           F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(slices - 1).cast("bigint"))).alias("slice"))
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if len(left) and len(right):
+            a, b = _unit_matrix(left), _unit_matrix(right)
+            ids_a, ids_b = left.column("id").to_numpy(), right.column("id").to_numpy()
+            for start in range(0, len(a), 2048):
+                sims = a[start:start + 2048] @ b.T
+                i, j = np.nonzero(sims > min_sim)
+                keep = ids_a[start + i] != ids_b[j]
+                found.append((ids_a[start + i[keep]], ids_b[j[keep]], sims[i[keep], j[keep]]))
+        return pa.table(dict(zip(("product_id", "other_id", "sim"), map(np.concatenate, zip(*found)))))
+
+    key = ["group", "part", "slice"]
+    return probes.groupBy(*key).cogroup(items.groupBy(*key)).applyInArrow(compare, "product_id long, other_id long, sim double")
 
 
 def item_factor_similarity(factors: DataFrame, min_sim: float = 0.4) -> DataFrame:

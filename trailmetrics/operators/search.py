@@ -103,15 +103,12 @@ def approx_top_keywords(searches: DataFrame, n: int = 100, k: int = 2000) -> Dat
 
     Each task keeps a summary of at most ``k`` counters; summaries are summed per
     term and reduced once more, so memory is bounded by ``k`` per task and the
-    merged table has at most k rows per task.  With k = 2000 every estimate is
+    merged table has at most k rows per task; the searches are read once.  With k = 2000 every estimate is
     within 0.05% of all term occurrences, and any term above that share survives.
     """
     merged = heavy_hitter_summaries(query_terms(searches), k).groupBy("term").agg(F.sum("count").alias("count"))
-    w = Window.orderBy(F.desc("count"), F.asc("term"))
-    ranked = merged.orderBy(F.desc("count"), F.asc("term")).limit(k + 1).withColumn("_pos", F.row_number().over(w))
-    cut_row = ranked.where(F.col("_pos") == k + 1).select("count").first()
-    cut = int(cut_row["count"]) if cut_row else 0
-    reduced = ranked.where(F.col("_pos") <= k).select(
-        "term", (F.col("count") - F.lit(cut)).alias("est_occurrences")
-    ).where(F.col("est_occurrences") > 0)
+    kept = merged.orderBy(F.desc("count"), F.asc("term")).limit(k + 1)
+    everything = Window.partitionBy()
+    cut = F.when(F.count("*").over(everything) > k, F.min("count").over(everything)).otherwise(0)
+    reduced = kept.select("term", (F.col("count") - cut).alias("est_occurrences")).where(F.col("est_occurrences") > 0)
     return top_n(reduced, [F.desc("est_occurrences"), F.asc("term")], n).select("term", "est_occurrences")

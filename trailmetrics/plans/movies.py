@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailmetrics.operators import movies as mv
 from trailmetrics.plans.catalog import rating_events
-from trailmetrics.session import fresh_work_path
-from trailmetrics.sources.tables import read_table
+from trailmetrics.session import fresh_work_path, inputs_fingerprint, path_exists, work_path
+from trailmetrics.sources.sinks import write_marker
+from trailmetrics.sources.tables import read_table, table_path
 
 DEFAULT_TEXT_QUERIES = ["winter storm", "secret garden", "the last journey"]
 DEFAULT_GENRE_QUERIES = ["drama", "comdy", "scifi", "war"]
@@ -35,7 +36,12 @@ def append_item_tags(spark, tables_dir):
 
 
 def text_search(spark, tables_dir, queries: list[str] | None = None, n: int = 100):
-    return mv.text_search(_movies(spark, tables_dir), queries or DEFAULT_TEXT_QUERIES, n)
+    """Movies that fit each query, from a term index that is stored once per version of the catalogue."""
+    index = work_path(spark, "movie_terms", inputs_fingerprint([table_path(tables_dir, "movies")]))
+    if not path_exists(spark, f"{index}/_READY"):
+        mv.write_term_index(_movies(spark, tables_dir), index)
+        write_marker(spark, f"{index}/_READY")
+    return mv.search_term_index(spark, index, queries or DEFAULT_TEXT_QUERIES, n)
 
 
 def more_like_this(spark, tables_dir, seeds: DataFrame | None = None, n: int = 10):
