@@ -61,3 +61,48 @@ def test_neighbours_in_tight_groups_equal_brute_force(spark, monkeypatch):
     got = recommend.neighbours_of(listed, unit, 0.9, group_items=10).collect()
     assert len(got) == len(expected) and {(r.product_id, r.other_id) for r in got} == expected
     assert recommend.neighbours_of(listed, unit.limit(0)).count() == 0
+
+
+def test_backtest_equals_a_plain_reading(spark, monkeypatch):
+    """Small slices and blocks, so the factor lists come from several tasks."""
+    monkeypatch.setattr(recommend, "SLICE_USERS", 4)
+    monkeypatch.setattr(recommend, "BLOCK_PRODUCTS", 7)
+    draw = np.random.default_rng(2)
+    day, n = 86_400, 3
+    rows = [(int(draw.integers(0, 15)), int(draw.zipf(1.4) % 30), float(draw.integers(1, 6)), int(draw.integers(0, 90)) * day) for _ in range(260)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, product_id bigint, score double, rated_at bigint")
+    last = max(r[3] for r in rows)
+    training, test = [r for r in rows if r[3] <= last - 30 * day], [r for r in rows if r[3] > last - 30 * day]
+    seen: dict[int, set] = {}
+    for u, p, *_ in training:
+        seen.setdefault(u, set()).add(p)
+    targets = {(u, p) for u, p, *_ in test if u in seen and p not in seen[u]}
+    users = {u for u, _ in targets}
+    popular = Counter(p for _, p, *_ in training)
+    given = {(u, p) for u in users for p in sorted(popular.keys() - seen[u], key=lambda p: (-popular[p], p))[:n]}
+    pairs = recommend.cooccurrence_similarity(spark.createDataFrame([r[:2] for r in training], "user_id bigint, product_id bigint")).collect()
+    cf = set()
+    for u in users:
+        score = Counter()
+        for r in pairs:
+            if r.product_id in seen[u] and r.other_id not in seen[u]:
+                score[r.other_id] += r.sim
+        cf |= {(u, p) for p in sorted(score, key=lambda p: (-round(score[p], 9), p))[:n]}
+    got = {r.method: r for r in recommend.backtest(ratings, 30, n).collect()}
+    assert got.keys() == {"popular", "item_cf", "factors"}
+    for name, expected in (("popular", given), ("item_cf", cf)):
+        r = got[name]
+        assert (r.users, r.targets, r.recommended, r.hits) == (len(users), len(targets), len(expected), len(expected & targets))
+        assert r.precision == pytest.approx(r.hits / r.recommended) and r.recall == pytest.approx(r.hits / r.targets)
+    assert 0 < got["factors"].recommended <= n * len(users)
+    nothing = recommend.backtest(ratings.limit(0)).collect()
+    assert {(r.users, r.targets, r.recommended, r.precision, r.recall) for r in nothing} == {(0, 0, 0, None, None)} and len(nothing) == 3
+
+
+def test_factor_lists_leave_out_rated_products(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "BLOCK_PRODUCTS", 3)
+    rows = [(u, p, 5.0) for u in range(6) for p in range(12) if (u + p) % 3]
+    ratings = spark.createDataFrame(rows, "user_id bigint, product_id bigint, score double")
+    got = recommend.unseen_by_factors(ratings.select("user_id").distinct(), ratings, 20).collect()
+    assert {(r.user_id, r.product_id) for r in got} <= {(u, p) for u in range(6) for p in range(12)} - {r[:2] for r in rows}
+    assert len(got) == len({(r.user_id, r.product_id) for r in got}) > 0

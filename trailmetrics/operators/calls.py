@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trailmetrics.functions.timeparts import utc_day_from_seconds
@@ -45,9 +45,12 @@ def parse_call_messages(messages: DataFrame, value_col: str = "value") -> DataFr
     return staged.withColumn("reason", reason).drop("_f")
 
 
-def load_calls(messages: DataFrame) -> DataFrame:
+def load_calls(messages: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Distinct well-formed calls: redeliveries of the same four fields collapse to one."""
     parsed = parse_call_messages(messages)
+    if observation is not None:
+        parsed = parsed.observe(observation, F.count("*").alias("read"), F.count_if(F.col("reason").isNull()).alias("kept"),
+                                F.count_if(F.col("reason").isNotNull()).alias("dropped"))
     return parsed.where(F.col("reason").isNull()).select(*CALL_COLUMNS).distinct()
 
 

@@ -41,9 +41,12 @@ def parse_product_lines(feed: DataFrame, line_col: str = "line") -> DataFrame:
     return staged.withColumn("reason", reason).drop("_f")
 
 
-def load_products(feed: DataFrame) -> DataFrame:
+def load_products(feed: DataFrame, observation: Observation | None = None) -> DataFrame:
     """One row per product id; among duplicate ids the smallest stripped name wins."""
-    valid = parse_product_lines(feed).where(F.col("reason").isNull())
+    parsed = parse_product_lines(feed)
+    if observation is not None:
+        parsed = parsed.observe(observation, F.count_if(F.col("reason").isNull()).alias("kept"), F.count_if(F.col("reason").isNotNull()).alias("dropped"))
+    valid = parsed.where(F.col("reason").isNull())
     best = valid.groupBy("product_id").agg(F.min(F.struct("name", "image_url", "categories", "tags")).alias("_p"))
     return best.select("product_id", "_p.name", "_p.image_url", "_p.categories", "_p.tags")
 
@@ -57,7 +60,7 @@ def load_ratings(raw: DataFrame, observation: Observation | None = None) -> Data
     finite = F.col("score").isNotNull() & ~F.isnan("score") & (F.abs("score") != float("inf"))
     staged = raw.withColumn("_ok", F.coalesce(finite, F.lit(False)))
     if observation is not None:
-        staged = staged.observe(observation, F.count_if(~F.col("_ok")).alias("rejected"))
+        staged = staged.observe(observation, F.count_if("_ok").alias("kept"), F.count_if(~F.col("_ok")).alias("dropped"))
     return staged.where("_ok").select(*RATING_COLUMNS, F.timestamp_seconds("rated_at").alias("rated_ts"))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,8 @@ ITEMS_PER_BLOCK = 2000
 TERMS_PER_SLICE = 1024
 #: Items around one centre of the neighbour search, the most centres, and listed products that a task compares at once.
 GROUP_ITEMS, MAX_GROUPS, LISTED_PER_TASK = 500, 1024, 20_000
+#: Users and products that a task compares when recommendations are judged.
+SLICE_USERS, BLOCK_PRODUCTS = 5_000, 20_000
 
 
 def _dot(a: Column, b: Column) -> Column:
@@ -450,3 +453,99 @@ def score_candidates(candidates: DataFrame, recent: DataFrame, sims: DataFrame |
 
 def text_tokens(col: Column) -> Column:
     return word_runs(col, lower=True)
+
+
+# ---- judging recommenders -------------------------------------------------------
+
+
+def split_by_time(ratings: DataFrame, holdout_days: int) -> tuple[DataFrame, DataFrame]:
+    """Ratings before and within the last ``holdout_days`` days of the table."""
+    last = ratings.agg(F.max("rated_at")).first()[0] or 0
+    recent = F.col("rated_at") > last - holdout_days * 86_400
+    return ratings.where(~recent), ratings.where(recent)
+
+
+def later_products(training: DataFrame, test: DataFrame) -> DataFrame:
+    """``user_id, product_id``: what users of the training rows rated later for the first time."""
+    pairs = test.select("user_id", "product_id").distinct().join(training.select("user_id", "product_id").distinct(), ["user_id", "product_id"], "left_anti")
+    return pairs.join(training.select("user_id").distinct(), "user_id", "left_semi")
+
+
+def unseen_popular(users: DataFrame, training: DataFrame, n: int) -> DataFrame:
+    """Each user's n most rated products among those they have not rated.
+
+    A user with r rated products finds them among the n + r most rated ones, so only that many places are tried.
+    """
+    seen = training.select("user_id", "product_id").distinct().join(users, "user_id", "left_semi")
+    places = Window.orderBy(F.desc("ratings"), F.asc("product_id"))
+    popular = training.groupBy("product_id").agg(F.count("*").alias("ratings")).withColumn("place", F.row_number().over(places))
+    tried = users.join(seen.groupBy("user_id").agg(F.count("*").alias("rated")), "user_id", "left").select(
+        "user_id", F.explode(F.sequence(F.lit(1), (F.coalesce("rated", F.lit(0)) + n).cast("int"))).alias("place"))
+    unseen = tried.join(popular, "place").join(seen, ["user_id", "product_id"], "left_anti")
+    return top_per_owner(unseen, n, "user_id", [F.asc("place")]).select("user_id", "product_id")
+
+
+def unseen_cooccurring(users: DataFrame, training: DataFrame, n: int) -> DataFrame:
+    """Each user's n unrated products with the highest similarity, summed over the products they have rated."""
+    seen = training.select("user_id", "product_id").distinct().join(users, "user_id", "left_semi")
+    reached = seen.join(cooccurrence_similarity(training).select("product_id", "other_id", "sim"), "product_id")
+    scored = reached.groupBy("user_id", F.col("other_id").alias("product_id")).agg(F.sum("sim").alias("score")).join(seen, ["user_id", "product_id"], "left_anti")
+    return top_per_owner(scored, n, "user_id", [F.desc("score"), F.asc("product_id")]).select("user_id", "product_id")
+
+
+def unseen_by_factors(users: DataFrame, training: DataFrame, n: int) -> DataFrame:
+    """Each user's n unrated products with the highest positive dot product of factors.
+
+    Users are cut into slices and products into blocks. A task finds the best of one block for one slice, and the best of all blocks remain.
+    """
+    vectors = als_factors(train_als(training, *(dense_ids(training.select(c)) for c in ("user_id", "product_id"))))
+    seen = training.join(users, "user_id", "left_semi").groupBy("user_id").agg(F.collect_set("product_id").alias("seen"))
+    asked = vectors.where("kind = 'user'").select(F.col("id").alias("user_id"), F.col("factors").alias("unit")).join(seen, "user_id")
+    products = vectors.where("kind = 'product'").select("id", F.col("factors").alias("unit"))
+    slices, blocks = (math.ceil(max(1, table.count()) / size) for table, size in ((users, SLICE_USERS), (products, BLOCK_PRODUCTS)))
+
+    def dealt(table: DataFrame, id_col: str, own: str, parts: int, other: str, others: int) -> DataFrame:
+        return table.withColumn(own, F.pmod(F.xxhash64(id_col), F.lit(parts))).withColumn(other, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(others - 1).cast("bigint"))))
+
+    def best(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if len(left) and len(right):
+            right = right.sort_by("id")
+            ids, factors = right.column("id").to_numpy(), _unit_matrix(right)
+            for start in range(0, len(left), 256):
+                part = left.slice(start, 256)
+                scores = _unit_matrix(part) @ factors.T
+                for row, (user, rated) in enumerate(zip(part.column("user_id").to_pylist(), part.column("seen").to_pylist())):
+                    scores[row, np.isin(ids, rated)] = 0
+                    # Products ascend by id and the sort is stable, so ties go to the lower id.
+                    order = np.argsort(-scores[row], kind="stable")[:n]
+                    order = order[scores[row, order] > 0]
+                    found.append((np.full(len(order), user), ids[order], scores[row, order]))
+        return pa.table(dict(zip(("user_id", "product_id", "score"), map(np.concatenate, zip(*found)))))
+
+    sides = dealt(asked, "user_id", "slice", slices, "block", blocks), dealt(products, "id", "block", blocks, "slice", slices)
+    scored = sides[0].groupBy("slice", "block").cogroup(sides[1].groupBy("slice", "block")).applyInArrow(best, "user_id bigint, product_id bigint, score double")
+    return top_per_owner(scored, n, "user_id", [F.desc("score"), F.asc("product_id")]).select("user_id", "product_id")
+
+
+def backtest(ratings: DataFrame, holdout_days: int = 30, n: int = 10) -> DataFrame:
+    """How many of the users' later products each method foresees from earlier ratings.
+
+    One row per method, ``method, users, targets, recommended, hits, precision, recall``; a share of nothing is null.
+    """
+    training, test = split_by_time(ratings, holdout_days)
+    path = fresh_work_path(ratings.sparkSession, "backtest-targets")
+    later_products(training, test).write.parquet(path)
+    targets = ratings.sparkSession.read.schema("user_id long, product_id long").parquet(path)
+    users = targets.select("user_id").distinct()
+    totals = targets.agg(F.count_distinct("user_id").alias("users"), F.count("*").alias("targets"))
+    methods = {"popular": unseen_popular, "item_cf": unseen_cooccurring}
+    if not training.isEmpty():
+        methods["factors"] = unseen_by_factors
+    given = [method(users, training, n).select(F.lit(name).alias("method"), "user_id", "product_id") for name, method in methods.items()]
+    hits = reduce(DataFrame.unionByName, given).join(targets.withColumn("hit", F.lit(True)), ["user_id", "product_id"], "left")
+    counted = hits.groupBy("method").agg(F.count("*").alias("recommended"), F.count_if("hit").alias("hits"))
+    names = ratings.sparkSession.createDataFrame([(name,) for name in ("popular", "item_cf", "factors")], "method string")
+    rows = names.crossJoin(F.broadcast(totals)).join(counted, "method", "left").fillna(0, ["recommended", "hits"])
+    return rows.select("method", "users", "targets", "recommended", "hits", F.try_divide("hits", "recommended").alias("precision"),
+                       F.try_divide("hits", "targets").alias("recall"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from trailmetrics.operators import batch
 from trailmetrics.session import fresh_work_path
+from trailmetrics.sources.sinks import publish_loaded
 from trailmetrics.sources.tables import read_table
 
 
@@ -14,14 +15,9 @@ def _traffic(spark, tables_dir):
 
 
 def load_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _traffic(spark, tables_dir)
-
-
-def load_traffic_report(spark: SparkSession, tables_dir: str) -> dict:
-    """Kept and dropped line counts of the traffic log (one pass)."""
-    obs = Observation("traffic")
-    batch.load_traffic(read_table(spark, tables_dir, "traffic_log"), obs).write.format("noop").mode("overwrite").save()
-    return dict(obs.get)
+    """The traffic table, replacing the previous version."""
+    read = Observation("traffic")
+    return publish_loaded(batch.load_traffic(read_table(spark, tables_dir, "traffic_log"), read), read, "traffic", tables_dir)
 
 
 def traffic_totals(spark, tables_dir):
@@ -70,7 +66,9 @@ def route_by_keyword(spark, tables_dir, keyword: str = "ERROR"):
 
 
 def clean_log_lines(spark, tables_dir, min_fields: int = 12):
-    return batch.clean_log_lines(read_table(spark, tables_dir, "app_log"), min_fields)
+    """Access-log lines with enough fields, as a table that replaces the previous version."""
+    read = Observation("log_lines")
+    return publish_loaded(batch.clean_log_lines(read_table(spark, tables_dir, "app_log"), min_fields, read), read, "log_lines", tables_dir)
 
 
 def join_orders_products(spark, tables_dir):

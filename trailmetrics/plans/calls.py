@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trailmetrics import schemas
 from trailmetrics.operators import calls
 from trailmetrics.session import fresh_work_path, inputs_fingerprint, path_exists, work_path
+from trailmetrics.sources.sinks import publish_loaded
 from trailmetrics.sources.tables import read_table, spread, table_path
 
 
@@ -16,10 +17,11 @@ def _messages(spark, tables_dir):
 
 
 def load_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct calls; rejected messages are quarantined with their reason."""
+    """The calls table, replacing the previous version; rejected messages are quarantined with their reason."""
     messages = _messages(spark, tables_dir)
     calls.rejected_calls(messages).write.mode("overwrite").partitionBy("reason").parquet(fresh_work_path(spark, "call_rejects"))
-    return calls.load_calls(messages)
+    read = Observation("calls")
+    return publish_loaded(calls.load_calls(messages, read), read, "calls", tables_dir)
 
 
 def mirror_calls(spark, tables_dir):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trailmetrics.operators import applog, ratings
 from trailmetrics.session import fresh_work_path
-from trailmetrics.sources.sinks import read_snapshot, write_snapshot
+from trailmetrics.sources.sinks import publish_loaded, read_snapshot, write_snapshot
 from trailmetrics.sources.tables import read_table, spread
 
 
@@ -25,19 +25,16 @@ def rating_events(spark, tables_dir) -> DataFrame:
 
 def load_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products table, replacing the previous version; rejected lines are quarantined."""
-    feed = read_table(spark, tables_dir, "product_feed")
-    base = fresh_work_path(spark, "products")
-    ratings.rejected_products(feed).write.parquet(f"{base}-rejects")
-    write_snapshot(ratings.load_products(feed), base)
-    return read_snapshot(spark, base).select(*ratings.PRODUCT_COLUMNS)
+    feed, read = read_table(spark, tables_dir, "product_feed"), Observation("products")
+    ratings.rejected_products(feed).write.parquet(fresh_work_path(spark, "product-rejects"))
+    return publish_loaded(ratings.load_products(feed, read), read, "products", tables_dir).select(*ratings.PRODUCT_COLUMNS)
 
 
 def load_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ratings table, replacing the previous version; the rejected count is observed while writing."""
-    obs = Observation("ratings")
-    base = fresh_work_path(spark, "ratings")
-    write_snapshot(ratings.load_ratings(read_table(spark, tables_dir, "product_ratings"), obs), base)
-    return read_snapshot(spark, base).select(*ratings.RATING_COLUMNS, "rated_ts")
+    """Ratings table, replacing the previous version."""
+    read = Observation("ratings")
+    loaded = ratings.load_ratings(read_table(spark, tables_dir, "product_ratings"), read)
+    return publish_loaded(loaded, read, "ratings", tables_dir).select(*ratings.RATING_COLUMNS, "rated_ts")
 
 
 def _written(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:

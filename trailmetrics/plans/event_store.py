@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,15 +43,22 @@ def ensure_event_store(spark: SparkSession, tables_dir: str, rebuild: bool = Fal
     return events
 
 
-def add_log_folders(spark: SparkSession, tables_dir: str, root: str, folders: list[dt.date]) -> None:
-    """Add the beacons of some day folders to the part-based store under ``root``, one folder after another."""
+def add_log_folders(spark: SparkSession, tables_dir: str, root: str, folders: list[dt.date], at_once: int = 8) -> None:
+    """Add the beacons of some day folders to the part-based store under ``root``, each folder as an addition of its own.
+
+    Additions don't touch each other's files, so ``at_once`` of them run side by side.
+    """
     log, ip_ranges = read_table(spark, tables_dir, "tracking_log"), read_table(spark, tables_dir, "ip_ranges")
-    for folder in folders:
+
+    def add(folder: dt.date) -> None:
         run_tracking_etl(log.where(F.col("log_date") == F.lit(folder)), ip_ranges, f"{root}/events", f"{root}/quarantine")
 
+    with ThreadPoolExecutor(at_once) as pool:
+        list(pool.map(add, folders))
+
 
 def event_store_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Events and late events per day of a store to which every day folder was added in turn, after merging its files."""
+    """Events and late events per day of a store to which every day folder was added by itself, after merging its files."""
     root = fresh_work_path(spark, "event-parts")
     folders = [row["log_date"] for row in read_table(spark, tables_dir, "tracking_log").select("log_date").distinct().sort("log_date").collect()]
     add_log_folders(spark, tables_dir, root, folders)

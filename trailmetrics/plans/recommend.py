@@ -146,6 +146,10 @@ def score_candidates(spark, tables_dir, min_sim: float = 0.4):
                                       unit=product_unit_factors(spark, tables_dir))
 
 
+def recommender_backtest(spark, tables_dir, holdout_days: int = 30, n: int = 10):
+    return recommend.backtest(rating_rows(spark, tables_dir), holdout_days, n)
+
+
 # ---- reference SQL (DuckDB, over views named as the input tables) ---------------
 
 ITEM_COOCCURRENCE_SQL = f"""

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from trailmetrics.operators import search
+from trailmetrics.sources.sinks import publish_loaded
 from trailmetrics.sources.tables import read_table
 
 
@@ -13,7 +14,9 @@ def _searches(spark, tables_dir):
 
 
 def load_search_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _searches(spark, tables_dir)
+    """The searches table, replacing the previous version."""
+    read = Observation("searches")
+    return publish_loaded(search.load_search_log(read_table(spark, tables_dir, "search_log"), read), read, "searches", tables_dir)
 
 
 def keyword_counts(spark, tables_dir):

@@ -12,7 +12,7 @@ import hashlib
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from trailmetrics.session import fresh_work_path, work_path
 
@@ -90,6 +90,18 @@ def publish_daily(df: DataFrame, name: str, tables_dir: str, day_col: str = "day
     return rows
 
 
+def publish_loaded(df: DataFrame, observation: Observation, name: str, tables_dir: str) -> DataFrame:
+    """Replace the loaded table ``name``, and beside it the line counts that ``observation`` gathers while it is written.
+
+    Returns the rows of the version just written.
+    """
+    spark = df.sparkSession
+    version = write_snapshot(df, published_path(spark, name, tables_dir))
+    counts = spark.createDataFrame([(outcome, int(lines or 0)) for outcome, lines in observation.get.items()], "outcome string, lines bigint")
+    write_snapshot(counts.coalesce(1), published_path(spark, f"{name}_report", tables_dir))
+    return spark.read.schema(df.schema).parquet(version).select(*df.columns)
+
+
 def write_snapshot(df: DataFrame, base: str, partition_by: list[str] | None = None) -> str:
     """Write a new version of the table at ``base`` and publish it last; returns its folder.
 
