@@ -86,3 +86,9 @@ def test_repeats_of_odd_rows(odd_docs, no_docs):
     assert sum(got.values()) == len(ODD_ROWS)
     assert got[6, 30_000, 30_000] == 1
     assert repeated_passages.remove_repeats(no_docs).count() == 0
+
+
+def test_repeats_that_go_on_equally_after_their_pieces():
+    """Equal pieces in a row have suffixes that are equal to the end of what is compared."""
+    found = {(size, tuple(sorted(at.tolist()))) for at, size in repeated_passages.maximal_repeats([b"abcdefg"] * 4, 5)}
+    assert (7, (0, 8, 16, 24)) in found

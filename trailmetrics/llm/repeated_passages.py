@@ -114,7 +114,8 @@ def maximal_repeats(pieces: list[bytes], length: int) -> Iterator[tuple[np.ndarr
         if changes[hi] == changes[lo]:
             continue
         room = starts[piece[lo:hi + 1]] + sizes[piece[lo:hi + 1]] - at[lo:hi + 1]
-        shared = np.minimum((suffixes[lo + 1:hi + 1] != suffixes[lo:hi]).argmax(axis=1), np.minimum(room[1:], room[:-1]))
+        differs = suffixes[lo + 1:hi + 1] != suffixes[lo:hi]
+        shared = np.minimum(np.where(differs.any(axis=1), differs.argmax(axis=1), width), np.minimum(room[1:], room[:-1]))
         for first, last, size in _intervals(shared.tolist()):
             if changes[lo + last] != changes[lo + first]:
                 yield at[lo + first:lo + last + 1], size
