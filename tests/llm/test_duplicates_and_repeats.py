@@ -1,5 +1,7 @@
 from collections import Counter
 
+import numpy as np
+
 from trailmetrics.llm import near_duplicates, repeated_passages
 
 from .conftest import ODD_ROWS, table, varied
@@ -92,3 +94,28 @@ def test_repeats_that_go_on_equally_after_their_pieces():
     """Equal pieces in a row have suffixes that are equal to the end of what is compared."""
     found = {(size, tuple(sorted(at.tolist()))) for at, size in repeated_passages.maximal_repeats([b"abcdefg"] * 4, 5)}
     assert (7, (0, 8, 16, 24)) in found
+
+
+def test_links_among_many_texts_of_one_template(spark):
+    """Texts that share most words with all others, while few pairs are alike enough to be linked."""
+    rng = np.random.default_rng(5)
+    base = [f"w{k}" for k in range(120)]
+    rows, sets = [], []
+    for i in range(1500):
+        words = base.copy()
+        for at in rng.choice(120, 5, replace=False):
+            words[at] = f"v{at}x{rng.integers(10)}"
+        rows.append((i, " ".join(words)))
+        sets.append({tuple(words[k:k + 2]) for k in range(119)})
+    column = {shingle: k for k, shingle in enumerate(sorted(set().union(*sets)))}
+    held = np.zeros((len(sets), len(column)), np.float32)
+    for i, shingles in enumerate(sets):
+        held[i, [column[s] for s in shingles]] = 1
+    common, size = held @ held.T, held.sum(axis=1)
+    linked = 100 * common >= 80 * (size[:, None] + size - common)
+    root = np.arange(len(sets))
+    while (smaller := np.where(linked, root, len(sets)).min(axis=1)).tolist() != root.tolist():
+        root = smaller
+    assert 50 < len(set(root.tolist())) < 1450
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(table(spark, rows), shingle_words=2).collect()}
+    assert got == dict(enumerate(root.tolist()))

@@ -7,6 +7,10 @@ with it: dense regions need a deep prefix, sparse ones a short one. A small sket
 each signature drops most false candidates where they are found. The rest is settled on the
 full shingle sets: in every round each group of linked classes checks its candidate link to
 the smallest neighbouring group, until no candidate joins two groups.
+
+Where many different texts follow one template, no order separates those that are alike enough
+from those that are not quite. Such crowded regions are then searched exactly: two texts can only
+be linked if they share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -24,16 +28,19 @@ from trailmetrics.llm.storage import write_and_read
 from trailmetrics.llm.wordhash import LOWER_ASCII, Chunk, mix, split_words, text_chunks
 
 SKETCH_HASHES = 64
+RARITY_BITS = 20
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """``trees`` sorted orders of ``depth`` MinHash values; runs of at most ``region`` classes that
-    share a prefix are compared in full, longer ones along their order."""
+    share a prefix are compared in full, longer ones along their order. Where more than ``region``
+    classes share ``crowd_depth`` values, the links between their groups are searched exactly."""
 
     trees: int = 16
     depth: int = 8
     region: int = 8
+    crowd_depth: int = 5
     sketch_share: float = 0.6
 
 
@@ -138,8 +145,15 @@ def neighbour_pairs(keys: np.ndarray, sketches: np.ndarray, settings: ForestSett
     return a[alike], b[alike]
 
 
-def _forest_links(classes: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Candidate links ``(a, b)`` with a < b between classes, from all trees."""
+def crowded_rows(keys: np.ndarray, settings: ForestSettings) -> np.ndarray:
+    """Positions of the rows of one sorted tree whose first ``crowd_depth`` values more than ``region`` rows share."""
+    shared = (keys[1:, :settings.crowd_depth] == keys[:-1, :settings.crowd_depth]).all(axis=1)
+    run = np.concatenate([[0], np.cumsum(~shared)])
+    return np.flatnonzero(np.bincount(run)[run] > settings.region)
+
+
+def _forest_links(classes: DataFrame, settings: ForestSettings) -> tuple[DataFrame, DataFrame]:
+    """Candidate links ``(a, b)`` with a < b between classes, from all trees, and the crowded runs ``(set_key, run)``."""
     width = 2 * settings.depth
     sketch_bytes = SKETCH_HASHES // 4
     rows = classes.select(
@@ -152,15 +166,22 @@ def _forest_links(classes: DataFrame, settings: ForestSettings) -> DataFrame:
     edge = 2 * settings.region
 
     def links(table: pa.Table) -> pa.Table:
-        """Candidate links between rows of a sorted table; both columns hold set keys."""
+        """Candidate links ``a, b`` between rows of a sorted table, and its crowded rows ``a`` with their ``run``."""
         tree = table.column("tree").to_numpy()
         prefixes = np.frombuffer(b"".join(table.column("prefix").to_pylist()), ">u2").reshape(len(tree), -1)
         sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(tree), -1)
         cuts = np.flatnonzero(tree[1:] != tree[:-1]) + 1
-        found = [tuple(lo + at for at in neighbour_pairs(prefixes[lo:hi], sketches[lo:hi], settings))
-                 for lo, hi in zip([0, *cuts], [*cuts, len(tree)])]
+        parts = list(zip([0, *cuts], [*cuts, len(tree)]))
+        found = [tuple(lo + at for at in neighbour_pairs(prefixes[lo:hi], sketches[lo:hi], settings)) for lo, hi in parts]
         a, b = (np.concatenate(x) for x in zip(*found))
-        return pa.table({"a": table.column("set_key").take(a), "b": table.column("set_key").take(b)})
+        crowded = np.concatenate([lo + crowded_rows(prefixes[lo:hi], settings) for lo, hi in parts])
+        runs = [bytes([tree[at]]) + prefixes[at, :settings.crowd_depth].tobytes() for at in crowded]
+        keys = table.column("set_key")
+        return pa.table({
+            "a": pa.chunked_array([*keys.take(a).chunks, *keys.take(crowded).chunks], pa.binary()),
+            "b": pa.chunked_array([*keys.take(b).chunks, pa.nulls(len(crowded), pa.binary())], pa.binary()),
+            "run": pa.chunked_array([pa.nulls(len(a), pa.binary()), pa.array(runs, pa.binary())], pa.binary()),
+        })
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links inside this part of the order, and its first and last rows for the seams between parts."""
@@ -182,13 +203,14 @@ def _forest_links(classes: DataFrame, settings: ForestSettings) -> DataFrame:
         return links(table.sort_by([(c, "ascending") for c in order]))
 
     found = write_and_read(ordered.mapInArrow(
-        scan, "a binary, b binary, seam int, tree int, prefix binary, set_key binary, sketch binary"), "forest-links")
-    across = found.where("seam is not null").groupBy("seam").applyInArrow(join_seam, "a binary, b binary")
-    links_found = found.where("seam is null").select("a", "b").union(across).where("a <> b")
-    return links_found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        scan, "a binary, b binary, run binary, seam int, tree int, prefix binary, set_key binary, sketch binary"), "forest-links")
+    across = found.where("seam is not null").groupBy("seam").applyInArrow(join_seam, "a binary, b binary, run binary")
+    either = found.where("seam is null").select("a", "b", "run").union(across)
+    pairs = either.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return pairs, either.where("run is not null").select(F.col("a").alias("set_key"), "run").distinct()
 
 
-_SCANNED = pa.schema([("a", pa.binary()), ("b", pa.binary()), ("seam", pa.int32()), ("tree", pa.int32()),
+_SCANNED = pa.schema([("a", pa.binary()), ("b", pa.binary()), ("run", pa.binary()), ("seam", pa.int32()), ("tree", pa.int32()),
                       ("prefix", pa.binary()), ("set_key", pa.binary()), ("sketch", pa.binary())])
 
 
@@ -248,14 +270,13 @@ def _roots(parents: DataFrame) -> DataFrame:
 CAREFUL_ROUNDS = 2
 
 
-def _linked_classes(links: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """``set_key, root`` for every class that confirmed links join to a smaller one.
+def _linked_classes(links: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``set_key, root`` for every class that confirmed links join to a smaller one, beginning with ``groups``.
 
+    ``links`` name the classes ``a, b`` and their present groups ``ga, gb``.
     In the first rounds each group confirms its link to its smallest neighbour only, which settles nearly
     all links of large groups; whatever still joins different groups is then confirmed at once.
     """
-    links = links.select("a", "b", F.col("a").alias("ga"), F.col("b").alias("gb"))
-    groups = links.select(F.col("a").alias("set_key"), F.col("a").alias("root")).limit(0)
     turn = 0
     while not links.isEmpty():
         if turn == CAREFUL_ROUNDS:
@@ -281,6 +302,70 @@ def _linked_classes(links: DataFrame, sets: DataFrame, similarity: float) -> Dat
     return groups
 
 
+def rarity_levels(sets: DataFrame) -> np.ndarray:
+    """How common shingles are: one byte for each of 2 ** RARITY_BITS ranges of hashes, on a logarithmic scale."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << RARITY_BITS, np.int64)
+        for batch in batches:
+            for shingles in batch.column("shingles"):
+                np.add.at(counts, _hash_range(np.frombuffer(shingles.as_buffer(), np.uint64)), 1)
+        held = np.flatnonzero(counts)
+        yield pa.record_batch({"part": pa.array(held, pa.int32()), "n": pa.array(counts[held], pa.int64())})
+
+    counted = sets.select("shingles").mapInArrow(count, "part int, n bigint").groupBy("part").agg(F.sum("n").alias("n")).toArrow()
+    levels = np.zeros(1 << RARITY_BITS, np.uint8)
+    levels[counted.column("part").to_numpy()] = np.minimum(255, 8 * np.log2(counted.column("n").to_numpy()))
+    return levels
+
+
+def _hash_range(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
+
+
+def _crowded_links(crowds: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """All links ``a, b, ga, gb`` that may exist between different groups of a crowded run.
+
+    Every set is sorted by the rarity of its shingles. Sets that are alike enough share a shingle near
+    the front of both, and enough shingles can follow the first one that they share.
+    """
+    percent = round(100 * similarity)
+    placed = crowds.join(groups, "set_key", "left").select("set_key", "run", F.coalesce("root", "set_key").alias("root"))
+    mixed = placed.groupBy("run").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    unsettled = write_and_read(placed.join(mixed, "run", "left_semi").select("set_key", "root").distinct(), "forest-crowds")
+    if unsettled.isEmpty():
+        return unsettled.selectExpr("set_key a", "set_key b", "root ga", "root gb")
+    held = write_and_read(sets.join(unsettled, "set_key"), "forest-crowded-sets")
+    levels = rarity_levels(held)
+
+    def fronts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, shingles, places, sizes = [], [], [], []
+            for row, value in enumerate(batch.column("shingles")):
+                hashes = np.frombuffer(value.as_buffer(), np.uint64)
+                front = len(hashes) - -(-percent * len(hashes) // 100) + 1
+                shingles.append(hashes[np.argsort(levels[_hash_range(hashes)], kind="stable")[:front]].view(np.int64))
+                places.append(np.arange(front))
+                rows.append(np.full(front, row))
+                sizes.append(np.full(front, len(hashes)))
+            at = pa.array(np.concatenate(rows))
+            yield pa.record_batch({
+                "shingle": pa.array(np.concatenate(shingles)), "place": pa.array(np.concatenate(places), pa.int32()),
+                "size": pa.array(np.concatenate(sizes), pa.int32()), "set_key": batch.column("set_key").take(at), "root": batch.column("root").take(at)})
+
+    front = write_and_read(held.select("set_key", "root", "shingles").mapInArrow(
+        fronts, "shingle bigint, place int, size int, set_key binary, root binary"), "forest-fronts")
+    x, y = front.alias("x"), front.alias("y")
+    common = F.lit(100 + percent) * (1 + F.least(F.expr("x.size - x.place - 1"), F.expr("y.size - y.place - 1")))
+    pairs = x.where(F.expr(f"{100 + percent} * (size - place) >= {2 * percent} * size")).join(y, (
+        F.expr("x.shingle = y.shingle and x.root <> y.root and struct(x.size, x.set_key) < struct(y.size, y.set_key)")
+        & (common >= percent * F.expr("x.size + y.size"))))
+    low = F.expr("x.set_key < y.set_key")
+    sides = [F.when(low, F.col(f"{p}.{c}")).otherwise(F.col(f"{q}.{c}")).alias(name)
+             for p, q, c, name in (("x", "y", "set_key", "a"), ("y", "x", "set_key", "b"), ("x", "y", "root", "ga"), ("y", "x", "root", "gb"))]
+    return write_and_read(pairs.select(*sides).distinct(), "forest-crowded-links")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
                           similarity: float = 0.8, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``similarity`` of their word shingles.
@@ -294,10 +379,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     signed = write_and_read(_signed(texts.withColumn("text_hash", F.xxhash64("text")), shingle_words, settings), "forest-signed")
     classes = write_and_read(signed.where("set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "forest-classes")
-    links = write_and_read(_forest_links(classes, settings), "forest-candidates")
-    linked = links.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    links, crowds = (write_and_read(found, name) for found, name in zip(_forest_links(classes, settings), ("forest-candidates", "forest-runs")))
+    linked = links.select(F.explode(F.array("a", "b")).alias("set_key")).union(crowds.select("set_key")).distinct()
     sets = write_and_read(_full_sets(texts, classes.join(linked, "set_key").select("set_key", "doc_id"), shingle_words), "forest-sets")
-    groups = _linked_classes(links, sets, similarity)
+    alone = classes.select("set_key", F.col("set_key").alias("root")).limit(0)
+    groups = _linked_classes(links.select("a", "b", F.col("a").alias("ga"), F.col("b").alias("gb")), alone, sets, similarity)
+    groups = _linked_classes(_crowded_links(crowds, groups, sets, similarity), groups, sets, similarity)
     members = classes.select("set_key", "doc_id").join(groups, "set_key", "left").select(
         "set_key", "doc_id", F.coalesce("root", "set_key").alias("root"))
     smallest = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
