@@ -150,3 +150,33 @@ def test_template_of_one_section_is_removed(spark):
     pages = [(i, f"https://site.example/{'shop' if i % 5 < 2 else 'news'}/{i}", page(i)) for i in range(50)]
     rows = html_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in rows} == {i: f"T{i}\n{varied(i, 12)}" for i in range(50)}
+
+
+def main_texts(spark, pages: list[tuple]) -> dict[int, str]:
+    rows = html_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string, text long, host string, template int"))
+    return {r.page_id: r.text for r in rows.collect()}
+
+
+def test_sections_of_an_article_stay(spark):
+    page = ("<body><div id='sidebar'>side</div><article><h1>T</h1><h2 id='related-work' class='search'>Related work</h2><p>One.</p>"
+            "<section id='social-history' class='notice-of-death'><h2>Social history</h2><p>Two.</p></section>"
+            "<div class='wide ad-box'>Buy</div><div class='related'><h3>More</h3>Other</div><p data-id='comments'>Three.</p></article>")
+    assert main_texts(spark, [(1, "https://a.example/1", page, 0, "h", 0)]) == {1: "T\nRelated work\nOne.\nSocial history\nTwo.\nThree."}
+
+
+def test_copied_articles_stay_and_recurring_parts_go(spark):
+    def page(i: int, text: int) -> str:
+        return f"<body><div><p>Sent from our office.</p></div><div>visit {i}</div><article><h2>Summary</h2><p>{varied(text, 30)}</p><p>All rights with us.</p></article>"
+    copies = [(i, f"https://copy.example/{i}", page(7, 7), 0, "h", 0) for i in range(12)]
+    nearly = [(100 + i, f"https://near.example/{i}", page(i, 7), 0, "h", 0) for i in range(12)]
+    others = [(200 + i, f"https://news.example/{i}", page(i, i), 0, "h", 0) for i in range(12)]
+    texts = main_texts(spark, copies + nearly + others)
+    assert {texts[i] for i in [*range(12), *range(100, 112)]} == {f"Summary\n{varied(7, 30)}\nAll rights with us."}
+    assert [texts[200 + i] for i in range(12)] == [f"Summary\n{varied(i, 30)}" for i in range(12)]
+
+
+def test_odd_pages(spark):
+    long = "<article>" + "<p>word &amp; word</p>" * 40_000
+    texts = main_texts(spark, [(1, None, long, 0, "h", 0), (2, None, "<<<>>>&#x110000;</p></div>", None, None, None), (2, "", None, 1, "", 1)])
+    assert texts[1] == "\n".join(["word & word"] * 40_000)
+    assert main_texts(spark, []) == {}

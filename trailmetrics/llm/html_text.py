@@ -2,7 +2,9 @@
 
 Each page is cut into blocks of text under a tree of block elements. The subtrees of all pages are hashed
 and counted in Spark per host and per section of it, the first folder of the URL; a subtree that recurs on
-most pages of either is part of the site's template, not of the article. Elements that say what they are, such as menus and adverts, go as well.
+most different pages of either is part of the site's template, not of the article. Elements that say what they
+are, such as menus and adverts, go as well. Inside the article only elements whose whole label says so go, and
+headings stay.
 """
 
 from __future__ import annotations
@@ -33,10 +35,14 @@ _CLOSED_BY_NEXT = {"p": frozenset({"p"}), "li": frozenset({"p", "li"}), "dt": fr
                    "tr": frozenset({"p", "td", "th", "tr"}), "td": frozenset({"p", "td", "th"}), "th": frozenset({"p", "td", "th"}),
                    "option": frozenset({"option"})}
 _ENDS_PARAGRAPH = frozenset({"p"})
-_LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_ASIDE_LABEL = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|sidebar|side|menu|nav\w*|breadcrumbs?|comments?|"
-    r"respond|replies|disqus|footer|contentinfo|complementary|share|sharing|social|related|newsletter|subscribe|popup|modal|login|search)(?![a-z])", re.I)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_LABELS = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_ASIDE_WORDS = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|sidebar|side|menu|nav\w*|breadcrumbs?|comments?|"
+                r"respond|replies|disqus|footer|contentinfo|complementary|share|sharing|social|related|newsletter|subscribe|popup|modal|login|search)")
+_ASIDE_LABEL = re.compile(rf"(?<![a-z]){_ASIDE_WORDS}(?![a-z])", re.I)
+_WHOLE_ASIDE_LABEL = re.compile(
+    rf"(?<![^\s\"']){_ASIDE_WORDS}(?:[_-]+(?:area|articles?|bar|block|box|buttons?|container|form|icons?|items?|links?|list|posts?|section|slot|thread|unit|wrapper))?"
+    r"(?![^\s\"'])", re.I)
 _HEADER_LABEL = re.compile(r"(?<![a-z])(?:header|masthead|topbar)(?![a-z])", re.I)
 
 
@@ -50,6 +56,22 @@ class Element(NamedTuple):
     order: int
 
 
+def _says_aside(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether the tag or the labels of an element say that it is no article text.
+
+    Inside the article ids do not count, as they name its sections, and a label must be such a word as a whole.
+    """
+    if tag in _NEVER_TEXT or tag == "header" and not in_article:
+        return True
+    if not attributes or tag in _HEADINGS or tag in ("html", "body", "main"):
+        return False
+    labels = _LABELS.findall(attributes)
+    if in_article:
+        return any(name.lower() != "id" and _WHOLE_ASIDE_LABEL.search(value) for name, value in labels)
+    joined = " ".join(value for _, value in labels)
+    return bool(_ASIDE_LABEL.search(joined) or tag == "div" and _HEADER_LABEL.search(joined))
+
+
 def parse(page: str) -> tuple[list[str], list[Element]]:
     """The blocks of text of a page and its block elements, in the order in which they end."""
     blocks: list[str] = []
@@ -90,10 +112,7 @@ def parse(page: str) -> tuple[list[str], list[Element]]:
             end_element()
         if tag == "hr":
             continue
-        labels = " ".join(_LABELS.findall(match[4])) if match[4] else ""
-        in_article = any(open_tag in ("article", "main") for open_tag, *_ in stack)
-        aside = tag in _NEVER_TEXT or bool(labels and tag not in ("html", "body", "main") and _ASIDE_LABEL.search(labels))
-        aside = aside or not in_article and (tag == "header" or bool(labels and tag == "div" and _HEADER_LABEL.search(labels)))
+        aside = _says_aside(tag, match[4], any(open_tag in ("article", "main") for open_tag, *_ in stack))
         order += 1
         stack.append((tag, len(blocks), aside, order))
     text.append(page[done:])
@@ -103,8 +122,8 @@ def parse(page: str) -> tuple[list[str], list[Element]]:
     return blocks, elements
 
 
-def _article_blocks(blocks: list[str], elements: list[Element]) -> list[bool]:
-    """Which blocks are article text by what their elements say; inside ``article`` or ``main`` where a page has them."""
+def _article_blocks(blocks: list[str], elements: list[Element]) -> tuple[list[bool], bool]:
+    """Which blocks are article text by what their elements say, and whether an ``article`` or ``main`` holds them."""
     kept = [True] * len(blocks)
     anchors = [e for e in elements if e.tag in ("main", "article", "h1") and not e.aside and e.first < e.last]
     for e in elements:
@@ -116,28 +135,40 @@ def _article_blocks(blocks: list[str], elements: list[Element]) -> list[bool]:
         if a.tag != "h1":
             inside[a.first:a.last] = [True] * (a.last - a.first)
     chosen = [k and i for k, i in zip(kept, inside)]
-    return chosen if any(chosen) else kept
+    return (chosen, True) if any(chosen) else (kept, False)
+
+
+def _hash(parts: list[str]) -> int:
+    return xxhash.xxh3_64_intdigest("\n".join(parts).encode("utf-8", "replace")) - (1 << 63)
 
 
 def _subtree_hash(blocks: list[str], element: Element) -> int:
-    return xxhash.xxh3_64_intdigest("\n".join([element.tag, *blocks[element.first:element.last]]).encode("utf-8", "replace")) - (1 << 63)
+    return _hash([element.tag, *blocks[element.first:element.last]])
 
 
-def subtree_hashes(page: str) -> set[int]:
-    """Hashes of the subtrees of a page that hold article text so far."""
+def subtree_hashes(page: str) -> tuple[int, set[int]]:
+    """A hash of all text of a page, and those of its subtrees that hold text, headings left out."""
     blocks, elements = parse(page)
-    kept = _article_blocks(blocks, elements)
-    return {_subtree_hash(blocks, e) for e in elements if any(kept[e.first:e.last])}
+    return _hash(blocks), {_subtree_hash(blocks, e) for e in elements if e.first < e.last and e.tag not in _HEADINGS}
 
 
 def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
-    """The article's blocks, one a line, without the subtrees in ``template``."""
+    """The article's blocks, one a line, without the subtrees in ``template``.
+
+    A marked article of which nothing but headings would be left is a copy of one that the site shows often; it stays.
+    """
     blocks, elements = parse(page)
-    kept = _article_blocks(blocks, elements)
-    if template:
-        for e in elements:
-            if any(kept[e.first:e.last]) and _subtree_hash(blocks, e) in template:
-                kept[e.first:e.last] = [False] * (e.last - e.first)
+    recurring = [False] * len(blocks)
+    heading = [False] * len(blocks)
+    for e in elements:
+        if e.tag in _HEADINGS:
+            heading[e.first:e.last] = [True] * (e.last - e.first)
+        elif template and e.first < e.last and _subtree_hash(blocks, e) in template:
+            recurring[e.first:e.last] = [True] * (e.last - e.first)
+    article, marked = _article_blocks(blocks, elements)
+    kept = [a and not r for a, r in zip(article, recurring)]
+    if marked and not any(k and not h for k, h in zip(kept, heading)):
+        kept = article
     return "\n".join(b for b, k in zip(blocks, kept) if k)
 
 
@@ -154,19 +185,21 @@ def section_of(url: Column) -> Column:
 def site_templates(pages: DataFrame, share: float = TEMPLATE_SHARE, least: int = TEMPLATE_PAGES) -> DataFrame:
     """``section, template``: hashes of the subtrees on at least ``share`` of the pages of a section or of its host.
 
-    They are on ``least`` pages there. A list holds at most 2 / ``share`` times the subtrees of an average page,
+    They are on ``least`` pages there. Pages with the same text count once. A list holds at most 2 / ``share`` times the subtrees of an average page,
     however large the host.
     """
     places = F.explode(F.array("host", "section")).alias("place")
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sorted(subtree_hashes(page.as_py() or "")) for page in batch.column("html")]
-            yield pa.record_batch({"host": batch.column("host"), "section": batch.column("section"), "subtrees": pa.array(found, pa.list_(pa.int64()))})
-
-    subtrees = pages.select("host", "section", "html").mapInArrow(hashes, "host string, section string, subtrees array<bigint>")
-    counts = subtrees.select(places, "subtrees").select("place", F.explode("subtrees").alias("subtree")).groupBy("place", "subtree").count()
-    sizes = pages.select(places).groupBy("place").agg(F.count("*").alias("pages"))
+            found = [subtree_hashes(page.as_py() or "") for page in batch.column("html")]
+            yield pa.record_batch({"host": batch.column("host"), "section": batch.column("section"), "page": pa.array([page for page, _ in found], pa.int64()),
+                                   "subtrees": pa.array([sorted(subtrees) for _, subtrees in found], pa.list_(pa.int64()))})
+
+    hashed = pages.select("host", "section", "html").mapInArrow(hashes, "host string, section string, page bigint, subtrees array<bigint>")
+    different = write_and_read(hashed.select(places, "page", "subtrees").dropDuplicates(["place", "page"]), "page-subtrees")
+    counts = different.select("place", F.explode("subtrees").alias("subtree")).groupBy("place", "subtree").count()
+    sizes = different.groupBy("place").agg(F.count("*").alias("pages"))
     recurring = counts.where(F.col("count") >= least).join(sizes, "place").where(F.col("count") >= share * F.col("pages"))
     sections = pages.select("host", "section").distinct().select("section", places)
     return sections.join(recurring, "place").groupBy("section").agg(F.collect_set("subtree").alias("template"))
