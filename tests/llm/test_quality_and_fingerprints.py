@@ -33,6 +33,14 @@ def test_rules_keep_prose_and_reject_junk(spark):
     assert kept.columns == docs.columns
 
 
+def test_scripts_without_spaces_are_kept(spark):
+    chinese = "磨坊位于河边道路向北转弯的地方每年秋天农民都会用马车运来粮食因为它的旧水轮仍然比他们能买到的任何发动机转得更快"
+    thai = "โรงสีตั้งอยู่ริมแม่น้ำตรงที่ถนนเลี้ยวไปทางเหนือและทุกฤดูใบไม้ร่วงชาวนาจะนำข้าวมาด้วยเกวียน"
+    texts = ["。".join([chinese] * 2), thai, chinese * 3 + "增长了5%，" * 7 + chinese[20:], "x" * 400, "word" * 20 + " " + "y" * 90]
+    kept = quality_rules.keep_good_documents(table(spark, list(enumerate(texts))))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
+
+
 def test_quality_of_an_empty_table(no_docs):
     assert quality_rules.quality_report(no_docs).count() == 0
     assert quality_rules.keep_good_documents(no_docs).count() == 0

@@ -3,6 +3,9 @@
 Each rule is a boolean expression that is true for a text to reject. The cost and the
 selectivity of every rule are measured on a sample; the rules then run in the order of
 rejections per second, and a text that one rule rejects never reaches the next.
+
+Rules that relate something to the number of words count two characters as a word in
+scripts that put no spaces between words, such as Chinese and Thai.
 """
 
 from __future__ import annotations
@@ -15,7 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = r"[ \t-\r]+"
+SYMBOLS = r"[#*$%&|<>]"
 WINDOW_WORDS = 8
+LONGEST_MEAN_WORD = 25.0
+UNSPACED_SCRIPTS = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+MEASUREMENTS = 3
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -58,7 +65,7 @@ def stuttered_words(words: Column) -> Column:
 
 def count_symbols(text: Column) -> Column:
     """Number of markup and currency symbols, which prose hardly has."""
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[#*$%&|<>]")).cast("long")
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(SYMBOLS)).cast("long")
 
 
 @dataclass(frozen=True)
@@ -69,8 +76,19 @@ class QualityRule:
     rejects: Callable[[Column, Column], Column]
 
 
+def _mean_length(text: Column, words: Column) -> Column:
+    return F.length(text) / (F.size(words) + 1)
+
+
+def word_count(text: Column, words: Column) -> Column:
+    """Number of words; a text whose words seem too long is searched for scripts without spaces."""
+    return F.when(_mean_length(text, words) <= LONGEST_MEAN_WORD, F.size(words).cast("double")).otherwise(
+        F.size(words) + F.regexp_count(text, F.lit(UNSPACED_SCRIPTS)) / 2)
+
+
 def _share_above(text: Column, pattern: str, words: Column, share: float) -> Column:
-    return F.regexp_count(text, F.lit(pattern)) > F.greatest(F.lit(5), share * F.size(words))
+    found = F.regexp_count(text, F.lit(pattern))
+    return (found > 5) & (found > share * word_count(text, words))
 
 
 BULK_RULES = (
@@ -78,13 +96,14 @@ BULK_RULES = (
     QualityRule("repeated_passages", lambda text, words: repeated_words(words) > F.greatest(F.lit(64), 0.5 * F.size(words))),
 )
 STYLE_RULES = (
-    QualityRule("symbols", lambda text, words: count_symbols(text) > F.greatest(F.lit(5), 0.1 * F.size(words))),
+    QualityRule("symbols", lambda text, words: _share_above(text, SYMBOLS, words, 0.1)),
     QualityRule("exclamations", lambda text, words: _share_above(text, "[!?]{2,}", words, 0.1)),
     QualityRule("capitals", lambda text, words: _share_above(text, r"(?<!\S)[^\p{Ll}\s]*\p{Lu}{2}[^\p{Ll}\s]*(?!\S)", words, 0.3)),
     QualityRule("repeated_lines", lambda text, words: repeated_lines(text) > F.greatest(F.lit(2), 0.3 * F.size(F.split(text, "\n")))),
     QualityRule("stuttering", lambda text, words: stuttered_words(words) > 0.2 * F.size(words)),
     QualityRule("few_letters", lambda text, words: _share_above(text, r"(?<!\S)[^\p{L}\s]+(?!\S)", words, 0.3)),
-    QualityRule("word_length", lambda text, words: ~(F.length(text) / (F.size(words) + 1)).between(2.5, 25.0)),
+    QualityRule("word_length", lambda text, words: (_mean_length(text, words) < 2.5)
+                | (F.length(text) / (word_count(text, words) + 1) > LONGEST_MEAN_WORD)),
 )
 DEFAULT_RULES = BULK_RULES + STYLE_RULES
 
@@ -93,18 +112,29 @@ def order_rules(docs: DataFrame, rules: tuple[QualityRule, ...], text_col: str =
                 sample_rows: int = 2000) -> list[QualityRule]:
     """Order ``rules`` by rejections per second, both measured on about ``sample_rows`` rows.
 
+    A rule's cost is its shortest time of a few, less that of a rule that does nothing.
     The order changes the cost only, never which texts are rejected.
     """
     fraction = min(1.0, sample_rows / max(1, docs.count()))
     sample = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")).sample(fraction, seed=7)
     sample = sample.withColumn("words", split_words(F.col("text"))).persist()
+
+    def measure(rejects: Column) -> tuple[float, int]:
+        """Shortest time of the measurements, in seconds, and the number of rejected rows."""
+        times = []
+        for _ in range(MEASUREMENTS):
+            began = time.perf_counter()
+            rejected = sample.where(rejects).count()
+            times.append(time.perf_counter() - began)
+        return min(times), rejected
+
     try:
         sample.count()
+        idle, _ = measure(F.length("text") + F.size("words") < 0)
         measured = []
         for rule in rules:
-            began = time.perf_counter()
-            rejected = sample.where(rule.rejects(F.col("text"), F.col("words"))).count()
-            measured.append(((rejected + 0.5) / (time.perf_counter() - began), rule))
+            seconds, rejected = measure(rule.rejects(F.col("text"), F.col("words")))
+            measured.append(((rejected + 0.5) / max(seconds - idle, 0.001), rule))
     finally:
         sample.unpersist()
     return [rule for _, rule in sorted(measured, key=lambda m: -m[0])]
