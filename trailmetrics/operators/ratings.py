@@ -101,14 +101,14 @@ def search_items_by_name(products: DataFrame, pattern: str = "耳机") -> DataFr
     return products.where(F.col("name").rlike(pattern)).select("product_id", "name")
 
 
-def rating_history(ratings: DataFrame, stream: DataFrame | None) -> DataFrame:
-    """File ratings and streamed product ratings as one history with an order key.
+def rating_history(ratings: DataFrame, stream: DataFrame | None, domain: str = "product") -> DataFrame:
+    """File ratings and the streamed ratings of one ``domain`` as one history with an order key.
 
-    Columns: user_id, product_id, score, rated_at, from_stream, msg_offset.
+    Columns: user_id, product_id (the rated item), score, rated_at, from_stream, msg_offset.
     """
     history = ratings.select(*RATING_COLUMNS, F.lit(False).alias("from_stream"), F.lit(None).cast("bigint").alias("msg_offset"))
     if stream is not None:
-        streamed = stream.where(F.col("domain") == "product").select(
+        streamed = stream.where(F.col("domain") == domain).select(
             "user_id", F.col("item_id").alias("product_id"), "score", "rated_at",
             F.lit(True).alias("from_stream"), "msg_offset",
         )

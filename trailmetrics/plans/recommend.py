@@ -6,6 +6,8 @@ work folder; the jobs that need factors load it instead of retraining.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,10 +22,22 @@ from trailmetrics.sources.tables import table_path
 
 
 def factor_model(spark: SparkSession, tables_dir: str) -> recommend.FactorModel:
-    """The stored model of this input, trained if needed. It counts as stored once its marker is written, last of all."""
+    """The stored model of the product ratings."""
     path = work_path(spark, "als_model", inputs_fingerprint([table_path(tables_dir, "product_ratings")]))
+    return _stored_model(spark, path, lambda: rating_rows(spark, tables_dir))
+
+
+def movie_factor_model(spark: SparkSession, tables_dir: str) -> recommend.FactorModel:
+    """The stored model of the movie ratings in the application log; movies take the place of products."""
+    path = work_path(spark, "movie_als_model", inputs_fingerprint([table_path(tables_dir, "app_log")]))
+    return _stored_model(spark, path, lambda: rating_events(spark, tables_dir).where("domain = 'movie'").select(
+        "user_id", F.col("item_id").alias("product_id"), "score"))
+
+
+def _stored_model(spark: SparkSession, path: str, ratings: Callable[[], DataFrame]) -> recommend.FactorModel:
+    """The model at ``path``, trained if needed. It counts as stored once its marker is written, last of all."""
     if not path_exists(spark, f"{path}/_READY"):
-        rows = rating_rows(spark, tables_dir)
+        rows = ratings()
         for column, name in (("user_id", "users"), ("product_id", "products")):
             recommend.dense_ids(rows.select(column)).write.mode("overwrite").parquet(f"{path}/{name}")
         trained = recommend.train_als(rows, *(spark.read.parquet(f"{path}/{name}") for name in ("users", "products")))
@@ -138,6 +152,10 @@ def product_unit_factors(spark, tables_dir) -> DataFrame:
     return recommend.unit_factors(recommend.als_factors(factor_model(spark, tables_dir)))
 
 
+def movie_unit_factors(spark, tables_dir) -> DataFrame:
+    return recommend.unit_factors(recommend.als_factors(movie_factor_model(spark, tables_dir)))
+
+
 def score_candidates(spark, tables_dir, min_sim: float = 0.4):
     history = _history(spark, tables_dir)
     triggers = recommend.latest_stream_ratings(history.where("from_stream"))
