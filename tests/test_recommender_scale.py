@@ -106,3 +106,20 @@ def test_factor_lists_leave_out_rated_products(spark, monkeypatch):
     got = recommend.unseen_by_factors(ratings.select("user_id").distinct(), ratings, 20).collect()
     assert {(r.user_id, r.product_id) for r in got} <= {(u, p) for u in range(6) for p in range(12)} - {r[:2] for r in rows}
     assert len(got) == len({(r.user_id, r.product_id) for r in got}) > 0
+
+
+def test_cooccurrence_never_makes_rows_of_pairs(spark, monkeypatch):
+    """One user rated everything, so every pair of products is co-rated and most are equally similar."""
+    monkeypatch.setattr(recommend, "CHUNK_PRODUCTS", 100)
+    monkeypatch.setattr(recommend, "STRIP_ENTRIES", 3)
+    rows = [(1, p) for p in range(300)] + [(u, p) for u in range(2, 40) for p in (u, 2 * u, 299 - u)] + [(None, 5)]
+    near = recommend.cooccurrence_similarity(spark.createDataFrame(rows, "user_id bigint, product_id bigint"), 4)
+    assert "Join" not in near._jdf.queryExecution().executedPlan().toString()
+    n, held, co = Counter(p for _, p in rows), {}, Counter()
+    for user, product in rows:
+        if user:
+            held.setdefault(user, Counter())[product] += 1
+    for c in held.values():
+        co.update({(a, b): c[a] * c[b] for a in c for b in c if a != b})
+    best = {a: sorted((-co[a, b] / math.sqrt(n[a] * n[b]), b) for b in range(300) if a != b)[:4] for a in range(300)}
+    assert {(r.product_id, r["rank"], r.other_id, -r.sim) for r in near.collect()} == {(a, i, b, sim) for a, top in best.items() for i, (sim, b) in enumerate(top, 1)}
