@@ -123,3 +123,19 @@ def test_cooccurrence_never_makes_rows_of_pairs(spark, monkeypatch):
         co.update({(a, b): c[a] * c[b] for a in c for b in c if a != b})
     best = {a: sorted((-co[a, b] / math.sqrt(n[a] * n[b]), b) for b in range(300) if a != b)[:4] for a in range(300)}
     assert {(r.product_id, r["rank"], r.other_id, -r.sim) for r in near.collect()} == {(a, i, b, sim) for a, top in best.items() for i, (sim, b) in enumerate(top, 1)}
+
+
+def test_neighbours_beyond_those_needed_are_left_out(spark):
+    draw = np.random.default_rng(8)
+    vectors = draw.normal(size=(400, 3)) + 3
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    unit = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id bigint, unit array<double>")
+    history = spark.createDataFrame([(1, 7), (1, 8), (1, 8), (2, 7), (3, 9)], "user_id bigint, product_id bigint")
+    triggers = spark.createDataFrame([(1, 7), (2, 7), (3, 9)], "user_id bigint, product_id bigint")
+    needed = recommend.needed_neighbours(triggers, history, 5)
+    assert {tuple(r) for r in needed.collect()} == {(7, 7), (9, 6)}
+    near = recommend.neighbours_of(needed, unit, 0.4, group_items=100).collect()
+    assert len(near) <= 4 * 2 * (7 + 6)
+    for product, most in ((7, 7), (9, 6)):
+        best = sorted((r for r in near if r.product_id == product), key=lambda r: -r.sim)[:most]
+        assert [r.other_id for r in best] == [i for i in np.argsort(-(vectors @ vectors[product])) if i != product][:most]
