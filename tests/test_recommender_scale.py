@@ -139,3 +139,13 @@ def test_neighbours_beyond_those_needed_are_left_out(spark):
     for product, most in ((7, 7), (9, 6)):
         best = sorted((r for r in near if r.product_id == product), key=lambda r: -r.sim)[:most]
         assert [r.other_id for r in best] == [i for i in np.argsort(-(vectors @ vectors[product])) if i != product][:most]
+
+
+def test_best_pairs_of_blocks_hold_the_best_of_all(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "ITEMS_PER_BLOCK", 40)
+    rows = [(p, f"t{t}", 1.0 + t % 3) for p in range(150) for t in {p % 5, p % 7 + 5, p % 2 + 12}]
+    tags = spark.createDataFrame(rows, "product_id bigint, term string, weight double")
+    every, best = (recommend.content_item_similarity(tags, 0.4, most, 0.3) for most in (None, 3))
+    lists = [{tuple(r) for r in recommend.hybrid({"content": pairs}, 3).collect()} for pairs in (every, best)]
+    assert lists[0] == lists[1] and len(lists[0]) == 450
+    assert best.count() <= 150 * 3 * 4 < every.count()
