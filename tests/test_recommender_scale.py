@@ -149,3 +149,15 @@ def test_best_pairs_of_blocks_hold_the_best_of_all(spark, monkeypatch):
     lists = [{tuple(r) for r in recommend.hybrid({"content": pairs}, 3).collect()} for pairs in (every, best)]
     assert lists[0] == lists[1] and len(lists[0]) == 450
     assert best.count() <= 150 * 3 * 4 < every.count()
+
+
+def test_best_neighbours_do_not_multiply_with_the_groups_searched(spark):
+    vectors = np.random.default_rng(3).normal(size=(3000, 3)) + 2
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    unit = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id bigint, unit array<double>")
+    needed = spark.createDataFrame([(i, 4 + i % 2) for i in range(20)], "product_id bigint, most bigint")
+    near = recommend.neighbours_of(needed, unit, 0.4).collect()
+    assert len(near) <= 20 * 5
+    for product in range(20):
+        best = sorted((r for r in near if r.product_id == product), key=lambda r: -r.sim)[:4 + product % 2]
+        assert [r.other_id for r in best] == [i for i in np.argsort(-(vectors @ vectors[product])) if i != product][:4 + product % 2]

@@ -35,6 +35,8 @@ ITEMS_PER_BLOCK = 2000
 TERMS_PER_SLICE = 1024
 #: Items around one centre of the neighbour search, the most centres, and listed products that a task compares at once.
 GROUP_ITEMS, MAX_GROUPS, LISTED_PER_TASK = 500, 1024, 20_000
+#: Items around one centre if only the best neighbours count, of which every group gives its own; and cosines held at once.
+WIDE_GROUP_ITEMS, COSINES_AT_ONCE = 20_000, 2_000_000
 #: Users and products that a task compares when recommendations are judged.
 SLICE_USERS, BLOCK_PRODUCTS = 5_000, 20_000
 
@@ -196,7 +198,7 @@ def _unit_matrix(table: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.vstack(table.column("unit").to_numpy(zero_copy_only=False)).astype(np.float64)
 
 
-def neighbours_of(products: DataFrame, unit: DataFrame, min_sim: float = 0.4, group_items: int = GROUP_ITEMS) -> DataFrame:
+def neighbours_of(products: DataFrame, unit: DataFrame, min_sim: float = 0.4, group_items: int | None = None) -> DataFrame:
     """(product_id, other_id, sim): every other item whose cosine with a listed product exceeds ``min_sim``.
 
     If ``products`` has a column ``most``, only so many of a product's best neighbours are sure to be among the rows, and
@@ -207,6 +209,7 @@ def neighbours_of(products: DataFrame, unit: DataFrame, min_sim: float = 0.4, gr
     only to groups that can hold a neighbour: by the triangle inequality, those whose centre is not farther from it
     than the angle of ``min_sim`` and the radius together. Large groups and long lists are split over further tasks.
     """
+    group_items = group_items or (WIDE_GROUP_ITEMS if "most" in products.columns else GROUP_ITEMS)
     centres = max(1, min(MAX_GROUPS, unit.count() // group_items))
     centre = np.vstack([row["unit"] for row in unit.orderBy(F.xxhash64("id")).limit(centres).collect()] or [[1.0]])
 
@@ -248,18 +251,16 @@ def neighbours_of(products: DataFrame, unit: DataFrame, min_sim: float = 0.4, gr
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(left) and len(right):
+            # Products that need equally many neighbours lie together, and of equal neighbours the lower ids come first.
+            left, right = left.sort_by("most"), right.sort_by("id")
             a, b = _unit_matrix(left), _unit_matrix(right)
             ids_a, ids_b, most = left.column("id").to_numpy(), right.column("id").to_numpy(), left.column("most").to_numpy()
-            for start in range(0, len(a), 2048):
-                sims = a[start:start + 2048] @ b.T
-                i, j = np.nonzero(sims > min_sim)
-                keep = ids_a[start + i] != ids_b[j]
-                i, j = i[keep], j[keep]
-                if most.min() < len(b):
-                    order = np.lexsort((ids_b[j], -sims[i, j], i))
-                    i, j = i[order], j[order]
-                    best = np.arange(len(i)) - np.searchsorted(i, i) < most[start + i]
-                    i, j = i[best], j[best]
+            rows = max(1, COSINES_AT_ONCE // len(b))
+            for start in range(0, len(a), rows):
+                sims = a[start:start + rows] @ b.T
+                near = (sims > min_sim) & np.not_equal.outer(ids_a[start:start + rows], ids_b)
+                needed = most[start:start + rows].max()
+                i, j = _best_of_rows(np.where(near, sims, 0), needed) if min_sim >= 0 and needed < len(b) else np.nonzero(near)
                 found.append((ids_a[start + i], ids_b[j], sims[i, j]))
         return pa.table(dict(zip(("product_id", "other_id", "sim"), map(np.concatenate, zip(*found)))))
 
