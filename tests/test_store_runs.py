@@ -151,3 +151,18 @@ def test_visitors_of_weeks_and_months_from_daily_summaries(spark):
     got = {(r.grain, r.period_start, r.platform): r.est_active_users for r in web_kpis.period_active_users(summaries).collect()}
     assert got.keys() == expected.keys()
     assert all(got[k] == len(v) if len(v) <= 100 else abs(got[k] - len(v)) <= 0.05 * len(v) for k, v in expected.items())
+
+
+def test_events_are_built_once_while_the_store_is_written(spark, tmp_path):
+    built = spark.sparkContext.accumulator(0)
+
+    def titled(number):
+        built.add(1)
+        return f"page {number}"
+
+    columns = {f.name: F.lit(None).cast(f.dataType) for f in schemas.EVENT_STORE}
+    columns |= {"day": F.date_add(F.lit("2024-03-01").cast("date"), (F.col("id") % 3).cast("int")), "ts": F.timestamp_seconds("id"),
+                "title": F.udf(titled, "string")("id")}
+    tracking.write_event_store(spark.range(200).select(*[c.alias(name) for name, c in columns.items()]), str(tmp_path / "events"))
+    assert spark.read.parquet(str(tmp_path / "events")).select("day", "title").distinct().count() == 200
+    assert built.value == 200
