@@ -214,3 +214,12 @@ def test_reason_only_pass_agrees_with_full_parse(spark, line, reason):
     from trailmetrics.sources.tracking import line_reasons
     df = spark.createDataFrame([(DAY, line)], "log_date date, line string")
     assert line_reasons(df).first()["reason"] == reason == parse_lines(df).first()["reason"]
+
+
+def test_referrer_hosts_are_gathered_once(spark):
+    from trailmetrics.operators.referrers import classify_referrers
+    events = spark.range(40).select(F.concat(F.lit("http://h"), "id", F.lit(".test/")).alias("referrer"))
+    rules = spark.createDataFrame([(3, "h1.test", 0), (4, "h2", 0)], "rule_id long, url string, rule_type int")
+    found = classify_referrers(events, rules)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 40") == 1
+    assert found.where("source_id = 3").count() == 1 and found.where("source_id = 4").count() == 11

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmetrics.functions.urls import url_host
+from trailmetrics.session import fresh_work_path
 
 INTERNAL_SOURCE = 0
 ALL_SOURCES = 1
@@ -77,6 +78,10 @@ def classify_referrers(events: DataFrame, rules: DataFrame, referrer_col: str =
     """
     with_host = events.withColumn("host", url_host(F.col(referrer_col)))
     inner = (F.coalesce(F.col("host"), F.lit("")) == "") | F.col("host").isin(list(own_hosts))
-    found = match_hosts(with_host.where(~inner).select("host").distinct(), rules)
+    hosts = with_host.where(~inner).select("host").distinct()
+    # Rules are looked up in several ways, for each of which the hosts would be gathered from all events again.
+    path = fresh_work_path(events.sparkSession, "referrer-hosts")
+    hosts.write.parquet(path)
+    found = match_hosts(events.sparkSession.read.schema("host string").parquet(path), rules)
     source = F.when(inner, F.lit(INTERNAL_SOURCE)).otherwise(F.coalesce("rule_id", F.lit(OTHER_SOURCE))).cast("bigint")
     return with_host.join(found, "host", "left").select(*with_host.columns, source.alias("source_id"))
