@@ -216,6 +216,25 @@ def test_reason_only_pass_agrees_with_full_parse(spark, line, reason):
     assert line_reasons(df).first()["reason"] == reason == parse_lines(df).first()["reason"]
 
 
+@pytest.mark.parametrize("line,sure", [
+    ("1.2.3.4^A1709600000.123^Ahost^A/t.gif?en=e_l&a=%zz", True), ("1.2.3.4^A1709600000^Ahost^A/t.gif?a=b?c&en=e_pv", True),
+    ("a^A1.5^Ac^A/t.gif?a=1?en=e_l", False), ("a^A1.5^Ac^A/t.gif?en=e_l&en=e_zz", False), ("a^A1.5^Ac^A/t.gif?en=e_l^Ad", False),
+    ("a^Ax^Ac^A/t.gif?en=e_l", False), ("a^A1.5^Ac?en=e_l&^A/t.gif", False), ("a^A999999999999999^Ac^A/t.gif?en=e_l", False),
+])
+def test_surely_accepted_lines_need_no_second_look(spark, line, sure):
+    from trailmetrics.sources.tracking import surely_accepted, with_storage_reason
+    df = spark.createDataFrame([(DAY, line)], "log_date date, line string")
+    row = with_storage_reason(parse_lines(df)).select("reason", surely_accepted(F.col("line")).alias("sure")).first()
+    assert row["sure"] == sure and (row["reason"] == "accepted" or not sure)
+
+
+def test_values_with_control_characters_are_kept_whole(spark):
+    # Made-up beacon lines whose values hold the sign that joins values while they are decoded.
+    lines = [(DAY, f"1.2.3.4^A1709600000^Ahost^A/t.gif?a=1{sign}2&b=%E4%BD%A0&en=e_l") for sign in ("%01", "\x01")]
+    rows = parse_lines(spark.createDataFrame(lines, "log_date date, line string")).collect()
+    assert [row["params"] for row in rows] == [{"a": "1\x012", "b": "你", "en": "e_l"}] * 2
+
+
 def test_referrer_hosts_are_gathered_once(spark):
     from trailmetrics.operators.referrers import classify_referrers
     events = spark.range(40).select(F.concat(F.lit("http://h"), "id", F.lit(".test/")).alias("referrer"))
