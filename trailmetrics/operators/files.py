@@ -4,11 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 CODEC_BY_EXTENSION = {".gz": "gzip", ".bz2": "bzip2", ".deflate": "deflate", "": "none"}
 OUTPUT_CODECS = ["gzip", "bzip2", "deflate", "none"]
+#: What opening a file counts for when files are dealt to tasks. Spark's own 4 MB would give every task, and so every file written, 32 small files.
+OPEN_COST_BYTES = 64 * 1024
+
+
+def _small_file_reader(spark: SparkSession) -> DataFrameReader:
+    """Reads all files below a folder, thousands of small ones in a task."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", OPEN_COST_BYTES)
+    return session.read.option("recursiveFileLookup", "true")
 
 
 def pack_small_files(spark: SparkSession, src: str, out: str, glob: str | None = None) -> DataFrame:
@@ -17,7 +26,7 @@ def pack_small_files(spark: SparkSession, src: str, out: str, glob: str | None =
     Files are read whole (``binaryFile``), so the container holds (path, length,
     content) rows; many small files become a few large ones.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    reader = _small_file_reader(spark).format("binaryFile")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     files = reader.load(src).select("path", "length", "content")
