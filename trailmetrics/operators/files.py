@@ -49,6 +49,6 @@ def recompress_text(spark: SparkSession, src: str, dst: str, codec: str = "bzip2
     """
     if codec not in OUTPUT_CODECS:
         raise ValueError(f"codec must be one of {OUTPUT_CODECS}")
-    lines = spark.read.option("recursiveFileLookup", "true").text(src).select("value")
+    lines = _small_file_reader(spark).text(src).select("value")
     lines.write.mode("errorifexists").option("compression", codec).text(dst)
     return spark.read.text(dst).withColumn("file", F.input_file_name())
