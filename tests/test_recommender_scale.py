@@ -161,3 +161,12 @@ def test_best_neighbours_do_not_multiply_with_the_groups_searched(spark):
     for product in range(20):
         best = sorted((r for r in near if r.product_id == product), key=lambda r: -r.sim)[:4 + product % 2]
         assert [r.other_id for r in best] == [i for i in np.argsort(-(vectors @ vectors[product])) if i != product][:4 + product % 2]
+
+
+def test_best_of_long_rows_equal_a_full_sort():
+    """Rows of many runs of columns, with ties for the last places, few positive values and a rest behind the last whole run."""
+    draw = np.random.default_rng(4)
+    sims = np.vstack([draw.random((5, 2000)), draw.integers(0, 4, (5, 2000)) / 4, (draw.random((5, 2000)) > 0.998) * 0.5, np.zeros((1, 2000))])
+    for k in (1, 7, 14, 40, 1999, 2000, 3000):
+        expected = [(i, j) for i, row in enumerate(sims) for j in sorted(np.argsort(-row, kind="stable")[:k]) if row[j] > 0]
+        assert list(zip(*(x.tolist() for x in recommend._best_of_rows(sims, k)))) == expected
